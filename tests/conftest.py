@@ -48,19 +48,25 @@ def duck(data_dir: str, sql: str, tables: list[str]):
 
 
 def _norm(v):
+    import numpy as np
+    import pandas as pd
+
     if v is None:
         return None
-    if isinstance(v, float):
-        return None if math.isnan(v) else v
-    if hasattr(v, "to_pydatetime"):
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in v)
+    if v is pd.NaT or v is pd.NA:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if isinstance(v, np.floating):
+        return None if np.isnan(v) else float(v)
+    if isinstance(v, np.integer):
+        return int(v)
+    if isinstance(v, np.bool_):
+        return bool(v)
+    if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
-    try:
-        import pandas as pd
-
-        if v is pd.NaT or (not isinstance(v, (str, bytes, list, tuple)) and pd.isna(v)):
-            return None
-    except (TypeError, ValueError):
-        pass
     return v
 
 
