@@ -18,20 +18,54 @@ def _partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+# Sampled rows per range when choosing range boundaries.
+_SAMPLE_PER_RANGE = 64
+
+
+def range_bounds(df: DataFrame, column: str, ranges: int, seed: int = 7) -> list:
+    """Approximate ``ranges``-quantile boundaries of ``column`` from a bounded sample.
+
+    Only about ``64 * ranges`` sampled values reach the driver.  Fixing the
+    boundaries once (instead of letting every recomputation of a range
+    exchange re-sample) keeps range ids identical wherever a plan is reused.
+    """
+    if ranges <= 1:
+        return []
+    values = df.where(F.col(column).isNotNull()).select(column)
+    total = values.count()
+    if total == 0:
+        return []
+    fraction = min(1.0, _SAMPLE_PER_RANGE * ranges / total)
+    sample = sorted(r[0] for r in values.sample(False, fraction, seed).collect())
+    if not sample:
+        return []
+    picks = [sample[min(len(sample) - 1, (i * len(sample)) // ranges)] for i in range(1, ranges)]
+    return sorted(set(picks))
+
+
+def _range_id(column: str, bounds: list) -> Column:
+    if not bounds:
+        return F.lit(0)
+    arr = F.array(*[F.lit(b) for b in bounds])
+    return F.size(F.filter(arr, lambda b: b < F.col(column)))
+
+
 def prefix_weights(df: DataFrame, order: Sequence[str], groups: Sequence[str] = (),
                    weight: Column | None = None, out: str = "_before",
                    total_out: str | None = None, partitions: int | None = None) -> DataFrame:
     """Add ``out`` = total ``weight`` of same-group rows strictly earlier in ``order``.
 
     ``order`` should be a total order within a group (equal sort keys get
-    arbitrary relative order).  ``groups`` must have few distinct values: the
-    offsets table holds at most one row per (range, group) boundary.
+    arbitrary relative order).  Rows are cut into ranges of the first order
+    column at sampled boundaries; each range computes local prefix sums and a
+    table of per-(range, group) totals, at most ``ranges x groups`` rows,
+    supplies the offsets.  ``groups`` must have few distinct values.
     """
     order, groups = list(order), list(groups)
     n = partitions or _partitions(df)
+    bounds = range_bounds(df, order[0], n)
     ranged = (df.withColumn("_w", (weight if weight is not None else F.lit(1)).cast("long"))
-              .repartitionByRange(n, *[F.col(c) for c in groups + order])
-              .withColumn("_pid", F.spark_partition_id()))
+              .withColumn("_pid", _range_id(order[0], bounds)))
     local = (Window.partitionBy("_pid", *groups).orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, -1))
     ranged = ranged.withColumn("_local", F.coalesce(F.sum("_w").over(local), F.lit(0)))

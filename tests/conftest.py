@@ -95,7 +95,7 @@ def assert_same_rows(actual_df, expected_pdf, key: list[str] | None = None, tol:
             if isinstance(a, float) or isinstance(b, float):
                 if a is None or b is None:
                     assert a is None and b is None, (c, g, w)
-                else:
+                elif float(a) != float(b):
                     assert abs(float(a) - float(b)) <= tol * max(1.0, abs(float(b))), (c, g, w)
             else:
                 assert a == b, (c, g, w)
