@@ -94,25 +94,33 @@ def feature_backfill(transactions: DataFrame, shoppers: DataFrame, start=DEFAULT
                                            F.col("merchant_category").alias("cat")))
     pk_type = cats.schema["_pk"].dataType
     ls_type = life.schema["_ls"].dataType
-    marks = (windows.select("customer_id", F.col("_k").alias("_kk"), F.lit(1).alias("_side"),
-                            F.lit(None).cast(ls_type).alias("_ls"), F.lit(None).cast("long").alias("_ln"),
-                            F.lit(None).cast(pk_type).alias("_pk"))
+    # Active snapshots carry their window partials packed in one struct; the
+    # running window over (customer, instant) adds lifetime totals and the
+    # preferred category.  Per customer it holds at most (categories + 2) rows
+    # per grid instant, however hot the customer is.
+    active = windows.where(F.col("_rows30") > 0)
+    packed = F.struct(*[F.col(c) for c in active.columns if c not in ("customer_id", "_k")]).alias("_win")
+    win_type = active.select(packed).schema["_win"].dataType
+    marks = (active.select("customer_id", F.col("_k").alias("_kk"), F.lit(1).alias("_side"), packed,
+                           F.lit(None).cast(ls_type).alias("_ls"), F.lit(None).cast("long").alias("_ln"),
+                           F.lit(None).cast(pk_type).alias("_pk"))
              .unionByName(life.select("customer_id", F.col("_k0").alias("_kk"), F.lit(0).alias("_side"),
+                                      F.lit(None).cast(win_type).alias("_win"),
                                       "_ls", "_ln", F.lit(None).cast(pk_type).alias("_pk")))
              .unionByName(cats.select("customer_id", F.col("_k0").alias("_kk"), F.lit(0).alias("_side"),
+                                      F.lit(None).cast(win_type).alias("_win"),
                                       F.lit(None).cast(ls_type).alias("_ls"), F.lit(None).cast("long").alias("_ln"),
                                       "_pk")))
     w_run = (Window.partitionBy("customer_id").orderBy("_kk", "_side")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = (marks.select("customer_id", "_kk", "_side",
+    carried = (marks.select("customer_id", "_side", "_win",
                             F.sum("_ls").over(w_run).alias("_life_sum"),
                             F.coalesce(F.sum("_ln").over(w_run), F.lit(0)).alias("_life_n"),
                             F.min("_pk").over(w_run)["cat"].alias("_preferred"))
-               .where(F.col("_side") == 1).drop("_side").withColumnRenamed("_kk", "_k"))
+               .where(F.col("_side") == 1)
+               .select("customer_id", "_win.*", "_life_sum", "_life_n", "_preferred"))
 
-    joined = (windows.where(F.col("_rows30") > 0)
-              .join(carried, ["customer_id", "_k"], "left")
-              .join(shoppers.select("customer_id", "signup_date", "segment"), "customer_id", "left"))
+    joined = carried.join(shoppers.select("customer_id", "signup_date", "segment"), "customer_id", "left")
     g = F.col("_g")
     return joined.select(
         "customer_id", g.alias("event_timestamp"), g.alias("created_timestamp"),
