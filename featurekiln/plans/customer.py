@@ -229,3 +229,8 @@ LEFT JOIN shoppers s ON s.customer_id = a.customer_id
 LEFT JOIN pref p ON p.customer_id = a.customer_id
 WHERE rows30 > 0
 """
+
+# Reference SQL (DuckDB): customer identity, snapshot times and the ten window features.
+STREAMING_WINDOW_FEATURES_SQL = (
+    "SELECT " + ", ".join(CUSTOMER_FEATURE_COLUMNS[:13]) + " FROM (" + CUSTOMER_FEATURES_SQL + ")"
+)
