@@ -43,6 +43,17 @@ def _ceil_div(a: Column, b: int) -> Column:
     return -_floor_div(-a, b)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when its scan yields fewer partitions than cores.
+
+    The fan-out multiplies rows inside the scan stage; a small input read as
+    one split would otherwise do that work in one task.  Large inputs already
+    have more splits than cores and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def grid_size(start: dt.datetime, end: dt.datetime, step: dt.timedelta) -> int:
     """Index of the last grid instant at or before ``end``."""
     return int((end - start) // step)
@@ -75,7 +86,7 @@ def feature_backfill(transactions: DataFrame, shoppers: DataFrame, start=DEFAULT
 
     # window features: fan out to every instant whose 30-day window holds the row
     hi = F.least(_floor_div(us + F.lit(to_micros(LONG_WINDOW)), step_us), F.lit(last_k))
-    fanned = (tx.withColumn("_k1", hi).where(F.col("_k0") <= F.col("_k1"))
+    fanned = (spread(tx.withColumn("_k1", hi).where(F.col("_k0") <= F.col("_k1")))
               .withColumn("_k", F.explode(F.sequence(F.col("_k0"), F.col("_k1"))))
               .withColumn("_g", instant(F.col("_k"))))
     in_short = F.col("event_timestamp") >= F.col("_g") - F.make_dt_interval(F.lit(SHORT_WINDOW.days))
@@ -143,7 +154,9 @@ def run_feature_backfill(spark, root: str, start=DEFAULT_START, end=DEFAULT_END,
     snaps = feature_backfill(read_table(spark, root, "transactions"), read_table(spark, root, "shoppers"),
                              start, end, step)
     history_path = store or scratch_path(spark, "customer_history")
-    written = write_snapshot(snaps, history_path)
+    start_dt, end_dt = dt.datetime.fromisoformat(str(start)), dt.datetime.fromisoformat(str(end))
+    grid = [(start_dt + k * step).date() for k in range(grid_size(start_dt, end_dt, step) + 1)]
+    written = write_snapshot(snaps, history_path, dates=grid)
     table = VersionedTable(spark, online or scratch_path(spark, "online_profile"))
     table.commit(latest_per_key(spark.read.parquet(history_path).drop("snapshot_date"), ["customer_id"]),
                  tag=f"backfill={start}/{end}")

@@ -166,7 +166,7 @@ def run_customer_features(spark, root: str, as_of=DEFAULT_AS_OF, created_at=None
 
     features = customer_features(read_table(spark, root, "transactions"),
                                  read_table(spark, root, "shoppers"), as_of, created_at)
-    return write_snapshot(features, store or scratch_path(spark, "customer_features"))
+    return write_snapshot(features, store or scratch_path(spark, "customer_features"), dates=[str(as_of)])
 
 
 # Reference SQL (DuckDB) for customer_features at the default instant.

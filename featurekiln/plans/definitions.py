@@ -58,3 +58,35 @@ SERVICES: dict[str, FeatureService] = {
     "churn_prediction": FeatureService(
         "churn_prediction", (CUSTOMER_TRANSACTION_VIEW, CUSTOMER_PROFILE_VIEW)),
 }
+
+
+VIEWS: dict[str, FeatureView] = {v.name: v for v in (CUSTOMER_TRANSACTION_VIEW, CUSTOMER_PROFILE_VIEW,
+                                                      PRODUCT_CATALOG_VIEW)}
+
+
+def resolve_references(references, views: dict[str, FeatureView] = VIEWS) -> dict[str, list[str]]:
+    """Group ``"view:feature"`` references by view, keeping their order.
+
+    A service name resolves to all features of its stored views.  Unknown views
+    or features raise an error naming them.
+    """
+    if isinstance(references, FeatureService):
+        return {v.name: list(v.features) for v in references.views}
+    out: dict[str, list[str]] = {}
+    for ref in references:
+        view_name, sep, feature = ref.partition(":")
+        if not sep or view_name not in views:
+            raise ValueError(f"unknown feature view in reference {ref!r}")
+        if feature not in views[view_name].features:
+            raise ValueError(f"view {view_name} has no feature {feature!r}")
+        out.setdefault(view_name, []).append(feature)
+    return out
+
+
+def project_view(df, view: FeatureView):
+    """Select a view's keys, times and features from a source, failing early on missing columns."""
+    from featurekiln.sources.tables import require_columns
+
+    cols = [*view.keys, view.time_col, *([view.created_col] if view.created_col else []), *view.features]
+    require_columns(df, cols, f"source of {view.name}")
+    return df.select(*cols)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,25 +25,35 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_snapshot(df: DataFrame, path: str, time_col: str = "event_timestamp",
-                   partition_col: str = "snapshot_date") -> DataFrame:
+                   partition_col: str = "snapshot_date", dates: list | None = None) -> DataFrame:
     """Write feature rows partitioned by the date of ``time_col``.
 
     Dynamic partition overwrite replaces only the dates present in ``df``; other
-    snapshot dates of the history stay untouched.  Returns the written rows.
+    snapshot dates of the history stay untouched.  Callers that know which
+    dates they write pass ``dates`` so the rows are computed once; otherwise
+    the rows are persisted while their dates are collected.  Returns the
+    written rows.
     """
     spark = df.sparkSession
     out = df.withColumn(partition_col, F.to_date(F.col(time_col)))
-    dates = [r[0] for r in out.select(partition_col).distinct().collect()]
+    cached = None
+    if dates is None:
+        cached = out.persist(StorageLevel.MEMORY_AND_DISK)
+        dates = [r[0] for r in cached.select(partition_col).distinct().collect()]
+        out = cached
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         out.write.mode("overwrite").partitionBy(partition_col).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        if cached is not None:
+            cached.unpersist()
     written = spark.read.parquet(path)
     if not dates:
         return written.limit(0).drop(partition_col)
-    return written.filter(F.col(partition_col).isin(dates)).drop(partition_col)
+    wanted = [d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)[:10]) for d in dates]
+    return written.filter(F.col(partition_col).isin(wanted)).drop(partition_col)
 
 
 _LOG_SCHEMA = T.StructType([
