@@ -3,8 +3,9 @@
 Looping over dates would scan the log once per instant.  Instead:
 
 * each transaction is fanned out to the grid instants whose 30-day window
-  holds it (at most ``30 days / step + 1`` copies), and one aggregation grouped
-  by ``(customer, instant)`` yields every window feature of every snapshot;
+  holds it (at most ``30 days / step + 1`` copies), and the same two-level
+  aggregation as the single-instant job, grouped by ``(customer, instant)``,
+  yields every window feature of every snapshot;
 * lifetime totals and category counts are pre-aggregated per (customer,
   first instant that sees the row) and carried forward with a running window
   over these small per-customer tables, so history is never fanned out.
@@ -24,10 +25,11 @@ from featurekiln.plans.customer import (
     CUSTOMER_FEATURE_COLUMNS,
     LONG_WINDOW,
     SHORT_WINDOW,
+    category_partials,
     clean_transactions,
+    combine_categories,
     finish_profile_features,
     finish_window_features,
-    window_aggregates,
 )
 
 DEFAULT_START = "2026-01-03 00:00:00"
@@ -90,9 +92,10 @@ def feature_backfill(transactions: DataFrame, shoppers: DataFrame, start=DEFAULT
               .withColumn("_k", F.explode(F.sequence(F.col("_k0"), F.col("_k1"))))
               .withColumn("_g", instant(F.col("_k"))))
     in_short = F.col("event_timestamp") >= F.col("_g") - F.make_dt_interval(F.lit(SHORT_WINDOW.days))
-    windows = fanned.groupBy("customer_id", "_k", "_g").agg(
-        *window_aggregates(F.lit(True), in_short, F.col("amount"), F.col("event_timestamp"),
-                           F.col("merchant_category")))
+    partials = fanned.groupBy("customer_id", "_k", "_g", "merchant_category").agg(
+        *category_partials(F.lit(True), in_short, F.col("amount"), F.col("event_timestamp")))
+    # lifetime totals and the preferred category come from the carried history below
+    windows = combine_categories(partials, ["customer_id", "_k", "_g"]).drop("_life_sum", "_life_n", "_preferred")
 
     # lifetime partials and running category counts per (customer, first instant)
     life = tx.groupBy("customer_id", "_k0").agg(F.sum(money(F.col("amount"))).alias("_ls"),

@@ -1,17 +1,20 @@
 """Per-customer spending features from the transaction log at an instant.
 
-One scan of the log feeds one conditional aggregation: the 30-day and 7-day
-windows, lifetime totals and the preferred category are all computed in the
-same ``groupBy``, which Spark pre-aggregates map-side before the shuffle on
-``customer_id``, so a hot customer costs one partial row per input partition.
-The profile columns come from a left join to the (much smaller) shopper table.
+One scan of the log feeds a two-level aggregation.  The first level groups by
+(customer, category) with only combinable aggregates (counts, exact decimal
+sums, extrema, a variance), so it runs as a code-generated hash aggregate and
+Spark pre-aggregates it map-side: a hot customer costs a few partial rows per
+input partition.  The second level merges each customer's handful of category
+rows into the 30-day and 7-day window features, lifetime totals and the
+preferred category.  The profile columns come from a left join to the (much
+smaller) shopper table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurekiln.functions.scalar import (
@@ -57,32 +60,68 @@ def clean_transactions(transactions: DataFrame) -> DataFrame:
             .withColumn("amount", nan_to_null(F.col("amount"))))
 
 
-def preferred_category_agg(category: Column) -> Column:
-    """Most frequent non-null category; ties go to the lowest string."""
-    return F.mode(category, deterministic=True)
+def category_partials(in_long: Column, in_short: Column, amount: Column, ts: Column) -> list[Column]:
+    """Per (customer, category) partial results of one snapshot, all map-side combinable.
 
-
-def window_aggregates(in_long: Column, in_short: Column, amount: Column, ts: Column,
-                      category: Column) -> list[Column]:
-    """Partial results for the 30-day and 7-day windows of one snapshot."""
-    a30 = F.when(in_long, amount)
+    Only counts, exact decimal sums, extrema and a sample variance: the first
+    level of the aggregation runs as a code-generated hash aggregate over the
+    raw rows, however many customers a task sees.
+    """
+    a30, a7 = F.when(in_long, amount), F.when(in_short, amount)
     return [
+        F.count(F.lit(1)).alias("_rows"),
         F.count_if(in_long).alias("_rows30"),
         F.count(a30).alias("_n30"),
         F.sum(money(a30)).alias("_s30"),
         F.max(a30).alias("_max30"),
         F.min(a30).alias("_min30"),
-        F.stddev_samp(a30).alias("_sd30"),
-        F.count_distinct(F.when(in_long, category)).alias("_u30"),
+        F.var_samp(a30).alias("_v30"),
         F.max(F.when(in_long, ts)).alias("_last30"),
-        F.count(F.when(in_short, amount)).alias("_n7"),
-        F.sum(money(F.when(in_short, amount))).alias("_s7"),
+        F.count(a7).alias("_n7"),
+        F.sum(money(a7)).alias("_s7"),
+        F.sum(money(amount)).alias("_life_sum"),
+        F.count(amount).alias("_life_n"),
     ]
 
 
+def combine_categories(partials: DataFrame, keys: list[str], category: str = "merchant_category") -> DataFrame:
+    """Merge per-category partials into one row per ``keys``.
+
+    The 30-day variance is merged exactly with the parallel formula
+    ``M2 = sum(M2_i + n_i * (mean_i - mean)^2)``, which needs the key's mean
+    first: a window over the key's few category rows supplies it, and the
+    aggregate that follows reuses the window's partitioning and order.  The
+    preferred category is the minimum of ``(-rows, category)``: the most rows,
+    ties to the lowest name.
+    """
+    w = Window.partitionBy(*keys)
+    n_i, s_i = F.col("_n30"), F.col("_s30").cast("double")
+    mean = F.sum("_s30").over(w).cast("double") / F.sum("_n30").over(w)
+    spread = (F.coalesce(F.col("_v30") * (n_i - F.lit(1)), F.lit(0.0))
+              + n_i * F.pow(s_i / n_i - F.col("_mean30"), F.lit(2)))
+    pick = F.when(F.col(category).isNotNull(),
+                  F.struct((-F.col("_rows")).alias("neg"), F.col(category).alias("cat")))
+    return (partials.withColumn("_mean30", F.when(n_i > 0, mean))
+            .groupBy(*keys).agg(
+                F.sum("_rows30").alias("_rows30"),
+                F.sum("_n30").alias("_n30"),
+                F.sum("_s30").alias("_s30"),
+                F.max("_max30").alias("_max30"),
+                F.min("_min30").alias("_min30"),
+                F.sum(F.when(n_i > 0, spread)).alias("_m2"),
+                F.count_if(F.col(category).isNotNull() & (F.col("_rows30") > 0)).alias("_u30"),
+                F.max("_last30").alias("_last30"),
+                F.sum("_n7").alias("_n7"),
+                F.sum("_s7").alias("_s7"),
+                F.sum("_life_sum").alias("_life_sum"),
+                F.sum("_life_n").alias("_life_n"),
+                F.min(pick)["cat"].alias("_preferred")))
+
+
 def finish_window_features(as_of: Column) -> list[Column]:
-    """Turn the partial results of :func:`window_aggregates` into the ten features."""
+    """Turn the combined partial results into the ten window features."""
     n30, s30 = F.col("_n30"), F.col("_s30").cast("double")
+    deviation = F.sqrt(F.greatest(F.col("_m2"), F.lit(0.0)) / (n30 - F.lit(1)).cast("double"))
     s7 = F.coalesce(F.col("_s7").cast("double"), F.lit(0.0))
     return [
         F.col("_n30").alias("total_transactions_30d"),
@@ -90,7 +129,7 @@ def finish_window_features(as_of: Column) -> list[Column]:
         round_half_even(F.try_divide(s30, n30.cast("double"))).alias("avg_transaction_amount_30d"),
         round_half_even(F.col("_max30")).alias("max_transaction_amount_30d"),
         round_half_even(F.col("_min30")).alias("min_transaction_amount_30d"),
-        round_half_even(F.when(n30 < 2, F.lit(0.0)).otherwise(F.col("_sd30"))).alias("std_transaction_amount_30d"),
+        round_half_even(F.when(n30 < 2, F.lit(0.0)).otherwise(deviation)).alias("std_transaction_amount_30d"),
         F.col("_u30").alias("unique_merchants_30d"),
         F.coalesce(whole_days(F.col("_last30"), as_of), F.lit(NO_RECENT_ACTIVITY_DAYS).cast("long"))
         .alias("days_since_last_transaction"),
@@ -132,15 +171,12 @@ def customer_features(
     as_of_c = _ts(as_of)
     created_c = _ts(created_at) if created_at is not None else as_of_c
     tx = clean_transactions(transactions).where(F.col("event_timestamp") <= as_of_c)
-    ts, amount, category = F.col("event_timestamp"), F.col("amount"), F.col("merchant_category")
+    ts, amount = F.col("event_timestamp"), F.col("amount")
     in_long = ts >= as_of_c - F.make_dt_interval(F.lit(LONG_WINDOW.days))
     in_short = ts >= as_of_c - F.make_dt_interval(F.lit(SHORT_WINDOW.days))
-    agg = tx.groupBy("customer_id").agg(
-        *window_aggregates(in_long, in_short, amount, ts, category),
-        F.sum(money(amount)).alias("_life_sum"),
-        F.count(amount).alias("_life_n"),
-        preferred_category_agg(category).alias("_preferred"),
-    )
+    partials = tx.groupBy("customer_id", "merchant_category").agg(
+        *category_partials(in_long, in_short, amount, ts))
+    agg = combine_categories(partials, ["customer_id"])
     if not include_inactive:
         agg = agg.where(F.col("_rows30") > 0)
     profile = shoppers.select("customer_id", "signup_date", "segment")
