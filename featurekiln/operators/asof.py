@@ -59,6 +59,7 @@ def asof_aggregate(
     event_time: str,
     aggs: dict[str, tuple[str, Column]],
     bucket: dt.timedelta = dt.timedelta(days=1),
+    lookback: dt.timedelta | None = None,
 ) -> DataFrame:
     """Aggregate, for every probe row, the same-key events at or before its time.
 
@@ -66,6 +67,12 @@ def asof_aggregate(
     one of ``sum``, ``count``, ``max``, ``min``.  Events at exactly the probe
     time are included.  Every probe row is kept once, with its own columns
     unchanged; probes with a null key or time get null (count: 0) results.
+
+    With a ``lookback`` no longer than ``bucket``, the caller only needs
+    events within ``lookback`` of the probe, which lie in the probe's bucket or
+    the one before: the carried part is then a plain equi-join to the previous
+    bucket's summary, with no window over buckets.  Older events may still be
+    included in that case, so the caller must apply its own age limit.
     """
     keys = list(keys)
     width = to_micros(bucket)
@@ -108,6 +115,15 @@ def asof_aggregate(
     # 2. one summary row per (key, bucket), carried forward to later buckets
     summary = ev.groupBy(*keys, "_b").agg(
         *[_SUMMARY[aggs[n][0]](F.col(f"_a{i}")).alias(f"_s{i}") for i, n in enumerate(names)])
+    if lookback is not None and to_micros(lookback) <= width:
+        previous = summary.select(*keys, (F.col("_b") + F.lit(1)).alias("_b"),
+                                  *[F.col(f"_s{i}").alias(f"_c{i}") for i in range(len(names))])
+        joined = inner.join(previous, [*keys, "_b"], "left")
+        result = joined.select("_p", *[_combine(aggs[n][0], F.col(f"_in{i}"), F.col(f"_c{i}")).alias(n)
+                                       for i, n in enumerate(names)])
+        empty = dead.select("_p", *[(F.lit(0).cast("long") if aggs[n][0] == "count"
+                                     else F.lit(None).cast(result.schema[n].dataType)).alias(n) for n in names])
+        return result.unionByName(empty).select("_p.*", *names)
     s_types = {f.name: f.dataType for f in summary.schema.fields}
     wanted = live.select(*keys, "_b").distinct()
     marks = (wanted.select(*keys, "_b", F.lit(0).alias("_side"),
@@ -163,7 +179,7 @@ def asof_join(
         bucket = ttl if ttl is not None and ttl > dt.timedelta(0) else dt.timedelta(days=1)
     hit_name = "_asof_hit"
     joined = asof_aggregate(spine, features, keys, spine_time, feature_time,
-                            {hit_name: ("max", row)}, bucket=bucket)
+                            {hit_name: ("max", row)}, bucket=bucket, lookback=ttl)
     hit = F.col(hit_name)
     valid = hit.isNotNull()
     if ttl is not None:
@@ -173,3 +189,46 @@ def asof_join(
         out.append(F.when(valid, hit["ft"]).alias(feature_time_as))
     out += [F.when(valid, hit["v"][c]).alias(c) for c in columns]
     return joined.select(*out)
+
+
+def running_aggregate(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    aggs: dict[str, tuple[str, Column]],
+    bucket: dt.timedelta = dt.timedelta(days=1),
+) -> DataFrame:
+    """Aggregate, for every row, the same-key rows at or before its own time.
+
+    The self-probing case of :func:`asof_aggregate`: no union is needed, a
+    RANGE frame includes rows with an equal time, and every bucket that holds
+    a row also has a summary row to carry forward.  Rows with a null key or
+    time get null (count: 0) results.
+    """
+    keys = list(keys)
+    width = to_micros(bucket)
+    names = list(aggs)
+    cols = rows.columns
+    ok = F.col(time_col).isNotNull()
+    for k in keys:
+        ok = ok & F.col(k).isNotNull()
+    flagged = rows.withColumn("_ok", ok)
+    live = (flagged.where("_ok").drop("_ok")
+            .withColumn("_b", _bucket(F.col(time_col), width))
+            .select("*", *[aggs[n][1].alias(f"_a{i}") for i, n in enumerate(names)]))
+    w_in = (Window.partitionBy(*keys, "_b").orderBy(time_col)
+            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    inner = live.select(*cols, "_b", *[_RUNNING[aggs[n][0]](F.col(f"_a{i}")).over(w_in).alias(f"_in{i}")
+                                       for i, n in enumerate(names)])
+    summary = live.groupBy(*keys, "_b").agg(
+        *[_SUMMARY[aggs[n][0]](F.col(f"_a{i}")).alias(f"_s{i}") for i, n in enumerate(names)])
+    w_prev = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*keys, "_b", *[_CARRY[aggs[n][0]](F.col(f"_s{i}")).over(w_prev).alias(f"_c{i}")
+                                          for i, n in enumerate(names)])
+    joined = inner.join(carry, [*keys, "_b"], "left")
+    result = joined.select(*cols, *[_combine(aggs[n][0], F.col(f"_in{i}"), F.col(f"_c{i}")).alias(n)
+                                    for i, n in enumerate(names)])
+    dead = flagged.where(~F.col("_ok")).drop("_ok")
+    empty = dead.select(*cols, *[(F.lit(0).cast("long") if aggs[n][0] == "count"
+                                  else F.lit(None).cast(result.schema[n].dataType)).alias(n) for n in names])
+    return result.unionByName(empty)

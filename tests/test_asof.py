@@ -73,13 +73,14 @@ def test_hot_key_matches_brute_force(spark):
         key = "HOT" if rng.random() < 0.6 else f"K{rng.randrange(6)}"
         spine.append((i, key, base + dt.timedelta(minutes=rng.randrange(60 * 24 * 22))))
     ttl = dt.timedelta(hours=30)
-    got = _by_id(asof_join(_spine(spark, spine), _features(spark, feats), ["customer_id"], ttl=ttl,
-                           bucket=dt.timedelta(hours=6)))
-    for rid, key, t in spine:
-        cands = [f for f in feats if f[0] == key and f[1] <= t]
-        best = max(cands, key=lambda f: (f[1], f[2], f[3])) if cands else None
-        want = best[3] if best and t - best[1] <= ttl else None
-        assert got[rid].value == want, (rid, key, t)
+    for bucket in (dt.timedelta(hours=6), None, dt.timedelta(days=3)):
+        got = _by_id(asof_join(_spine(spark, spine), _features(spark, feats), ["customer_id"], ttl=ttl,
+                               bucket=bucket))
+        for rid, key, t in spine:
+            cands = [f for f in feats if f[0] == key and f[1] <= t]
+            best = max(cands, key=lambda f: (f[1], f[2], f[3])) if cands else None
+            want = best[3] if best and t - best[1] <= ttl else None
+            assert got[rid].value == want, (bucket, rid, key, t)
 
 
 def test_running_totals_match_brute_force(spark):
@@ -98,3 +99,20 @@ def test_running_totals_match_brute_force(spark):
         assert out[rid].n == len(vals)
         assert out[rid].total == (sum(vals) if vals else None)
         assert out[rid].top == (max(vals) if vals else None)
+
+
+def test_running_aggregate_matches_brute_force(spark):
+    from featurekiln.operators.asof import running_aggregate
+
+    rng = random.Random(9)
+    base = D(2026, 1, 1)
+    rows = [(i, "HOT" if rng.random() < 0.5 else rng.choice(["K1", "K2", None]),
+             base + dt.timedelta(hours=rng.randrange(24 * 20)), float(rng.randrange(50))) for i in range(300)]
+    df = spark.createDataFrame(rows, "request_id long, customer_id string, event_timestamp timestamp_ntz, "
+                                     "amount double")
+    out = _by_id(running_aggregate(df, ["customer_id"], "event_timestamp",
+                                   {"n": ("count", F.col("amount")), "total": ("sum", F.col("amount"))},
+                                   bucket=dt.timedelta(days=3)))
+    for rid, key, t, _ in rows:
+        vals = [a for _, k, s, a in rows if key is not None and k == key and s <= t]
+        assert out[rid].n == len(vals) and out[rid].total == (sum(vals) if vals else None)
