@@ -391,3 +391,89 @@ c AS (
 )
 SELECT cause, count(*) AS requests, 100.0 * count(*) / sum(count(*)) OVER () AS pct FROM c GROUP BY cause
 """
+
+
+def _drift_sql(method: str) -> str:
+    cols = ", ".join(f"'{c}'" for c in DRIFT_COLUMNS)
+    unpivot = " UNION ALL ".join(
+        f"SELECT '{c}' AS feature, {c}::DOUBLE AS value, event_timestamp FROM pushed_features" for c in DRIFT_COLUMNS)
+    if method == "density":
+        placed = """SELECT v.feature, v.side, least(floor((v.value - r.lo) * 10 / (r.hi - r.lo)), 9)::INT AS bin
+                    FROM v JOIN r USING (feature) WHERE v.value BETWEEN r.lo AND r.hi"""
+        share = "coalesce(n, 0) / (t.total * (g.hi - g.lo) / 10)"
+    else:
+        placed = """SELECT v.feature, v.side, least(greatest(floor((v.value - r.lo) * 10 / (r.hi - r.lo)), 0), 9)::INT
+                    AS bin FROM v JOIN r USING (feature)"""
+        share = "coalesce(n, 0) / t.total"
+    return f"""
+WITH raw AS ({unpivot}),
+v AS (
+  SELECT feature, value,
+    CASE WHEN event_timestamp >= TIMESTAMP '2026-02-01' AND event_timestamp < TIMESTAMP '2026-03-01' THEN 0
+         WHEN event_timestamp >= TIMESTAMP '2026-03-01' AND event_timestamp < TIMESTAMP '2026-04-01' THEN 1 END AS side
+  FROM raw WHERE value IS NOT NULL AND NOT isnan(value)
+),
+v2 AS (SELECT * FROM v WHERE side IS NOT NULL),
+r0 AS (SELECT feature, min(value) AS lo0, max(value) AS hi0 FROM v2 WHERE side = 0 GROUP BY feature),
+r AS (SELECT feature, CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+                      CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM r0),
+p AS ({placed.replace("FROM v ", "FROM v2 v ")}),
+c AS (SELECT feature, side, bin, count(*) AS n FROM p GROUP BY ALL),
+t AS (SELECT feature, side, sum(n) AS total FROM c GROUP BY ALL),
+g AS (SELECT r.feature, r.lo, r.hi, b.bin, s.side FROM r, range(10) b(bin), (VALUES (0), (1)) s(side)),
+d AS (
+  SELECT g.feature, g.bin, g.side, t.total,
+    greatest({share}, 1e-6) AS share
+  FROM g LEFT JOIN c USING (feature, side, bin) LEFT JOIN t USING (feature, side)
+),
+psi AS (
+  SELECT feature,
+    CASE WHEN max(tb) IS NOT NULL AND max(tc) IS NOT NULL
+      THEN round_even(sum((cs - bs) * ln(cs / bs)) * 10000, 0) / 10000 END AS psi
+  FROM (SELECT feature, bin, max(share) FILTER (WHERE side = 0) AS bs, max(share) FILTER (WHERE side = 1) AS cs,
+               max(total) FILTER (WHERE side = 0) AS tb, max(total) FILTER (WHERE side = 1) AS tc
+        FROM d GROUP BY ALL) x
+  GROUP BY feature
+),
+names AS (SELECT unnest([{cols}]) AS feature)
+SELECT names.feature, psi.psi,
+  CASE WHEN psi.psi IS NULL THEN NULL WHEN psi.psi < 0.1 THEN 'OK' WHEN psi.psi < 0.25 THEN 'MONITOR'
+       ELSE 'ALERT' END AS status,
+  coalesce(psi.psi > 0.3, false) AS drift_alert
+FROM names LEFT JOIN psi USING (feature)
+"""
+
+
+# Reference SQL (DuckDB) for the density PSI between February and March 2026.
+DRIFT_REPORT_SQL = _drift_sql("density")
+# Reference SQL (DuckDB) for the proportion PSI between February and March 2026.
+DRIFT_REPORT_PROPORTION_SQL = _drift_sql("proportion")
+
+# Reference SQL (DuckDB) for table_profile.
+TABLE_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count,
+  count(*) FILTER (WHERE {c} IS NULL{" OR isnan(" + c + ")" if k == "d" else ""}) AS null_count,
+  count(DISTINCT {"CASE WHEN isnan(" + c + ") THEN NULL ELSE " + c + " END" if k == "d" else c}) AS distinct_count,
+  {"min(" + c + ")" if k == "t" else "NULL::TIMESTAMP"} AS min_time,
+  {"max(" + c + ")" if k == "t" else "NULL::TIMESTAMP"} AS max_time
+FROM {t}"""
+    for t, cols in (
+        ("transactions", (("transaction_id", "s"), ("customer_id", "s"), ("product_id", "s"), ("amount", "d"),
+                          ("event_timestamp", "t"), ("created_timestamp", "t"), ("merchant_category", "s"))),
+        ("pushed_features", (("customer_id", "s"), ("event_timestamp", "t"), ("created_timestamp", "t"),
+                             *[(c, "d" if c not in ("total_transactions_30d", "unique_merchants_30d",
+                                                    "days_since_last_transaction") else "l")
+                               for c in TRANSACTION_FEATURES])),
+        ("fraud_spine", (("request_id", "l"), ("customer_id", "s"), ("event_timestamp", "t"),
+                         ("transaction_amount", "d"), ("merchant_category", "s"), ("is_fraud", "l"))),
+    )
+    for c, k in cols
+)
+
+# Reference SQL (DuckDB) for hourly request metrics over the whole log.
+REQUEST_METRICS_SQL = """
+SELECT date_trunc('hour', logged_at) AS hour, endpoint, status, count(DISTINCT log_id) AS requests,
+  count(DISTINCT log_id) FILTER (WHERE error_type IS NOT NULL) AS errors,
+  max(duration_seconds) AS max_duration_seconds
+FROM request_log GROUP BY ALL
+"""

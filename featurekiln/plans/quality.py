@@ -251,3 +251,61 @@ SELECT count(*)::BIGINT AS row_count, min(total_spend_30d) AS min_total_spend_30
   count(*) > 0 AND coalesce(min(total_spend_30d) >= 0, false) AS passed
 FROM ({customer_features})
 """
+
+# Reference SQL (DuckDB) for customer_feature_validation (needs the customer feature SQL).
+CUSTOMER_FEATURE_VALIDATION_SQL_TEMPLATE = """
+WITH f AS ({customer_features}),
+a AS (
+  SELECT count(*) FILTER (WHERE total_transactions_30d < 0) AS u1,
+    count(*) FILTER (WHERE total_spend_30d < 0) AS u2,
+    count(*) FILTER (WHERE std_transaction_amount_30d < 0) AS u3,
+    count(*) FILTER (WHERE NOT (max_transaction_amount_30d IS NULL AND avg_transaction_amount_30d IS NULL)
+                     AND NOT coalesce(max_transaction_amount_30d >= avg_transaction_amount_30d, false)) AS u4,
+    count(*) FILTER (WHERE customer_id IS NULL) AS u5,
+    count(*) FILTER (WHERE event_timestamp IS NULL) AS u6,
+    epoch(max(event_timestamp))::DOUBLE AS o7,
+    avg(avg_transaction_amount_30d) AS o8,
+    stddev_samp(total_spend_30d) AS o9
+  FROM f
+)
+SELECT * FROM (
+  SELECT 'ttx_min_0' AS rule, u1 AS unexpected_rows, NULL::DOUBLE AS observed_value, u1 = 0 AS success FROM a
+  UNION ALL SELECT 'spend_min_0', u2, NULL, u2 = 0 FROM a
+  UNION ALL SELECT 'std_min_0', u3, NULL, u3 = 0 FROM a
+  UNION ALL SELECT 'max_ge_avg', u4, NULL, u4 = 0 FROM a
+  UNION ALL SELECT 'id_not_null', u5, NULL, u5 = 0 FROM a
+  UNION ALL SELECT 'ts_not_null', u6, NULL, u6 = 0 FROM a
+  UNION ALL SELECT 'newest_ts', NULL, o7, coalesce(o7 BETWEEN epoch(TIMESTAMP '2026-03-31 00:00:00')
+                                                  AND epoch(TIMESTAMP '2026-04-01 01:00:00'), false) FROM a
+  UNION ALL SELECT 'avg_mean', NULL, o8, coalesce(o8 BETWEEN 1 AND 10000, false) FROM a
+  UNION ALL SELECT 'spend_std', NULL, o9, coalesce(o9 BETWEEN 0 AND 100000, false) FROM a
+)
+"""
+
+_GATE_COUNTS = """
+WITH c AS ({customer_features}), p AS ({product_features}),
+r AS (
+  SELECT 'customer' AS feature_table, 'customer_id' AS col, 'not_null' AS kind,
+         (SELECT count(*) FROM c WHERE customer_id IS NULL) AS failing_rows, 0 AS pos
+  UNION ALL SELECT 'customer', 'event_timestamp', 'not_null', (SELECT count(*) FROM c WHERE event_timestamp IS NULL), 1
+  UNION ALL SELECT 'customer', 'total_transactions_30d', 'min_0',
+    (SELECT count(*) FROM c WHERE total_transactions_30d < 0), 2
+  UNION ALL SELECT 'customer', 'total_spend_30d', 'min_0', (SELECT count(*) FROM c WHERE total_spend_30d < 0), 3
+  UNION ALL SELECT 'product', 'product_id', 'not_null', (SELECT count(*) FROM p WHERE product_id IS NULL), 0
+  UNION ALL SELECT 'product', 'price', 'min_0', (SELECT count(*) FROM p WHERE price < 0), 1
+  UNION ALL SELECT 'product', 'avg_rating', '0_5', (SELECT count(*) FROM p WHERE avg_rating < 0 OR avg_rating > 5), 2
+)
+"""
+
+# Reference SQL (DuckDB) for feature_quality_gate (needs both feature SQLs).
+FEATURE_QUALITY_GATE_SQL_TEMPLATE = _GATE_COUNTS + """
+SELECT feature_table, col AS rule, failing_rows::BIGINT AS failing_rows, failing_rows = 0 AS passed FROM r
+UNION ALL
+SELECT feature_table, 'all', sum(failing_rows)::BIGINT, bool_and(failing_rows = 0) FROM r GROUP BY feature_table
+"""
+
+# Reference SQL (DuckDB) for validated_feature_run's rule report (needs both feature SQLs).
+VALIDATED_FEATURE_RUN_SQL_TEMPLATE = _GATE_COUNTS + """
+SELECT feature_table, col || '_' || kind AS rule, failing_rows::BIGINT AS failing_rows,
+  failing_rows = 0 AS passed FROM r
+"""
