@@ -8,18 +8,35 @@ from pyspark.sql import functions as F
 from featurekiln.operators.ranking import prefix_weights, seeded_sample, stratified_split
 
 
+SPINE_COLUMNS = ("transaction_id", "customer_id", "event_timestamp")
+
+
+def _first_distinct(n: int, columns: list[str]):
+    def keep(batches):
+        import pandas as pd
+
+        best = None
+        for pdf in batches:
+            merged = pdf if best is None else pd.concat([best, pdf], ignore_index=True)
+            best = merged.drop_duplicates().sort_values(columns, kind="mergesort").head(n)
+        if best is not None:
+            yield best
+    return keep
+
+
 def spine_head(transactions: DataFrame, n: int = 5000) -> DataFrame:
-    """Training spine from the log: distinct (id, customer, time), first ``n`` by id.
+    """Training spine from the log: distinct (id, customer, time), first ``n`` in that order.
 
-    A top-``n``: each partition keeps its first ``n`` rows and one task merges
-    them, so no task sees more than ``n`` rows per input partition.
+    The global first ``n`` distinct triples are among each partition's own
+    first ``n`` distinct triples, so every task keeps only those (at most
+    ``n`` rows) before the small remainder is deduplicated and ordered.  No
+    full shuffle of the log is needed for a distinct.
     """
-    return (transactions
+    rows = (transactions
             .where(F.col("customer_id").isNotNull() & F.col("event_timestamp").isNotNull())
-            .select("transaction_id", "customer_id", "event_timestamp")
-            .distinct()
-            .orderBy("transaction_id", "customer_id", "event_timestamp")
-            .limit(n))
+            .select(*SPINE_COLUMNS))
+    candidates = rows.mapInPandas(_first_distinct(n, list(SPINE_COLUMNS)), rows.schema)
+    return candidates.distinct().orderBy(*SPINE_COLUMNS).limit(n)
 
 
 def sample_spine(spine: DataFrame, n: int = 2000, seed: int = 42, key: str = "request_id") -> DataFrame:

@@ -51,3 +51,20 @@ def test_exact_percentiles_match_nearest_rank(spark):
         vals = sorted(v for g, v in rows if g == r.g)
         assert r.p95 == vals[math.ceil(0.95 * len(vals)) - 1]
         assert r.p1 == vals[0]
+
+
+def test_spine_head_keeps_first_distinct_rows_across_partitions(spark):
+    import datetime as dt
+
+    from featurekiln.plans.sampling import spine_head
+
+    t = dt.datetime(2026, 3, 1)
+    # made-up log: the smallest id repeated many times, spread over partitions
+    rows = [("T0001", "C1", t, None, None, None, None)] * 50 + [
+        (f"T{i:04d}", f"C{i % 3}", t, None, None, None, None) for i in range(2, 40)]
+    schema = ("transaction_id string, customer_id string, event_timestamp timestamp_ntz, product_id string, "
+              "amount double, created_timestamp timestamp_ntz, merchant_category string")
+    df = spark.createDataFrame(rows, schema).repartition(6)
+    got = [tuple(r) for r in spine_head(df, 5).collect()]
+    want = sorted({(r[0], r[1], r[2]) for r in rows})[:5]
+    assert got == want
