@@ -477,3 +477,22 @@ SELECT date_trunc('hour', logged_at) AS hour, endpoint, status, count(DISTINCT l
   max(duration_seconds) AS max_duration_seconds
 FROM request_log GROUP BY ALL
 """
+
+
+def run_customer_feature_drift(spark, root: str, baseline_as_of="2026-03-01 00:00:00",
+                               current_as_of="2026-04-01 00:00:00") -> DataFrame:
+    """Proportion PSI of computed customer features between two snapshot instants.
+
+    Both snapshots come from the transaction log itself, so a change in the
+    feature job's inputs shows up before any model consumes the features.
+    Bin proportions are used because densities of wide-range features such as
+    spend fall under the floor and hide any drift.
+    """
+    from featurekiln.plans.customer import customer_features
+    from featurekiln.sources import read_table
+
+    tx, shoppers = read_table(spark, root, "transactions"), read_table(spark, root, "shoppers")
+    cols = ["total_spend_30d", "avg_transaction_amount_30d", "total_transactions_30d",
+            "transaction_frequency_7d", "lifetime_value", "account_age_days"]
+    return drift_report(customer_features(tx, shoppers, baseline_as_of),
+                        customer_features(tx, shoppers, current_as_of), cols, method="proportion")
