@@ -5,6 +5,7 @@ from featurekiln.functions.scalar import (
     HOUR_US,
     clip_lower,
     flag,
+    hour_start,
     hours_between,
     micros_between,
     money,
@@ -20,6 +21,7 @@ __all__ = [
     "HOUR_US",
     "clip_lower",
     "flag",
+    "hour_start",
     "hours_between",
     "micros_between",
     "money",

@@ -50,6 +50,15 @@ def hours_between(start: Column, end: Column) -> Column:
     return micros_between(start, end) / F.lit(float(HOUR_US))
 
 
+def hour_start(c: Column) -> Column:
+    """The naive timestamp truncated to its hour, without any time-zone conversion.
+
+    ``date_trunc`` would pass through the session zone, where a daylight-saving
+    gap hour does not exist.
+    """
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
 def nan_to_null(c: Column) -> Column:
     """Treat NaN as missing: NaN sorts above every number in Spark."""
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)

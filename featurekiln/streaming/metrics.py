@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurekiln.functions.scalar import hour_start
 from featurekiln.sources.sinks import VersionedTable
 from featurekiln.streaming.source import read_stream, run_until_caught_up, stream_path
 
@@ -21,7 +22,7 @@ KEYS = ("hour", "endpoint", "status")
 
 def hourly_metrics(log: DataFrame) -> DataFrame:
     requests = log.dropDuplicates(["log_id"])
-    return requests.groupBy(F.date_trunc("hour", "logged_at").cast("timestamp_ntz").alias("hour"),
+    return requests.groupBy(hour_start(F.col("logged_at")).alias("hour"),
                             "endpoint", "status").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count("error_type").alias("errors"),

@@ -43,3 +43,20 @@ def test_coverage_exactly_95_is_degraded(spark):
     latest = spark.createDataFrame([(f"C{i}", 1.0) for i in range(19)], "customer_id string, total_spend_30d double")
     (row,) = online_coverage(entities, latest).collect()
     assert (row.covered, row.coverage_pct, row.status) == (19, 95.0, "DEGRADED")
+
+
+def test_hourly_metrics_ignore_the_session_time_zone(spark):
+    from featurekiln.streaming.metrics import hourly_metrics
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # made-up log lines inside and after the hour that daylight saving skips in New York
+        log = spark.createDataFrame(
+            [(1, "2026-03-08 02:30:00", "/health", 200, None, 0.1), (2, "2026-03-08 03:30:00", "/health", 200, None, 0.2)],
+            "log_id long, ts string, endpoint string, status int, error_type string, duration_seconds double",
+        ).selectExpr("*", "CAST(ts AS timestamp_ntz) AS logged_at")
+        hours = sorted(str(r.hour) for r in hourly_metrics(log).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert hours == ["2026-03-08 02:00:00", "2026-03-08 03:00:00"]
