@@ -97,34 +97,34 @@ def feature_backfill(transactions: DataFrame, shoppers: DataFrame, start=DEFAULT
     # lifetime totals and the preferred category come from the carried history below
     windows = combine_categories(partials, ["customer_id", "_k", "_g"]).drop("_life_sum", "_life_n", "_preferred")
 
-    # lifetime partials and running category counts per (customer, first instant)
-    life = tx.groupBy("customer_id", "_k0").agg(F.sum(money(F.col("amount"))).alias("_ls"),
-                                                 F.count("amount").alias("_ln"))
-    cats = (tx.where(F.col("merchant_category").isNotNull())
-            .groupBy("customer_id", "merchant_category", "_k0").agg(F.count(F.lit(1)).alias("_c")))
+    # Lifetime partials and category counts per (customer, category, first
+    # instant that sees the row), from one scan.  Running counts per category
+    # are reduced to the best (-count, category) per (customer, instant); the
+    # minimum is associative, so the running minimum over instants is the
+    # preferred category at every instant.
+    per = tx.groupBy("customer_id", "merchant_category", "_k0").agg(
+        F.count(F.lit(1)).alias("_c"), F.sum(money(F.col("amount"))).alias("_ls"),
+        F.count("amount").alias("_ln"))
     w_cat = (Window.partitionBy("customer_id", "merchant_category").orderBy("_k0")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cats = cats.withColumn("_pk", F.struct((-F.sum("_c").over(w_cat)).alias("neg"),
-                                           F.col("merchant_category").alias("cat")))
-    pk_type = cats.schema["_pk"].dataType
-    ls_type = life.schema["_ls"].dataType
+    per = per.withColumn("_pk", F.when(F.col("merchant_category").isNotNull(), F.struct(
+        (-F.sum("_c").over(w_cat)).alias("neg"), F.col("merchant_category").alias("cat"))))
+    history = per.groupBy("customer_id", "_k0").agg(F.sum("_ls").alias("_ls"), F.sum("_ln").alias("_ln"),
+                                                    F.min("_pk").alias("_pk"))
+    pk_type = history.schema["_pk"].dataType
+    ls_type = history.schema["_ls"].dataType
     # Active snapshots carry their window partials packed in one struct; the
     # running window over (customer, instant) adds lifetime totals and the
-    # preferred category.  Per customer it holds at most (categories + 2) rows
-    # per grid instant, however hot the customer is.
+    # preferred category.  Per customer it holds at most two rows per grid
+    # instant, however hot the customer is.
     active = windows.where(F.col("_rows30") > 0)
     packed = F.struct(*[F.col(c) for c in active.columns if c not in ("customer_id", "_k")]).alias("_win")
     win_type = active.select(packed).schema["_win"].dataType
     marks = (active.select("customer_id", F.col("_k").alias("_kk"), F.lit(1).alias("_side"), packed,
                            F.lit(None).cast(ls_type).alias("_ls"), F.lit(None).cast("long").alias("_ln"),
                            F.lit(None).cast(pk_type).alias("_pk"))
-             .unionByName(life.select("customer_id", F.col("_k0").alias("_kk"), F.lit(0).alias("_side"),
-                                      F.lit(None).cast(win_type).alias("_win"),
-                                      "_ls", "_ln", F.lit(None).cast(pk_type).alias("_pk")))
-             .unionByName(cats.select("customer_id", F.col("_k0").alias("_kk"), F.lit(0).alias("_side"),
-                                      F.lit(None).cast(win_type).alias("_win"),
-                                      F.lit(None).cast(ls_type).alias("_ls"), F.lit(None).cast("long").alias("_ln"),
-                                      "_pk")))
+             .unionByName(history.select("customer_id", F.col("_k0").alias("_kk"), F.lit(0).alias("_side"),
+                                         F.lit(None).cast(win_type).alias("_win"), "_ls", "_ln", "_pk")))
     w_run = (Window.partitionBy("customer_id").orderBy("_kk", "_side")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     carried = (marks.select("customer_id", "_side", "_win",
