@@ -58,15 +58,6 @@ def _in_bounds(c: Column, low, high) -> Column:
     return cond
 
 
-def _observed(c: Column) -> Column:
-    """Aggregate results as a double; times as seconds since 1970."""
-    return c
-
-
-REPORT_SCHEMA = ("rule", "kind", "column_name", "group", "severity", "position",
-                 "checked_rows", "unexpected_rows", "observed_value", "success")
-
-
 def run_suite(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """Evaluate ``rules`` over ``df``; one report row per rule.
 
