@@ -116,3 +116,26 @@ def test_running_aggregate_matches_brute_force(spark):
     for rid, key, t, _ in rows:
         vals = [a for _, k, s, a in rows if key is not None and k == key and s <= t]
         assert out[rid].n == len(vals) and out[rid].total == (sum(vals) if vals else None)
+
+
+def test_future_rows_never_change_a_result(spark, sf):
+    from featurekiln.plans.retrieval import point_in_time_join
+    from featurekiln.sources import read_table
+
+    spine = read_table(spark, sf, "fraud_spine").select("request_id", "customer_id", "event_timestamp", "is_fraud")
+    history = read_table(spark, sf, "pushed_features")
+    cut = F.lit("2026-03-01 00:00:00").cast("timestamp_ntz")
+    early_spine = spine.where(F.col("event_timestamp") < cut)
+    a = point_in_time_join(early_spine, history.where(F.col("event_timestamp") < cut))
+    b = point_in_time_join(early_spine, history)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_online_table_serves_what_retrieval_returns(spark, sf):
+    from featurekiln.plans.monitoring import training_serving_skew_audit
+    from featurekiln.sources import read_table
+
+    (row,) = training_serving_skew_audit(read_table(spark, sf, "shoppers"), read_table(spark, sf, "pushed_features"),
+                                         "2026-04-01 00:00:00").collect()
+    assert row.compared == read_table(spark, sf, "shoppers").count()
+    assert row.matched_online > 0 and row.mismatched == 0
