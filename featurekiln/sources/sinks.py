@@ -95,6 +95,19 @@ class VersionedTable:
         rows = log.orderBy(F.col("version").desc()).limit(1).collect()
         return rows[0].asDict() if rows else None
 
+    def state(self, tag: str | None = None) -> tuple[dict | None, bool]:
+        """The newest commit and whether ``tag`` was committed, from one read of the log."""
+        log = self.commits()
+        if log is None:
+            return None, False
+        rows = (log.select("version", "tag", "mark", "committed_at",
+                           (F.col("tag") == F.lit(tag)).alias("_hit"))
+                .groupBy().agg(F.max(F.struct("version", "tag", "mark", "committed_at")).alias("head"),
+                               F.coalesce(F.bool_or("_hit"), F.lit(False)).alias("hit"))
+                .collect())
+        head = rows[0]["head"]
+        return (head.asDict() if head is not None else None), bool(rows[0]["hit"])
+
     def has_tag(self, tag: str) -> bool:
         log = self.commits()
         return log is not None and log.filter(F.col("tag") == tag).limit(1).count() > 0
@@ -108,9 +121,12 @@ class VersionedTable:
         return self.spark.read.parquet(self._version_path(version))
 
     def commit(self, df: DataFrame, tag: str | None = None,
-               mark: dt.datetime | None = None) -> int:
-        """Write ``df`` as the next version, then record the commit."""
-        head = self.head()
+               mark: dt.datetime | None = None, head: dict | None = None) -> int:
+        """Write ``df`` as the next version, then record the commit.
+
+        ``head`` may pass the newest commit when the caller already read it.
+        """
+        head = self.head() if head is None else head
         version = 0 if head is None else head["version"] + 1
         df.write.mode("overwrite").parquet(self._version_path(version))
         row = [(version, tag, mark, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]

@@ -27,10 +27,11 @@ def online_table(spark: SparkSession, online_root: str, view: str = VIEW) -> Ver
 def apply_to_online(batch: DataFrame, batch_id: int, table: VersionedTable, keys=("customer_id",)) -> None:
     """Merge one batch into a latest-value table exactly once."""
     tag = f"batch={batch_id}"
-    if table.has_tag(tag):
+    head, done = table.state(tag)
+    if done:
         return
-    current = table.read() if table.head() is not None else None
-    table.commit(upsert_latest(current, batch, list(keys)), tag=tag)
+    current = table.read(head["version"]) if head is not None else None
+    table.commit(upsert_latest(current, batch, list(keys)), tag=tag, head=head)
 
 
 def append_to_history(batch: DataFrame, batch_id: int, history_path: str) -> None:
