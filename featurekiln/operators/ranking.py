@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _partitions(df: DataFrame) -> int:
@@ -20,12 +21,15 @@ def _partitions(df: DataFrame) -> int:
 
 # Sampled rows per range when choosing range boundaries.
 _SAMPLE_PER_RANGE = 64
+# Rows one range should hold: a window over this many sorted rows is cheap for one task.
+ROWS_PER_RANGE = 1_000_000
 
 
 def range_bounds(df: DataFrame, column: str, ranges: int, seed: int = 7) -> list:
-    """Approximate ``ranges``-quantile boundaries of ``column`` from a bounded sample.
+    """Approximate quantile boundaries of ``column`` from a bounded sample.
 
-    Only about ``64 * ranges`` sampled values reach the driver.  Fixing the
+    At most ``ranges`` ranges, and no more than one per million rows.  Only
+    about ``64`` sampled values per range reach the driver.  Fixing the
     boundaries once (instead of letting every recomputation of a range
     exchange re-sample) keeps range ids identical wherever a plan is reused.
     """
@@ -33,7 +37,8 @@ def range_bounds(df: DataFrame, column: str, ranges: int, seed: int = 7) -> list
         return []
     values = df.where(F.col(column).isNotNull()).select(column)
     total = values.count()
-    if total == 0:
+    ranges = min(ranges, -(-total // ROWS_PER_RANGE))
+    if ranges <= 1:
         return []
     fraction = min(1.0, _SAMPLE_PER_RANGE * ranges / total)
     sample = sorted(r[0] for r in values.sample(False, fraction, seed).collect())
@@ -43,11 +48,29 @@ def range_bounds(df: DataFrame, column: str, ranges: int, seed: int = 7) -> list
     return sorted(set(picks))
 
 
-def _range_id(column: str, bounds: list) -> Column:
+def with_range_id(df: DataFrame, column: str, bounds: list, out: str = "_pid") -> DataFrame:
+    """Add the index of the range holding ``column``; ranges follow the column's order.
+
+    Numeric keys use a binary search over the boundaries (``Bucketizer``); a
+    cast to double keeps the order, ties included, so equal values share a
+    range.  Other keys (small tables of category names) count the boundaries
+    below the value.
+    """
     if not bounds:
-        return F.lit(0)
+        return df.withColumn(out, F.lit(0))
+    dtype = df.schema[column].dataType
+    if isinstance(dtype, T.NumericType):
+        from pyspark.ml.feature import Bucketizer
+
+        splits = sorted({float(b) for b in bounds})
+        tmp = f"{out}_key"
+        keyed = df.withColumn(tmp, F.col(column).cast("double"))
+        bucketizer = Bucketizer(splits=[float("-inf"), *splits, float("inf")], inputCol=tmp,
+                                outputCol=f"{out}_raw", handleInvalid="keep")
+        return (bucketizer.transform(keyed).withColumn(out, F.col(f"{out}_raw").cast("int"))
+                .drop(tmp, f"{out}_raw"))
     arr = F.array(*[F.lit(b) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b < F.col(column)))
+    return df.withColumn(out, F.size(F.filter(arr, lambda b: b < F.col(column))))
 
 
 def prefix_weights(df: DataFrame, order: Sequence[str], groups: Sequence[str] = (),
@@ -64,8 +87,8 @@ def prefix_weights(df: DataFrame, order: Sequence[str], groups: Sequence[str] =
     order, groups = list(order), list(groups)
     n = partitions or _partitions(df)
     bounds = range_bounds(df, order[0], n)
-    ranged = (df.withColumn("_w", (weight if weight is not None else F.lit(1)).cast("long"))
-              .withColumn("_pid", _range_id(order[0], bounds)))
+    ranged = with_range_id(df.withColumn("_w", (weight if weight is not None else F.lit(1)).cast("long")),
+                           order[0], bounds)
     local = (Window.partitionBy("_pid", *groups).orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, -1))
     ranged = ranged.withColumn("_local", F.coalesce(F.sum("_w").over(local), F.lit(0)))
