@@ -23,3 +23,34 @@ def test_no_predicted_positives_gives_zero(spark):
     out = {r.label: r for r in classification_report(
         spark.createDataFrame([(0, 0), (1, 0)], "is_fraud long, prediction long")).collect()}
     assert out["1"].precision == 0.0 and out["1"].f1_score == 0.0
+
+
+def test_model_learns_the_account_age_signal(spark, sf, tmp_path):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.sql import functions as F
+
+    from featurekiln.functions.scalar import whole_days
+    from featurekiln.plans import model as M
+    from featurekiln.sources import read_table
+
+    fitted, test, _, path = M.fit_fraud_model(spark, sf, str(tmp_path / "model"))
+    scored = M.score(fitted, test).withColumn("label", F.col("is_fraud").cast("double"))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="probability_1", labelCol="label").evaluate(scored)
+    assert auc >= 0.65
+
+    ranked = {r.feature: r for r in M.importances(fitted).collect()}
+    assert abs(sum(r.importance for r in ranked.values()) - 1.0) < 1e-9
+    assert ranked["account_age_days"].rank <= 3
+
+    saved = M.load(spark, path)
+    reqs = (read_table(spark, sf, "lookup_requests")
+            .where((F.col("service") == "fraud_detection") & F.col("customer_id").isNotNull())
+            .select("request_id", "customer_id", "requested_at"))
+    inputs = M.point_in_time_inputs(reqs, read_table(spark, sf, "pushed_features"), read_table(spark, sf, "shoppers"),
+                                    read_table(spark, sf, "transactions"), time_col="requested_at")
+    probs = M.score(saved.model, M.assemble(inputs, saved.codes)).join(
+        read_table(spark, sf, "shoppers").select("customer_id", "signup_date"), "customer_id", "left")
+    recent = whole_days(F.col("signup_date"), F.col("requested_at")) <= 90
+    means = {r.recent: r.p for r in probs.groupBy(F.coalesce(recent, F.lit(False)).alias("recent"))
+             .agg(F.avg("probability_1").alias("p")).collect()}
+    assert means[True] > means[False]
