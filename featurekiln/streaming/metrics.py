@@ -20,8 +20,20 @@ from featurekiln.streaming.source import read_stream, run_until_caught_up, strea
 KEYS = ("hour", "endpoint", "status")
 
 
-def hourly_metrics(log: DataFrame) -> DataFrame:
-    requests = log.dropDuplicates(["log_id"])
+def hourly_metrics(log: DataFrame, duplicate_horizon: str | None = None) -> DataFrame:
+    """Requests, errors and the slowest duration per (hour, endpoint, status).
+
+    Without ``duplicate_horizon`` every ``log_id`` ever seen is remembered, so
+    copies arriving any time later still count once.  With a horizon such as
+    ``"1 hour"``, copies are assumed to arrive within it of each other and the
+    deduplication state is kept bounded with a watermark on the log time.
+    """
+    if duplicate_horizon is None:
+        requests = log.dropDuplicates(["log_id"])
+    else:
+        requests = (log.withColumn("_event_time", F.col("logged_at").cast("timestamp"))
+                    .withWatermark("_event_time", duplicate_horizon)
+                    .dropDuplicatesWithinWatermark(["log_id"]).drop("_event_time"))
     return requests.groupBy(hour_start(F.col("logged_at")).alias("hour"),
                             "endpoint", "status").agg(
         F.count(F.lit(1)).alias("requests"),
@@ -29,7 +41,8 @@ def hourly_metrics(log: DataFrame) -> DataFrame:
         F.max("duration_seconds").alias("max_duration_seconds"))
 
 
-def request_metrics_stream(log_stream: DataFrame, table: VersionedTable, checkpoint: str) -> None:
+def request_metrics_stream(log_stream: DataFrame, table: VersionedTable, checkpoint: str,
+                           duplicate_horizon: str | None = None) -> None:
     def handle(updated: DataFrame, batch_id: int) -> None:
         tag = f"batch={batch_id}"
         if table.has_tag(tag):
@@ -44,7 +57,7 @@ def request_metrics_stream(log_stream: DataFrame, table: VersionedTable, checkpo
         finally:
             fresh.unpersist()
 
-    metrics = hourly_metrics(log_stream)
+    metrics = hourly_metrics(log_stream, duplicate_horizon)
     query = (metrics.writeStream.outputMode("update").foreachBatch(handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()

@@ -65,3 +65,19 @@ def test_streaming_features_equal_batch(spark, sf, tmp_path):
     want = customer_features(tx, shoppers, "2026-04-01 00:00:00").select(*features.WINDOW_COLUMNS)
     got = table.read()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_hourly_metrics_with_bounded_dedup_state(spark, sf, tmp_path):
+    from featurekiln.streaming import metrics
+
+    log = read_table(spark, sf, "request_log")
+    _split_by_created(log.withColumnRenamed("logged_at", "created_timestamp"), str(tmp_path / "src"), pieces=3)
+    for i in (1, 2, 3):
+        spark.read.parquet(str(tmp_path / "src" / f"part{i}")).withColumnRenamed("created_timestamp", "logged_at") \
+            .write.parquet(str(tmp_path / "log" / f"part{i}"))
+    table = VersionedTable(spark, str(tmp_path / "metrics"))
+    stream = read_stream(spark, str(tmp_path / "log" / "part*"), "request_log", max_files_per_trigger=1)
+    metrics.request_metrics_stream(stream, table, str(tmp_path / "ck"), duplicate_horizon="1 hour")
+    want = metrics.hourly_metrics(log)
+    got = table.read().select(*want.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
