@@ -24,6 +24,12 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
+    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it contains."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_cols).parquet(path))
+
+
 def write_snapshot(df: DataFrame, path: str, time_col: str = "event_timestamp",
                    partition_col: str = "snapshot_date", dates: list | None = None) -> DataFrame:
     """Write feature rows partitioned by the date of ``time_col``.
@@ -41,12 +47,9 @@ def write_snapshot(df: DataFrame, path: str, time_col: str = "event_timestamp",
         cached = out.persist(StorageLevel.MEMORY_AND_DISK)
         dates = [r[0] for r in cached.select(partition_col).distinct().collect()]
         out = cached
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        out.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        overwrite_partitions(out, path, partition_col)
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         if cached is not None:
             cached.unpersist()
     written = spark.read.parquet(path)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from featurekiln.operators.asof import asof_join
 from featurekiln.plans.definitions import REQUEST_FIELDS
 from featurekiln.plans.on_demand import risk_columns
+from featurekiln.sources.sinks import overwrite_partitions
 from featurekiln.sources.tables import require_columns
 from featurekiln.streaming.source import read_stream, run_until_caught_up, stream_path
 
@@ -46,17 +47,10 @@ def live_fraud_enrichment(requests: DataFrame, load_history: Callable[[], DataFr
                           service: str = "fraud_detection") -> None:
     require_columns(requests, ["request_id", "customer_id", "requested_at", *REQUEST_FIELDS], "request stream")
     wanted = requests.where(F.col("service") == F.lit(service)) if "service" in requests.columns else requests
-    spark = requests.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         enriched = enrich_batch(batch, load_history(), load_shoppers())
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            enriched.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
-                .partitionBy("batch_id").parquet(output)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        overwrite_partitions(enriched.withColumn("batch_id", F.lit(batch_id).cast("long")), output, "batch_id")
 
     run_until_caught_up(wanted, handle, checkpoint)
 

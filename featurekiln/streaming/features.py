@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekiln.plans.customer import CUSTOMER_FEATURE_COLUMNS, DEFAULT_AS_OF, customer_features
-from featurekiln.sources.sinks import VersionedTable
+from featurekiln.sources.sinks import VersionedTable, overwrite_partitions
 from featurekiln.streaming.source import read_stream, run_until_caught_up, stream_path
 
 WINDOW_COLUMNS = CUSTOMER_FEATURE_COLUMNS[:13]
@@ -23,14 +23,7 @@ WINDOW_COLUMNS = CUSTOMER_FEATURE_COLUMNS[:13]
 
 def land_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     """Write a batch into its own ``batch_id`` partition (a replay overwrites it)."""
-    spark = batch.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
-            .partitionBy("batch_id").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), path, "batch_id")
 
 
 def streaming_customer_features(stream: DataFrame, shoppers: DataFrame, landed: str, table: VersionedTable,

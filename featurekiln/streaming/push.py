@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekiln.operators.latest import upsert_latest
-from featurekiln.sources.sinks import VersionedTable
+from featurekiln.sources.sinks import VersionedTable, overwrite_partitions
 from featurekiln.streaming.source import read_stream, run_until_caught_up, stream_path
 
 VIEW = "customer_transaction_features"
@@ -36,15 +36,9 @@ def apply_to_online(batch: DataFrame, batch_id: int, table: VersionedTable, keys
 
 def append_to_history(batch: DataFrame, batch_id: int, history_path: str) -> None:
     """Write one batch into its (event date, batch id) partitions; a replay replaces them."""
-    spark = batch.sparkSession
     out = (batch.withColumn("event_date", F.to_date("event_timestamp"))
            .withColumn("batch_id", F.lit(batch_id).cast("long")))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        out.write.mode("overwrite").partitionBy("event_date", "batch_id").parquet(history_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    overwrite_partitions(out, history_path, "event_date", "batch_id")
 
 
 def push_online(stream: DataFrame, online_root: str, checkpoint: str, view: str = VIEW) -> None:

@@ -15,17 +15,12 @@ from pyspark.sql import functions as F
 
 from featurekiln.operators.validation import run_suite
 from featurekiln.plans.quality import ALLOWED_CATEGORIES, raw_transaction_rules
+from featurekiln.sources.sinks import overwrite_partitions
 from featurekiln.streaming.source import read_stream, run_until_caught_up, stream_path
 
 
 def _overwrite_partition(df: DataFrame, path: str) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy("batch_id").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    overwrite_partitions(df, path, "batch_id")
 
 
 def streaming_transaction_validation(stream: DataFrame, base: str, checkpoint: str,
