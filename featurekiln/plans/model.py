@@ -188,16 +188,26 @@ def _tables(spark, root):
 
 
 def fit_fraud_model(spark, root: str, store: str | None = None):
-    """Train on the labelled spine; save the model; return (model, test rows, codes, path)."""
+    """Train on the labelled spine and save the model with its held-out rows.
+
+    Returns (model, held-out rows, segment codes, path); the held-out rows and
+    codes are read back from the saved folder, so no cached data outlives the
+    call.
+    """
     from featurekiln.session import scratch_path
 
     t = _tables(spark, root)
     matrix, codes = feature_matrix(t["fraud_spine"], t["pushed_features"], t["shoppers"], t["transactions"])
-    matrix = matrix.cache()
-    model, test, _ = train(matrix)
-    path = store or scratch_path(spark, "fraud_model")
-    save(model, codes, path)
-    return model, test, codes, path
+    matrix = matrix.persist()
+    try:
+        model, test, _ = train(matrix)
+        path = store or scratch_path(spark, "fraud_model")
+        save(model, codes, path)
+        test.drop("vec").write.mode("overwrite").parquet(f"{path}/test_rows")
+    finally:
+        matrix.unpersist()
+    return (model, spark.read.parquet(f"{path}/test_rows").withColumn("vec", array_to_vector("features")),
+            spark.read.parquet(f"{path}/segment_codes"), path)
 
 
 def run_feature_matrix(spark, root: str) -> DataFrame:
