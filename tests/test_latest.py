@@ -49,3 +49,31 @@ def test_incremental_runs_equal_full_build(spark, tmp_path):
     full = materialize_latest(hist, None, "2026-04-01 00:00:00", None, features=["value"])
     assert _values(table.read()) == _values(full)
     assert table.head()["mark"] == D(2026, 4, 1)
+
+
+def test_failed_write_leaves_previous_version_readable(spark, tmp_path):
+    import pytest
+    from pyspark.sql import functions as F
+
+    table = VersionedTable(spark, str(tmp_path / "online"))
+    good = _rows(spark, [("A", D(2026, 3, 1), D(2026, 3, 1), 1.0)])
+    table.commit(good, tag="first")
+    # a version whose rows fail to compute (division by zero under ANSI rules)
+    broken = good.withColumn("value", F.col("value") / F.lit(0))
+    with pytest.raises(Exception):
+        table.commit(broken, tag="second")
+    assert table.head()["tag"] == "first"
+    assert _values(table.read()) == {"A": 1.0}
+
+
+def test_push_leaves_other_views_unchanged(spark, tmp_path):
+    from featurekiln.streaming.push import apply_to_online, online_table
+
+    root = str(tmp_path / "online")
+    profile = online_table(spark, root, "customer_profile_features")
+    profile.commit(spark.createDataFrame([("A", 9.0)], "customer_id string, lifetime_value double"), tag="seed")
+    rows = _rows(spark, [("A", D(2026, 3, 1), D(2026, 3, 1), 1.0)])
+    apply_to_online(rows, 0, online_table(spark, root))
+    assert profile.head()["version"] == 0
+    assert [tuple(r) for r in profile.read().collect()] == [("A", 9.0)]
+    assert _values(online_table(spark, root).read()) == {"A": 1.0}
