@@ -126,9 +126,8 @@ def stratified_split(df: DataFrame, label: str, key: str, seed: int = 42,
     hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
     pos = prefix_weights(hashed, ["_h", key], groups=[label], total_out="_class_n")
     cut = F.ceil(F.lit(test_fraction) * F.col("_class_n"))
-    return (pos
-            .withColumn(out, F.when(F.col("_before") < cut, F.lit("test")).otherwise(F.lit("train")))
-            .drop("_h", "_before", "_class_n"))
+    return pos.select(*[F.col(c) for c in df.columns],
+                      F.when(F.col("_before") < cut, F.lit("test")).otherwise(F.lit("train")).alias(out))
 
 
 def seeded_sample(df: DataFrame, n: int, key: str, seed: int = 42) -> DataFrame:
