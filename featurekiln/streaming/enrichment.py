@@ -30,6 +30,22 @@ OUTPUT = ("request_id", "customer_id", *REQUEST_FIELDS, *STATS, "customer_segmen
           "is_above_spend_pattern")
 
 
+def history_slice(requests: DataFrame, history: DataFrame, ttl: dt.timedelta,
+                  time_col: str = "requested_at") -> DataFrame:
+    """Only the feature rows a batch of requests can match: from its earliest time minus ``ttl`` to its latest.
+
+    The bounds come from one small aggregate over the batch and become literal
+    filters that reach the Parquet scan, so a micro-batch reads a time slice of
+    the history instead of all of it.
+    """
+    lo, hi = requests.agg(F.min(time_col), F.max(time_col)).first()
+    if lo is None:
+        return history.limit(0)
+    lower = (lo - ttl).isoformat(sep=" ")
+    return history.where((F.col("event_timestamp") >= F.lit(lower).cast("timestamp_ntz"))
+                         & (F.col("event_timestamp") <= F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz")))
+
+
 def enrich_batch(requests: DataFrame, history: DataFrame, shoppers: DataFrame,
                  ttl: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
     matched = asof_join(requests.select("request_id", "customer_id", "requested_at", *REQUEST_FIELDS),
@@ -44,13 +60,18 @@ def enrich_batch(requests: DataFrame, history: DataFrame, shoppers: DataFrame,
 
 def live_fraud_enrichment(requests: DataFrame, load_history: Callable[[], DataFrame],
                           load_shoppers: Callable[[], DataFrame], output: str, checkpoint: str,
-                          service: str = "fraud_detection") -> None:
+                          service: str = "fraud_detection", ttl: dt.timedelta = dt.timedelta(days=1)) -> None:
     require_columns(requests, ["request_id", "customer_id", "requested_at", *REQUEST_FIELDS], "request stream")
     wanted = requests.where(F.col("service") == F.lit(service)) if "service" in requests.columns else requests
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        enriched = enrich_batch(batch, load_history(), load_shoppers())
-        overwrite_partitions(enriched.withColumn("batch_id", F.lit(batch_id).cast("long")), output, "batch_id")
+        batch = batch.persist()
+        try:
+            enriched = enrich_batch(batch, history_slice(batch, load_history(), ttl), load_shoppers(), ttl)
+            overwrite_partitions(enriched.withColumn("batch_id", F.lit(batch_id).cast("long")), output,
+                                 "batch_id")
+        finally:
+            batch.unpersist()
 
     run_until_caught_up(wanted, handle, checkpoint)
 

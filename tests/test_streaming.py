@@ -81,3 +81,21 @@ def test_hourly_metrics_with_bounded_dedup_state(spark, sf, tmp_path):
     want = metrics.hourly_metrics(log)
     got = table.read().select(*want.columns)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_live_enrichment_over_several_batches_equals_batch(spark, sf, tmp_path):
+    from featurekiln.streaming import enrichment
+
+    reqs = read_table(spark, sf, "lookup_requests")
+    _split_by_created(reqs.withColumnRenamed("requested_at", "created_timestamp"), str(tmp_path / "src"), pieces=3)
+    for i in (1, 2, 3):
+        spark.read.parquet(str(tmp_path / "src" / f"part{i}")).withColumnRenamed("created_timestamp", "requested_at") \
+            .select(*reqs.columns).write.parquet(str(tmp_path / "reqs" / f"part{i}"))
+    stream = read_stream(spark, str(tmp_path / "reqs" / "part*"), "lookup_requests", max_files_per_trigger=1)
+    enrichment.live_fraud_enrichment(stream, lambda: read_table(spark, sf, "pushed_features"),
+                                     lambda: read_table(spark, sf, "shoppers"), str(tmp_path / "out"),
+                                     str(tmp_path / "ck"))
+    got = spark.read.parquet(str(tmp_path / "out")).select(*enrichment.OUTPUT)
+    want = enrichment.enrich_batch(reqs.where("service = 'fraud_detection'"), read_table(spark, sf, "pushed_features"),
+                                   read_table(spark, sf, "shoppers"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
