@@ -1,20 +1,24 @@
 """Keep customer spending features current from the transaction stream.
 
-Each micro-batch lands in an append-only input table (one ``batch_id``
-partition per batch, replaced on replay).  The customers touched by the batch
-are then recomputed from all rows received so far, with the same job as the
-batch pipeline, and replace their rows in the feature table, which is
-committed as a new version tagged with the batch id.  Because every touched
+Each micro-batch lands in an append-only input table partitioned by event
+date and ``batch_id`` (a replay replaces its own partitions).  The customers
+with rows in the 30-day window are then recomputed from all window rows
+received so far (the date partitions limit the read to the window), with the
+same job as the batch pipeline, and replace their rows in the feature table,
+which is committed as a new version tagged with the batch id.  Because every touched
 customer is recomputed from complete input, the final table does not depend
 on how the stream was cut into batches or where it was restarted.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekiln.plans.customer import CUSTOMER_FEATURE_COLUMNS, DEFAULT_AS_OF, customer_features
+from featurekiln.functions.scalar import ntz
+from featurekiln.plans.customer import CUSTOMER_FEATURE_COLUMNS, DEFAULT_AS_OF, LONG_WINDOW, customer_features
 from featurekiln.sources.sinks import VersionedTable, overwrite_partitions
 from featurekiln.streaming.source import read_stream, run_until_caught_up, stream_path
 
@@ -22,21 +26,33 @@ WINDOW_COLUMNS = CUSTOMER_FEATURE_COLUMNS[:13]
 
 
 def land_batch(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Write a batch into its own ``batch_id`` partition (a replay overwrites it)."""
-    overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), path, "batch_id")
+    """Write a batch under (event date, batch id) partitions; a replay overwrites its own."""
+    out = (batch.withColumn("event_date", F.to_date("event_timestamp"))
+           .withColumn("batch_id", F.lit(batch_id).cast("long")))
+    overwrite_partitions(out, path, "event_date", "batch_id")
 
 
 def streaming_customer_features(stream: DataFrame, shoppers: DataFrame, landed: str, table: VersionedTable,
                                 checkpoint: str, as_of=DEFAULT_AS_OF) -> None:
     spark = stream.sparkSession
+    as_of_dt = dt.datetime.fromisoformat(str(as_of))
+    lo_dt = as_of_dt - LONG_WINDOW
+    lo, hi = ntz(lo_dt), ntz(as_of_dt)
+
+    def in_window(df: DataFrame) -> DataFrame:
+        return df.where((F.col("event_timestamp") >= lo) & (F.col("event_timestamp") <= hi))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch={batch_id}"
         if table.has_tag(tag):
             return
         land_batch(batch, batch_id, landed)
-        received = spark.read.parquet(landed).drop("batch_id")
-        touched = batch.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+        # only rows inside the 30-day window can change the window features;
+        # the event-date partitions prune the landed table to that window
+        received = in_window(spark.read.parquet(landed)
+                             .where(F.col("event_date").between(F.lit(lo_dt.date()), F.lit(as_of_dt.date())))
+                             .drop("batch_id", "event_date"))
+        touched = in_window(batch).where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
         history = received.join(touched, "customer_id", "left_semi")
         fresh = customer_features(history, shoppers, as_of).select(*WINDOW_COLUMNS)
         current = table.read()
