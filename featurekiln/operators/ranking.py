@@ -146,7 +146,8 @@ def exact_percentiles(df: DataFrame, group: str, value: str,
 
     Values are collapsed to (group, value, count) first, so a group's rows are
     never gathered in one task; ranks are resolved with range-partitioned
-    prefix sums.  Returns one row per group with ``_n`` and one column per rank.
+    prefix sums.  Returns one row per group with ``_n`` (values), ``_sum`` (their
+    total) and one column per rank.
     """
     counts = (df.where(F.col(value).isNotNull()).groupBy(group, value)
               .agg(F.count(F.lit(1)).alias("_c")))
@@ -155,4 +156,4 @@ def exact_percentiles(df: DataFrame, group: str, value: str,
     for name, rank in ranks.items():
         hit = (F.col("_before") < rank) & (rank <= F.col("_before") + F.col("_c"))
         picks.append(F.max(F.when(hit, F.col(value))).alias(name))
-    return pos.groupBy(group, "_n").agg(*picks)
+    return pos.groupBy(group, "_n").agg(*picks, F.sum(F.col(value) * F.col("_c")).alias("_sum"))

@@ -276,10 +276,10 @@ def latency_percentiles(log: DataFrame, reference_endpoint: str = "/features/cus
         "p95_ms": F.expr("(_n * 95 + 99) div 100"),
         "p99_ms": F.expr("(_n * 99 + 99) div 100"),
     })
-    means = reqs.groupBy("endpoint").agg(F.avg("ms").alias("mean_ms"))
-    out = picks.join(means, "endpoint").select(
+    out = picks.select(
         "endpoint", F.col("_n").cast("long").alias("requests"),
-        ((F.col("_lo") + F.col("_hi")) / F.lit(2.0)).alias("p50_ms"), "p95_ms", "p99_ms", "mean_ms")
+        ((F.col("_lo") + F.col("_hi")) / F.lit(2.0)).alias("p50_ms"), "p95_ms", "p99_ms",
+        (F.col("_sum") / F.col("_n")).alias("mean_ms"))
     everything = Window.partitionBy()
     ref = F.max(F.when(F.col("endpoint") == F.lit(reference_endpoint), F.col("p50_ms"))).over(everything)
     return out.withColumn("p50_gap_vs_customer_ms", F.col("p50_ms") - ref)
