@@ -154,17 +154,23 @@ def run_null_rate_by_view(spark, root: str) -> DataFrame:
 
 def null_cause_breakdown(requests: DataFrame, history: DataFrame, time_col: str = "requested_at",
                          ttl: dt.timedelta = DAY) -> DataFrame:
-    """Why a lookup finds no features: new_entity, not_materialized, expired or present."""
+    """Why a lookup finds no features: new_entity, not_materialized, expired or present.
+
+    A fresh match (within ``ttl``) comes from the time-to-live-bounded as-of
+    join; each customer's earliest feature time, one small aggregate, tells a
+    request with older rows only (expired) from one that precedes every row
+    (not materialized) and from a customer never seen (new entity).
+    """
     reqs = requests.where(F.col("customer_id").isNotNull()).select("request_id", "customer_id", time_col)
-    newest = asof_join(reqs, history, ["customer_id"], spine_time=time_col, columns=[], ttl=None,
-                       feature_time_as="_newest")
-    known = history.select("customer_id").distinct().withColumn("_known", F.lit(True))
-    classified = newest.join(known, "customer_id", "left").select(
+    fresh = asof_join(reqs, history, ["customer_id"], spine_time=time_col, columns=[], ttl=ttl,
+                      feature_time_as="_fresh")
+    first_seen = history.groupBy("customer_id").agg(F.min("event_timestamp").alias("_first"),
+                                                     F.lit(True).alias("_known"))
+    classified = fresh.join(first_seen, "customer_id", "left").select(
         F.when(F.col("_known").isNull(), F.lit("new_entity"))
-        .when(F.col("_newest").isNull(), F.lit("not_materialized"))
-        .when(F.timestamp_diff("MICROSECOND", F.col("_newest"), F.col(time_col)) > F.lit(to_micros(ttl)),
-              F.lit("expired"))
-        .otherwise(F.lit("present")).alias("cause"))
+        .when(F.col("_fresh").isNotNull(), F.lit("present"))
+        .when(F.col("_first") <= F.col(time_col), F.lit("expired"))
+        .otherwise(F.lit("not_materialized")).alias("cause"))
     counts = classified.groupBy("cause").agg(F.count(F.lit(1)).alias("requests"))
     everything = Window.partitionBy()
     return counts.select("cause", "requests",
