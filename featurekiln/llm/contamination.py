@@ -182,6 +182,12 @@ def benchmark_leaks(text: Column, benchmark: DataFrame, shortest: int = TILE, co
     return F.concat(*map(leaks_of, range(blocks))) if blocks else F.array().cast(LEAKS)
 
 
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without rows whose text leaks an item of ``benchmark``."""
+    found = docs.select(F.struct("*").alias("row"), benchmark_leaks(F.col("text"), benchmark).alias("leaks"))
+    return found.where(F.size("leaks") == 0).select("row.*")
+
+
 def run_decontamination(spark: SparkSession, root: str) -> DataFrame:
     """Every document that leaks a benchmark item, with the item and how much of it is covered."""
     docs = spark.read.parquet(f"{root}/documents.parquet")

@@ -156,6 +156,18 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     return predict.asNondeterministic()(F.lower(text), text.rlike(r"\p{L}"))
 
 
+def with_known_language(docs: DataFrame) -> DataFrame:
+    """``docs`` without rows whose language can't be told; the model learns from their own ``lang``.
+
+    Where no row names a language, only texts without a letter go.
+    """
+    model = fit_from(docs)
+    if not model.families:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.select(F.struct("*").alias("row"), language_of(F.col("text"), model).alias("found"))
+    return found.where(F.col("found.lang") != UNKNOWN).select("row.*")
+
+
 def run_language_id(spark: SparkSession, root: str, folds: int = 4, held: int = 2) -> DataFrame:
     """Predict the language of every document; fold ``held`` of ``folds`` is held out of the training."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "lang")

@@ -186,6 +186,15 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     return prints.join(component, "fp").select("doc_id", "fp", "component_id")
 
 
+def one_of_each_group(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with only the document of the smallest ``doc_id`` of each near-duplicate group.
+
+    Rows without an id are kept.
+    """
+    extra = near_duplicates(docs, shingle, max_bits).where("doc_id <> component_id").select("doc_id")
+    return docs.join(extra, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+
+
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = near_duplicates(spark.read.parquet(f"{root}/documents.parquet"))
