@@ -17,19 +17,20 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VOCABULARY = "word_bpe_49k.json"
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
 TRIE_WORDS = 50_000
-RUN_CHARS = 2_000_000
+RUN_BYTES = 2_000_000
 
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # str.split() also splits at these four control characters, which the vocabulary counts as text.
@@ -156,30 +157,14 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as a list array."""
-        codes, offsets = [], [0]
-        run, size = [], 0
-
-        def finish() -> None:
-            met = set().union(*run)
-            if len(self.chunks) > KNOWN_WORDS:  # what this run uses again is worth keeping
-                self.chunks, self.words = {c: self.chunks[c] for c in met & self.chunks.keys()}, {}
-            self._learn(met - self.chunks.keys())
-            for chunks in run:
-                code = b"".join(map(self.chunks.__getitem__, chunks))
-                codes.append(code)
-                offsets.append(offsets[-1] + len(code) // 4)
-            run.clear()
-
-        for text in texts:
-            text = text.as_py() or ""
-            run.append(_CHUNK.findall(text) if _CONTROLS.search(text) else text.split())
-            size += len(text)
-            if size > RUN_CHARS:
-                finish()
-                size = 0
-        finish()
-        values = pa.array(np.frombuffer(b"".join(codes), np.int32))
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+        parts = [_CHUNK.findall(t) if _CONTROLS.search(t) else t.split() for t in texts.fill_null("").to_pylist()]
+        met = set().union(*parts)
+        if len(self.chunks) > KNOWN_WORDS:  # what these texts use again is worth keeping
+            self.chunks, self.words = {c: self.chunks[c] for c in met & self.chunks.keys()}, {}
+        self._learn(met - self.chunks.keys())
+        codes = [b"".join(map(self.chunks.__getitem__, chunks)) for chunks in parts]
+        offsets = np.cumsum([0, *map(len, codes)]) // 4
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(codes), np.int32)))
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids: the names of its tokens, joined by spaces."""
@@ -193,31 +178,24 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def encode(text: Column, path: str) -> Column:
-    """Token ids of ``text``, an ``array<int>`` column."""
-
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        return encoder(path).encode(texts)
-
-    return ids.asNondeterministic()(text)
-
-
-def decode(ids: Column, path: str) -> Column:
-    """The text that token ids stand for."""
-
-    @F.arrow_udf("string")
-    def text(lists: pa.Array) -> pa.Array:
-        return encoder(path).decode(lists)
-
-    return text.asNondeterministic()(ids)
-
-
 def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """``doc_id``, the token ids and the text they decode to."""
+    """``doc_id``, the token ``ids`` of ``text`` and the text they decode to, ``decoded``.
+
+    ``path`` is the vocabulary file, by default the one in the folder that TOKENIZER_DIR names.
+    """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    return docs.select("doc_id", encode(F.col("text"), path).alias("ids")).select(
-        "doc_id", "ids", decode(F.col("ids"), path).alias("decoded"))
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False)) // RUN_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(batch)]
+            for start, end in zip(cuts, cuts[1:]):
+                part = batch.slice(start, end - start)
+                ids = encoder(path).encode(part["text"])
+                yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids, "decoded": encoder(path).decode(ids)})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(coded, f"doc_id {kind}, ids array<int>, decoded string")
 
 
 def run_encoding(spark: SparkSession, root: str) -> DataFrame:
