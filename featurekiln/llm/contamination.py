@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekiln.llm.textbuf import text_runs
+from featurekiln.llm.textbuf import text_runs, word_hashes
 
 TILE = 5
 COVERAGE = 0.5
@@ -32,36 +32,6 @@ LEAKS = "array<struct<item_id:long,coverage:double,tiles:int>>"
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xBF58476D1CE4E5B9)
-_BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
-_WORD = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
-
-
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each word, and the first word of each row.
-
-    Words are runs of letters and digits; of other scripts, Latin-1 signs, general and CJK punctuation
-    separate words and everything else belongs to them.
-    """
-    inside = _WORD[data]
-    after = np.concatenate((data[1:], [0]))
-    for lead, low, high, width in ((0xC2, 0x80, 0xBF, 2), (0xE2, 0x80, 0x81, 3), (0xE3, 0x80, 0x80, 3)):
-        at = np.flatnonzero((data == lead) & (after >= low) & (after <= high))
-        for i in range(width):
-            inside[np.minimum(at + i, len(data) - 1)] = False
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
-    begins[offsets[:-1][offsets[:-1] < len(data)]] |= inside[offsets[:-1][offsets[:-1] < len(data)]]
-    starts = np.flatnonzero(begins)
-    finish = inside.copy()
-    finish[:-1] &= ~inside[1:] | begins[1:]
-    ends = np.flatnonzero(finish) + 1
-    # The hash of a word is a difference of running sums, moved back to position 0.
-    power = np.cumprod(np.full(len(data), _STEP))
-    running = np.concatenate(([np.uint64(0)], np.cumsum((data + np.uint64(1)) * power)))
-    back = np.cumprod(np.full(len(data), _BACK))
-    words = (running[ends] - running[starts]) * back[starts] if len(starts) else np.empty(0, np.uint64)
-    words ^= words >> np.uint64(32)
-    return words * _BASE, np.searchsorted(starts, offsets)
 
 
 def rolling(words: np.ndarray, tile: int) -> np.ndarray:
@@ -103,7 +73,7 @@ class BenchmarkIndex:
         self.lengths = np.zeros(len(ids), np.int64)
         hashes, items, places = [], [], []
         for first, data, offsets in text_runs(texts):
-            words, rows = word_hashes(data, offsets)
+            words, _, rows = word_hashes(data, offsets)
             self.lengths[first:first + len(offsets) - 1] = np.diff(rows)
             seeds, item, place = self._seeds(words, rows)
             hashes.append(seeds)
@@ -128,7 +98,7 @@ class BenchmarkIndex:
         """The leaked items of each lower-cased text."""
         found: list[list[dict]] = [[] for _ in range(len(texts))]
         for first, data, offsets in text_runs(texts):
-            words, rows = word_hashes(data, offsets)
+            words, _, rows = word_hashes(data, offsets)
             seeds = rolling(words, self.shortest)
             at = np.flatnonzero(self.hint[seeds >> np.uint64(42)])
             low = np.searchsorted(self.hashes, seeds[at], side="left")

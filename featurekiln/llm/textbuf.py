@@ -15,6 +15,11 @@ import pyarrow as pa
 
 RUN_BYTES = 1 << 20
 
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_STEP = np.uint64(0xBF58476D1CE4E5B9)
+_BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
+_WORD = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
+
 
 def text_runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield ``(first row, bytes, offsets)`` for runs of rows; null texts count as empty."""
@@ -53,3 +58,31 @@ def row_sums(values: np.ndarray, offsets: np.ndarray, n: int) -> np.ndarray:
     starts = np.minimum(offsets[:-1], len(values))
     ends = np.clip(offsets[1:] - n + 1, starts, len(values))
     return total[ends] - total[starts]
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word, where it ends, and the first word of each row (one more for the end).
+
+    Words are runs of letters and digits; of other scripts, Latin-1 signs, general and CJK punctuation
+    separate words and everything else belongs to them.
+    """
+    inside = _WORD[data]
+    after = np.concatenate((data[1:], [0]))
+    for lead, low, high, width in ((0xC2, 0x80, 0xBF, 2), (0xE2, 0x80, 0x81, 3), (0xE3, 0x80, 0x80, 3)):
+        at = np.flatnonzero((data == lead) & (after >= low) & (after <= high))
+        for i in range(width):
+            inside[np.minimum(at + i, len(data) - 1)] = False
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    begins[offsets[:-1][offsets[:-1] < len(data)]] |= inside[offsets[:-1][offsets[:-1] < len(data)]]
+    starts = np.flatnonzero(begins)
+    finish = inside.copy()
+    finish[:-1] &= ~inside[1:] | begins[1:]
+    ends = np.flatnonzero(finish) + 1
+    # The hash of a word is a difference of running sums, moved back to position 0.
+    power = np.cumprod(np.full(len(data), _STEP))
+    running = np.concatenate(([np.uint64(0)], np.cumsum((data + np.uint64(1)) * power)))
+    back = np.cumprod(np.full(len(data), _BACK))
+    words = (running[ends] - running[starts]) * back[starts] if len(starts) else np.empty(0, np.uint64)
+    words ^= words >> np.uint64(32)
+    return words * _BASE, ends, np.searchsorted(starts, offsets)
