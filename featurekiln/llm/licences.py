@@ -26,6 +26,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurekiln.llm.store import stored
+
 FEATURES = 1 << 12
 SAMPLE = 200
 OVERLAP = 0.6
@@ -142,7 +144,9 @@ def margins(model: LogisticRegressionModel, raw: Column) -> dict[str, Column]:
 def find_licences(docs: DataFrame, overlap: float = OVERLAP) -> DataFrame:
     """``doc_id``, ``line``, ``family``, ``confidence``, ``overlap`` and ``paragraph`` of every licence notice."""
     model, least = train(docs)
-    scored = model.transform(_vectors(paragraphs_of(docs, anchors(overlap))))
+    # Written out, so that no later condition is evaluated on lines without an anchor.
+    lines = stored(paragraphs_of(docs, anchors(overlap)), "licence-lines")
+    scored = model.transform(_vectors(lines))
     found = margins(model, vector_to_array(F.col("rawPrediction")))
     likely = scored.select(
         "doc_id", "line", "paragraph", pairs_of(F.col("words")).alias("pairs"), found["margin"].alias("margin"),
