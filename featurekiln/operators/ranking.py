@@ -21,24 +21,20 @@ def _partitions(df: DataFrame) -> int:
 
 # Sampled rows per range when choosing range boundaries.
 _SAMPLE_PER_RANGE = 64
-# Rows one range should hold: a window over this many sorted rows is cheap for one task.
-ROWS_PER_RANGE = 1_000_000
 
 
 def range_bounds(df: DataFrame, column: str, ranges: int, seed: int = 7) -> list:
     """Approximate quantile boundaries of ``column`` from a bounded sample.
 
-    At most ``ranges`` ranges, and no more than one per million rows.  Only
-    about ``64`` sampled values per range reach the driver.  Fixing the
-    boundaries once (instead of letting every recomputation of a range
-    exchange re-sample) keeps range ids identical wherever a plan is reused.
+    At most ``ranges`` ranges, whatever the table's size.  Only about ``64``
+    sampled values per range reach the driver.  Fixing the boundaries once
+    (instead of letting every recomputation of a range exchange re-sample) keeps range ids identical wherever a plan is reused.
     """
     if ranges <= 1:
         return []
     values = df.where(F.col(column).isNotNull()).select(column)
     total = values.count()
-    ranges = min(ranges, -(-total // ROWS_PER_RANGE))
-    if ranges <= 1:
+    if not total:
         return []
     fraction = min(1.0, _SAMPLE_PER_RANGE * ranges / total)
     sample = sorted(r[0] for r in values.sample(False, fraction, seed).collect())

@@ -31,10 +31,6 @@ SEED = 42
 TREES = 100
 MAX_DEPTH = 5
 MIN_ROWS_PER_LEAF = 10
-# Training rows are hash-partitioned on the key into this many partitions and
-# sorted, so the forest's per-partition bagging does not depend on how the
-# upstream plan happened to be partitioned.
-TRAIN_PARTITIONS = 16
 
 
 def point_in_time_inputs(rows: DataFrame, history: DataFrame, shoppers: DataFrame,
@@ -99,8 +95,11 @@ def train(matrix: DataFrame, seed: int = SEED) -> tuple[RandomForestClassificati
         "vec", array_to_vector("features")).withColumn("label", F.col("is_fraud").cast("double"))
     rf = RandomForestClassifier(featuresCol="vec", labelCol="label", numTrees=TREES, maxDepth=MAX_DEPTH,
                                 seed=seed, featureSubsetStrategy="all", minInstancesPerNode=MIN_ROWS_PER_LEAF)
+    # Partitioned on the key and sorted, so the forest's per-partition bagging does not depend on how the
+    # upstream plan happened to be partitioned.
+    partitions = int(matrix.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = (data.where(F.col("split") == "train")
-            .repartition(TRAIN_PARTITIONS, "request_id").sortWithinPartitions("request_id"))
+            .repartition(partitions, "request_id").sortWithinPartitions("request_id"))
     model = rf.fit(rows)
     return model, data.where(F.col("split") == "test"), data.where(F.col("split") == "train")
 

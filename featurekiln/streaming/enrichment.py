@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,7 +88,10 @@ def run_live_fraud_enrichment(spark: SparkSession, root: str, store: str | None
                           f"{base}/enriched", f"{base}/_checkpoint")
     try:
         return spark.read.parquet(f"{base}/enriched").select(*OUTPUT)
-    except Exception:  # no request matched the service: empty result
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        # No batch has written a row: no request matched the service.
         return spark.createDataFrame([], enrich_batch(
             read_table(spark, root, "lookup_requests").limit(0), read_table(spark, root, "pushed_features"),
             read_table(spark, root, "shoppers")).schema)

@@ -75,12 +75,7 @@ def test_many_ranges_give_the_same_ranks(spark):
 
     rows = [(i, float(i % 97), i % 2) for i in range(3000)]
     df = spark.createDataFrame(rows, "id long, v double, g long")
-    saved = ranking.ROWS_PER_RANGE
-    ranking.ROWS_PER_RANGE = 100
-    try:
-        many = {r.id: r._before for r in ranking.prefix_weights(df, ["v", "id"], groups=["g"], partitions=16).collect()}
-    finally:
-        ranking.ROWS_PER_RANGE = saved
-    one = {r.id: r._before for r in ranking.prefix_weights(df, ["v", "id"], groups=["g"]).collect()}
+    many, one = ({r.id: r._before for r in ranking.prefix_weights(df, ["v", "id"], groups=["g"], partitions=n).collect()}
+                 for n in (16, 1))
     assert many == one
     assert one[2] == sum(1 for i, v, g in rows if g == 0 and (v, i) < (2.0, 2))
