@@ -9,9 +9,12 @@ be recomputed over any period and any volume.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurekiln.functions.scalar import hours_between, ntz, round_half_even, to_micros
@@ -19,7 +22,9 @@ from featurekiln.operators.asof import asof_join
 from featurekiln.operators.drift import population_stability
 from featurekiln.operators.ranking import exact_percentiles
 from featurekiln.plans.materialize import materialize_latest
-from featurekiln.sources.tables import TRANSACTION_FEATURES
+from featurekiln.sources.tables import TRANSACTION_FEATURES, require_columns
+
+log = logging.getLogger(__name__)
 
 DRIFT_COLUMNS = ("total_spend_30d", "avg_transaction_amount_30d", "total_transactions_30d",
                  "transaction_frequency_7d")
@@ -51,32 +56,34 @@ def run_drift_report_proportion(spark, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- freshness
-def freshness_report(tables: dict[str, tuple[DataFrame | None, str]], now,
+def _newest_and_rows(view: str, source, time_col: str) -> tuple:
+    """One small aggregate over a table; nulls if the table can't be read, which shows only when it runs."""
+    try:
+        df = source() if callable(source) else source
+        if df is not None:
+            require_columns(df, [time_col], view)
+            return (view, *df.agg(F.max(time_col).cast("timestamp_ntz"), F.count(F.lit(1))).first())
+    except (PySparkException, Py4JJavaError, ValueError) as error:
+        log.error("%s can't be read: %s", view, error)
+    return view, None, None
+
+
+def freshness_report(tables: dict[str, tuple[DataFrame | Callable[[], DataFrame] | None, str]], now,
                      max_age_hours: float = 2.0) -> DataFrame:
     """Per view: newest time, age in hours, rows and FRESH/STALE/ERROR; plus 'overall'.
 
-    ``tables`` maps a view name to (table or None when unreadable, time column).
+    ``tables`` maps a view name to (table, time column).  The table may be a
+    function that reads it, so that a failed read counts as ERROR too.
     """
     now_c = ntz(now) if isinstance(now, (str, dt.datetime)) else now
-    parts = []
-    for view, (df, time_col) in tables.items():
-        if df is None or time_col not in df.columns:
-            spark = next(d for d, _ in tables.values() if d is not None).sparkSession
-            parts.append(spark.range(1).select(
-                F.lit(view).alias("view"), F.lit(None).cast("timestamp_ntz").alias("latest_timestamp"),
-                F.lit(None).cast("double").alias("_age"), F.lit(None).cast("long").alias("row_count")))
-            continue
-        parts.append(df.agg(F.max(time_col).cast("timestamp_ntz").alias("latest_timestamp"),
-                            F.count(F.lit(1)).alias("row_count"))
-                     .select(F.lit(view).alias("view"), "latest_timestamp",
-                             hours_between(F.col("latest_timestamp"), now_c).alias("_age"), "row_count"))
-    views = parts[0]
-    for p in parts[1:]:
-        views = views.unionByName(p)
+    found = [_newest_and_rows(view, source, time_col) for view, (source, time_col) in tables.items()]
+    views = SparkSession.active().createDataFrame(
+        found, "view string, latest_timestamp timestamp_ntz, row_count long")
+    age = hours_between(F.col("latest_timestamp"), now_c)
     status = (F.when(F.col("latest_timestamp").isNull(), F.lit("ERROR"))
-              .when(F.col("_age") <= F.lit(float(max_age_hours)), F.lit("FRESH")).otherwise(F.lit("STALE")))
-    views = views.select("view", "latest_timestamp", F.round(F.col("_age"), 2).alias("age_hours"),
-                         "row_count", status.alias("status"))
+              .when(age <= F.lit(float(max_age_hours)), F.lit("FRESH")).otherwise(F.lit("STALE")))
+    views = views.select("view", "latest_timestamp", F.round(age, 2).alias("age_hours"), "row_count",
+                         status.alias("status"))
     overall = views.agg(F.when(F.bool_and(F.col("status") == "FRESH"), F.lit("HEALTHY"))
                         .otherwise(F.lit("DEGRADED")).alias("status")).select(
         F.lit("overall").alias("view"), F.lit(None).cast("timestamp_ntz").alias("latest_timestamp"),
@@ -89,16 +96,10 @@ def run_freshness_report(spark, root: str, now="2026-04-01 02:00:00", max_age_ho
     from featurekiln.plans.product import product_features
     from featurekiln.sources import read_table
 
-    def attempt(fn):
-        try:
-            return fn()
-        except Exception:  # an unreadable table is reported as ERROR
-            return None
-
-    pushed = attempt(lambda: read_table(spark, root, "pushed_features"))
-    catalog = attempt(lambda: product_features(read_table(spark, root, "products"), as_of))
-    return freshness_report({"customer_transaction_features": (pushed, "event_timestamp"),
-                             "product_catalog_features": (catalog, "event_timestamp")}, now, max_age_hours)
+    return freshness_report({
+        "customer_transaction_features": (lambda: read_table(spark, root, "pushed_features"), "event_timestamp"),
+        "product_catalog_features": (lambda: product_features(read_table(spark, root, "products"), as_of),
+                                     "event_timestamp")}, now, max_age_hours)
 
 
 # ---------------------------------------------------------------- coverage

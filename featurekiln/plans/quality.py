@@ -140,8 +140,9 @@ def validated_feature_run(customer: DataFrame, product: DataFrame, publish) -> D
     customer = customer.persist(StorageLevel.MEMORY_AND_DISK)
     product = product.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        report = gate_report(customer, product, style="suffix", with_warnings=True).cache()
+        report = gate_report(customer, product, style="suffix", with_warnings=True)
         rows = report.collect()
+        report = report.sparkSession.createDataFrame(rows, report.schema)  # a row for each rule
         for r in rows:
             if r.severity == "warning" and not r.passed:
                 log.warning("quality warning %s/%s: %s failing rows", r.feature_table, r.rule, r.failing_rows)
@@ -160,7 +161,7 @@ def validated_feature_run(customer: DataFrame, product: DataFrame, publish) -> D
 def run_raw_transaction_validation(spark, root: str) -> DataFrame:
     from featurekiln.sources import read_table
 
-    return raw_transaction_validation(read_table(spark, root, "transactions"))
+    return raw_transaction_validation(read_table(spark, root, "transactions", partial=True))
 
 
 def _features(spark, root, as_of=DEFAULT_AS_OF):
@@ -193,8 +194,8 @@ def run_validated_feature_run(spark, root: str, as_of=DEFAULT_AS_OF, store: str
     base = store or scratch_path(spark, "validated_run")
 
     def publish(customer, product):
-        write_snapshot(customer, f"{base}/customer_features")
-        write_snapshot(product, f"{base}/product_features")
+        write_snapshot(customer, f"{base}/customer_features", dates=[str(as_of)])
+        write_snapshot(product, f"{base}/product_features", dates=[str(as_of)])
         for name, key in (("customer_features", "customer_id"), ("product_features", "product_id")):
             history = spark.read.parquet(f"{base}/{name}").drop("snapshot_date")
             VersionedTable(spark, f"{base}/online_{name}").commit(latest_per_key(history, [key]),

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,14 +36,20 @@ def write_snapshot(df: DataFrame, path: str, time_col: str = "event_timestamp",
 
     Dynamic partition overwrite replaces only the dates present in ``df``; other
     snapshot dates of the history stay untouched.  Callers that know which
-    dates they write pass ``dates`` so the rows are computed once; otherwise
+    dates they write pass ``dates`` so the rows are computed once, and a date
+    that turns out to have no rows is replaced by an empty snapshot; otherwise
     the rows are persisted while their dates are collected.  Returns the
     written rows.
     """
     spark = df.sparkSession
     out = df.withColumn(partition_col, F.to_date(F.col(time_col)))
-    cached = None
-    if dates is None:
+    cached, counted = None, None
+    if dates is not None:
+        dates = [d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)[:10]) for d in dates]
+        counted = Observation()
+        out = out.observe(counted, F.count(F.lit(1)).alias("rows"),
+                          *[F.count_if(F.col(partition_col) == F.lit(d)).alias(str(d)) for d in dict.fromkeys(dates)])
+    else:
         cached = out.persist(StorageLevel.MEMORY_AND_DISK)
         dates = [r[0] for r in cached.select(partition_col).distinct().collect()]
         out = cached
@@ -52,11 +58,14 @@ def write_snapshot(df: DataFrame, path: str, time_col: str = "event_timestamp",
     finally:
         if cached is not None:
             cached.unpersist()
-    written = spark.read.parquet(path)
+    if counted is not None:
+        rows = counted.get
+        for date in dates:
+            if not rows.get(str(date)):
+                spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(f"{path}/{partition_col}={date}")
     if not dates:
-        return written.limit(0).drop(partition_col)
-    wanted = [d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)[:10]) for d in dates]
-    return written.filter(F.col(partition_col).isin(wanted)).drop(partition_col)
+        return spark.createDataFrame([], df.schema)
+    return spark.read.parquet(path).filter(F.col(partition_col).isin(dates)).drop(partition_col)
 
 
 _LOG_SCHEMA = T.StructType([

@@ -1,8 +1,9 @@
 """Declared schemas of the raw feature-store inputs and a checked reader.
 
-Every job reads its inputs through :func:`read_table`, which applies the
-declared schema at scan time (no inference pass over the data) and lets
-Catalyst prune columns and push filters into the Parquet scan.
+Every job reads its inputs through :func:`read_table`, which compares the
+files' own columns (from a Parquet footer) with the declared ones, applies the
+declared schema at scan time and lets Catalyst prune columns and push filters
+into the Parquet scan.
 """
 
 from __future__ import annotations
@@ -70,6 +71,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("log_id", _L), ("logged_at", _TS), ("method", _S), ("endpoint", _S), ("status", _I),
         ("feature_view", _S), ("error_type", _S), ("duration_seconds", _D),
     ),
+    "churn_spine": _schema(("spine_id", _L), ("customer_id", _S), ("event_timestamp", _TS), ("churned", _L)),
 }
 
 
@@ -77,9 +79,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table from ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+def stored_schema(spark: SparkSession, path: str, name: str, partial: bool = False) -> T.StructType:
+    """The declared schema of table ``name``, checked against the columns that the files at ``path`` hold.
+
+    A declared column that the files lack would otherwise be read as nulls.  It
+    raises an error naming it or, with ``partial``, is left out of the schema.
+    """
+    found = spark.read.parquet(path)
+    if partial:
+        return T.StructType([f for f in SCHEMAS[name].fields if f.name in found.columns])
+    require_columns(found, SCHEMAS[name].fieldNames(), name)
+    return SCHEMAS[name]
+
+
+def read_table(spark: SparkSession, root: str, name: str, partial: bool = False) -> DataFrame:
+    """Read one raw table from ``root`` with its declared schema; see :func:`stored_schema` for missing columns."""
+    path = table_path(root, name)
+    return spark.read.schema(stored_schema(spark, path, name, partial)).parquet(path)
 
 
 def require_columns(df: DataFrame, columns: list[str] | tuple[str, ...], what: str = "input") -> None:

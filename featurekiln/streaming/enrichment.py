@@ -22,7 +22,7 @@ from featurekiln.plans.definitions import REQUEST_FIELDS
 from featurekiln.plans.on_demand import risk_columns
 from featurekiln.sources.sinks import overwrite_partitions
 from featurekiln.sources.tables import require_columns
-from featurekiln.streaming.source import read_stream, run_until_caught_up, stream_path
+from featurekiln.streaming.source import no_files, read_stream, run_until_caught_up, stream_path
 
 STATS = ("total_transactions_30d", "avg_transaction_amount_30d", "std_transaction_amount_30d",
          "max_transaction_amount_30d")
@@ -89,7 +89,7 @@ def run_live_fraud_enrichment(spark: SparkSession, root: str, store: str | None
     try:
         return spark.read.parquet(f"{base}/enriched").select(*OUTPUT)
     except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if not no_files(error):
             raise
         # No batch has written a row: no request matched the service.
         return spark.createDataFrame([], enrich_batch(

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from featurekiln.sources.tables import SCHEMAS
+from featurekiln.sources.tables import SCHEMAS, stored_schema
 
 
 def stream_path(root: str, name: str) -> str:
@@ -14,9 +15,25 @@ def stream_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
-def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files at ``path`` with the declared schema of table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+def no_files(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been written there yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None,
+                partial: bool = False) -> DataFrame:
+    """Stream the files at ``path`` with the declared schema of table ``name``.
+
+    The columns of the files already there are checked before the stream
+    starts, as :func:`~featurekiln.sources.tables.stored_schema` describes.
+    """
+    try:
+        schema = stored_schema(spark, path, name, partial)
+    except AnalysisException as error:
+        if not no_files(error):
+            raise
+        schema = SCHEMAS[name]
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
