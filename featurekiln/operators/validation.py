@@ -58,6 +58,33 @@ def _in_bounds(c: Column, low, high) -> Column:
     return cond
 
 
+def row_condition(df: DataFrame, rule: Rule) -> tuple[Column, Column]:
+    """For a rule on single rows: whether a row is considered, and whether a considered row breaks the rule."""
+    c = _clean(df, rule.column)
+    if rule.kind == "not_null":
+        return F.lit(True), c.isNull()
+    if rule.kind == "between":
+        return c.isNotNull(), ~_in_bounds(c, rule.low, rule.high)
+    if rule.kind == "regex":
+        return c.isNotNull(), ~c.rlike(rule.pattern)
+    if rule.kind == "in_set":
+        return c.isNotNull(), ~c.isin(list(rule.values))
+    if rule.kind == "a_ge_b":  # skip a row only when both sides are null
+        b = _clean(df, rule.other)
+        cmp = (c >= b) if rule.or_equal else (c > b)
+        return ~(c.isNull() & b.isNull()), ~F.coalesce(cmp, F.lit(False))
+    raise ValueError(f"{rule.kind!r} is no rule on single rows")
+
+
+def broken_rules(df: DataFrame, rules: list[Rule]) -> Column:
+    """The rules on single rows that a row breaks, each as ``"kind column"``."""
+    named = []
+    for rule in rules:
+        considered, bad = row_condition(df, rule)
+        named.append(F.when(considered & bad, F.lit(f"{rule.kind} {rule.column}")))
+    return F.array_compact(F.array(*named))
+
+
 def run_suite(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """Evaluate ``rules`` over ``df``; one report row per rule.
 
@@ -97,19 +124,7 @@ def run_suite(df: DataFrame, rules: list[Rule]) -> DataFrame:
                 i, rule, F.col("_checked"), F.col("_bad"), F.lit(None), F.col("_bad") == 0)))))
             continue
         if rule.kind in ROW_KINDS:
-            c = _clean(df, rule.column)
-            if rule.kind == "not_null":
-                considered, bad = F.lit(True), c.isNull()
-            elif rule.kind == "between":
-                considered, bad = c.isNotNull(), ~_in_bounds(c, rule.low, rule.high)
-            elif rule.kind == "regex":
-                considered, bad = c.isNotNull(), ~c.rlike(rule.pattern)
-            elif rule.kind == "in_set":
-                considered, bad = c.isNotNull(), ~c.isin(list(rule.values))
-            else:  # a_ge_b: skip a row only when both sides are null
-                b = _clean(df, rule.other)
-                cmp = (c >= b) if rule.or_equal else (c > b)
-                considered, bad = ~(c.isNull() & b.isNull()), ~F.coalesce(cmp, F.lit(False))
+            considered, bad = row_condition(df, rule)
             exprs += [F.count_if(considered).alias(f"_c{i}"), F.count_if(considered & bad).alias(f"_u{i}")]
             structs.append(report(i, rule, F.col(f"_c{i}"), F.col(f"_u{i}"), F.lit(None),
                                   F.col(f"_u{i}") == 0))

@@ -164,3 +164,30 @@ def run_feature_backfill(spark, root: str, start=DEFAULT_START, end=DEFAULT_END,
     table.commit(latest_per_key(spark.read.parquet(history_path).drop("snapshot_date"), ["customer_id"]),
                  tag=f"backfill={start}/{end}")
     return written
+
+
+def check_latest(latest: DataFrame, history: DataFrame) -> None:
+    """Fail unless ``latest`` holds exactly each customer's newest snapshot row."""
+    newest = history.groupBy("customer_id").agg(F.max("event_timestamp").alias("event_timestamp"))
+    wanted = history.join(newest, ["customer_id", "event_timestamp"]).select(*latest.columns)
+    wrong = latest.exceptAll(wanted).unionByName(wanted.exceptAll(latest)).count()
+    if wrong:
+        raise RuntimeError(f"{wrong} rows differ between the latest-value table and the newest snapshots")
+
+
+def run_backfill_latest_values(spark, root: str, start=DEFAULT_START, end=DEFAULT_END,
+                               step: dt.timedelta = DEFAULT_STEP, store: str | None = None,
+                               online: str | None = None) -> DataFrame:
+    """Backfill the history, then return the latest-value table made from it, checked against the history.
+
+    A customer who is missing from later snapshots keeps the last row there is.
+    """
+    from featurekiln.session import scratch_path
+    from featurekiln.sources import VersionedTable
+
+    store = store or scratch_path(spark, "customer_history")
+    online = online or scratch_path(spark, "online_profile")
+    run_feature_backfill(spark, root, start, end, step, store, online)
+    latest = VersionedTable(spark, online).read()
+    check_latest(latest, spark.read.parquet(store).drop("snapshot_date"))
+    return latest

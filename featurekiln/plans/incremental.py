@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurekiln.functions.scalar import ntz
-from featurekiln.plans.customer import customer_features
+from featurekiln.plans.customer import LONG_WINDOW, SHORT_WINDOW, customer_features
 from featurekiln.sources.sinks import VersionedTable
 
 LATE_BUFFER = dt.timedelta(hours=1)
@@ -35,6 +35,15 @@ def new_rows(transactions: DataFrame, checkpoint, buffer: dt.timedelta = LATE_BU
     return cond
 
 
+def crossed_windows(checkpoint, as_of) -> Column:
+    """Condition for rows that entered the trailing windows, or left one, between ``checkpoint`` and ``as_of``."""
+    at, since, until = F.col("event_timestamp"), _dt(checkpoint), _dt(as_of)
+    cond = (at > ntz(since)) & (at <= ntz(until))
+    for window in (LONG_WINDOW, SHORT_WINDOW):
+        cond = cond | ((at >= ntz(since - window)) & (at < ntz(until - window)))
+    return cond
+
+
 def changed_keys(transactions: DataFrame, checkpoint="2026-03-28 00:00:00",
                  buffer: dt.timedelta = LATE_BUFFER) -> DataFrame:
     """Customers with new rows, their new-row count and full history size, in one pass."""
@@ -55,11 +64,13 @@ def refresh_customers(table: DataFrame, transactions: DataFrame, shoppers: DataF
 
 
 def incremental_refresh(store: VersionedTable, transactions: DataFrame, shoppers: DataFrame,
-                        as_of, buffer: dt.timedelta = LATE_BUFFER) -> DataFrame:
+                        as_of, buffer: dt.timedelta = LATE_BUFFER, rolling: bool = False) -> DataFrame:
     """One incremental run at ``as_of`` against the stored table and checkpoint.
 
     Skips when the run already committed or when no rows are new; otherwise
-    commits the refreshed table with ``as_of`` as the new checkpoint.
+    commits the refreshed table with ``as_of`` as the new checkpoint.  With
+    ``rolling``, quiet customers whose purchases left a trailing window since
+    the checkpoint are recomputed too, so no stored window value goes stale.
     """
     as_of = _dt(as_of)
     head = store.head()
@@ -68,8 +79,11 @@ def incremental_refresh(store: VersionedTable, transactions: DataFrame, shoppers
     checkpoint = head["mark"]
     if checkpoint >= as_of:
         return store.read()
+    touched = new_rows(transactions, checkpoint, buffer, until=as_of)
+    if rolling:
+        touched = touched | crossed_windows(checkpoint, as_of)
     changed = (transactions.where(F.col("customer_id").isNotNull())
-               .where(new_rows(transactions, checkpoint, buffer, until=as_of))
+               .where(touched)
                .select("customer_id").distinct())
     if changed.limit(1).count() == 0:
         return store.read()
@@ -95,7 +109,7 @@ def run_changed_keys(spark, root: str, checkpoint="2026-03-28 00:00:00") -> Data
 
 def run_incremental_customer_refresh(spark, root: str, start="2026-03-25 00:00:00",
                                      runs=("2026-03-28 00:00:00", "2026-04-01 00:00:00"),
-                                     store: str | None = None) -> DataFrame:
+                                     store: str | None = None, rolling: bool = False) -> DataFrame:
     from featurekiln.session import scratch_path
     from featurekiln.sources import read_table
 
@@ -103,10 +117,15 @@ def run_incremental_customer_refresh(spark, root: str, start="2026-03-25 00:00:0
     table = VersionedTable(spark, store or scratch_path(spark, "customer_incremental"))
     initial_run(table, tx, shoppers, start)
     for as_of in runs:
-        incremental_refresh(table, tx, shoppers, as_of)
+        incremental_refresh(table, tx, shoppers, as_of, rolling=rolling)
     return table.read()
 
 
+def run_rolling_window_refresh(spark, root: str, store: str | None = None) -> DataFrame:
+    """The incremental refresh that also follows purchases out of the 30-day and 7-day windows."""
+    return run_incremental_customer_refresh(spark, root, store=store, rolling=True)
+
+
 # Reference SQL (DuckDB) for changed_keys at checkpoint 2026-03-28 with a 1-hour buffer.
 CHANGED_KEYS_SQL = """
 SELECT customer_id,
