@@ -32,6 +32,7 @@ ENDINGS = 64
 WIDTH = 32
 STRIDE = 4
 BATCH = 2048
+SCORED = 1024  # words scored at once, so that their chances fit the processor's cache
 _KINDS = WORDS + ENDINGS
 _SIDES = (-2, -1, 1, 2)
 
@@ -55,8 +56,8 @@ class WindowNetwork:
     def parts(self) -> tuple[np.ndarray, ...]:
         return self.context, self.output, self.bias
 
-    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden values and probabilities of all kinds for each row of context words."""
+    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hidden values, exponentials proportional to the chances of all kinds, and their sums, for each row."""
         hidden = self.context[0][around[:, 0]]
         for place in range(1, len(_SIDES)):
             hidden += self.context[place][around[:, place]]
@@ -65,12 +66,12 @@ class WindowNetwork:
         chance += self.bias
         chance -= chance.max(axis=1, keepdims=True)
         np.exp(chance, out=chance)
-        chance /= chance.sum(axis=1, keepdims=True)
-        return hidden, chance
+        return hidden, chance, chance.sum(axis=1)
 
     def learn(self, around: np.ndarray, word: np.ndarray, memory: list[np.ndarray], rate: float = 0.05) -> None:
         """One AdaGrad step on the mean cross-entropy of a batch."""
-        hidden, error = self.forward(around)
+        hidden, error, total = self.forward(around)
+        error /= total[:, None]
         error[np.arange(len(word)), word] -= 1
         error /= len(word)
         back = (error @ self.output.T) * (1 - hidden**2)
@@ -166,10 +167,10 @@ def log_likelihood(text: Column, vocabulary: Vocabulary, network: WindowNetwork)
     def scored(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         kinds, rows = vocabulary.kinds(data, offsets)
         logs = np.empty(len(kinds))
-        for start in range(0, len(kinds), BATCH):
-            at = np.arange(start, min(start + BATCH, len(kinds)))
-            chance = network.forward(surroundings(kinds, rows, at))[1]
-            logs[at] = np.log(np.maximum(chance[at - start, kinds[at]], 1e-30))
+        for start in range(0, len(kinds), SCORED):
+            at = np.arange(start, min(start + SCORED, len(kinds)))
+            _, chance, whole = network.forward(surroundings(kinds, rows, at))
+            logs[at] = np.log(np.maximum(chance[at - start, kinds[at]] / whole, 1e-30))
         total = np.concatenate(([0.0], np.cumsum(logs)))
         return np.diff(rows), total[rows[1:]] - total[rows[:-1]]
 
