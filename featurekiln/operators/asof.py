@@ -4,14 +4,15 @@ The core question of a feature store is "what did we know about this key at
 time t?".  Answering it row by row is a range join; answering it with one
 window per key puts a hot key (one customer can hold a third of all events)
 into a single task.  These operators instead split every key's timeline into
-fixed buckets:
+short buckets:
 
 1. Within a bucket, probe rows and event rows are unioned and a running
    aggregate over ``(key, bucket)`` gives each probe everything earlier in its
    own bucket.  A hot key is spread over as many tasks as it has buckets.
-2. Per ``(key, bucket)`` the events are pre-aggregated into one summary row,
-   and a window over these small summaries carries each key's total from all
-   earlier buckets.
+2. Per ``(key, bucket)`` the rows are pre-aggregated into one summary row, and
+   a window over these summaries carries each key's total from all earlier
+   buckets.  A key has at most one summary per bucket of the time span,
+   however many events it has.
 3. The carried value is joined back on ``(key, bucket)``; the big side is
    already partitioned that way, so only the summary moves.
 
@@ -23,20 +24,27 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurekiln.functions.scalar import micros_between, ntz, to_micros
 
+BUCKET = dt.timedelta(minutes=10)
 _EPOCH = "1970-01-01 00:00:00"
-_RUNNING = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
-_SUMMARY = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
+_PARTIAL = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 _CARRY = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
+# Rows without a key or time match nothing.  They get buckets before all time, many of them, to spread over tasks.
+_NEVER = -(1 << 62)
+_SPREAD = 1024
 
 
-def _bucket(ts: Column, width_us: int) -> Column:
-    return F.floor(micros_between(ntz(_EPOCH), ts) / F.lit(width_us)).cast("long")
+def _bucket(ts: Column, keys: Sequence[str], width_us: int, row: Column) -> Column:
+    usable = reduce(and_, [F.col(k).isNotNull() for k in keys], ts.isNotNull())
+    at = F.floor(micros_between(ntz(_EPOCH), ts) / F.lit(width_us)).cast("long")
+    return F.when(usable, at).otherwise(F.lit(_NEVER) + F.pmod(F.xxhash64(row), F.lit(_SPREAD)))
 
 
 def _combine(kind: str, inner: Column, carried: Column) -> Column:
@@ -51,6 +59,14 @@ def _combine(kind: str, inner: Column, carried: Column) -> Column:
     return F.when(both_null, F.lit(None)).otherwise(total)
 
 
+def _carried(rows: DataFrame, keys: Sequence[str], kinds: Sequence[str]) -> DataFrame:
+    """``_c0``, ``_c1``, ...: each ``(key, bucket)``'s aggregates of ``_a0``, ``_a1``, ... over all earlier buckets."""
+    summary = rows.groupBy(*keys, "_b").agg(*[_PARTIAL[k](f"_a{i}").alias(f"_s{i}") for i, k in enumerate(kinds)])
+    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    return summary.select(*keys, "_b", *[_CARRY[k](f"_s{i}").over(earlier).alias(f"_c{i}")
+                                         for i, k in enumerate(kinds)])
+
+
 def asof_aggregate(
     probes: DataFrame,
     events: DataFrame,
@@ -58,8 +74,7 @@ def asof_aggregate(
     probe_time: str,
     event_time: str,
     aggs: dict[str, tuple[str, Column]],
-    bucket: dt.timedelta = dt.timedelta(days=1),
-    lookback: dt.timedelta | None = None,
+    bucket: dt.timedelta = BUCKET,
 ) -> DataFrame:
     """Aggregate, for every probe row, the same-key events at or before its time.
 
@@ -67,84 +82,28 @@ def asof_aggregate(
     one of ``sum``, ``count``, ``max``, ``min``.  Events at exactly the probe
     time are included.  Every probe row is kept once, with its own columns
     unchanged; probes with a null key or time get null (count: 0) results.
-
-    With a ``lookback`` no longer than ``bucket``, the caller only needs
-    events within ``lookback`` of the probe, which lie in the probe's bucket or
-    the one before: the carried part is then a plain equi-join to the previous
-    bucket's summary, with no window over buckets.  Older events may still be
-    included in that case, so the caller must apply its own age limit.
     """
     keys = list(keys)
     width = to_micros(bucket)
     if width <= 0:
         raise ValueError("bucket must be positive")
-    names = list(aggs)
-    probe_cols = probes.columns
-
-    ev = (events
-          .where(F.col(event_time).isNotNull())
-          .where(F.lit(True) if not keys else F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)))
-          .select(*[F.col(k) for k in keys], F.col(event_time).alias("_t"),
-                  *[aggs[n][1].alias(f"_a{i}") for i, n in enumerate(names)])
-          .withColumn("_b", _bucket(F.col("_t"), width)))
-    a_types = {f.name: f.dataType for f in ev.schema.fields}
-
-    key_ok = F.col(probe_time).isNotNull()
-    for k in keys:
-        key_ok = key_ok & F.col(k).isNotNull()
-    packed = probes.select(*[F.col(k) for k in keys], F.col(probe_time).alias("_t"),
-                           F.struct(*[F.col(c) for c in probe_cols]).alias("_p"), key_ok.alias("_ok"))
-    p_type = packed.schema["_p"].dataType
-    live = packed.where("_ok").drop("_ok").withColumn("_b", _bucket(F.col("_t"), width))
-    dead = packed.where(~F.col("_ok"))
-
-    # 1. running aggregate inside each (key, bucket)
-    union = (ev.select(*keys, "_t", "_b", F.lit(0).alias("_side"), F.lit(None).cast(p_type).alias("_p"),
-                       *[F.col(f"_a{i}") for i in range(len(names))])
-             .unionByName(live.select(*keys, "_t", "_b", F.lit(1).alias("_side"), "_p",
-                                      *[F.lit(None).cast(a_types[f"_a{i}"]).alias(f"_a{i}")
-                                        for i in range(len(names))])))
-    w_in = (Window.partitionBy(*keys, "_b").orderBy("_t", "_side")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    inner = (union
-             .select(*keys, "_b", "_side", "_p",
-                     *[_RUNNING[aggs[n][0]](F.col(f"_a{i}")).over(w_in).alias(f"_in{i}")
-                       for i, n in enumerate(names)])
-             .where(F.col("_side") == 1).drop("_side"))
-
-    # 2. one summary row per (key, bucket), carried forward to later buckets
-    summary = ev.groupBy(*keys, "_b").agg(
-        *[_SUMMARY[aggs[n][0]](F.col(f"_a{i}")).alias(f"_s{i}") for i, n in enumerate(names)])
-    if lookback is not None and to_micros(lookback) <= width:
-        previous = summary.select(*keys, (F.col("_b") + F.lit(1)).alias("_b"),
-                                  *[F.col(f"_s{i}").alias(f"_c{i}") for i in range(len(names))])
-        joined = inner.join(previous, [*keys, "_b"], "left")
-        result = joined.select("_p", *[_combine(aggs[n][0], F.col(f"_in{i}"), F.col(f"_c{i}")).alias(n)
-                                       for i, n in enumerate(names)])
-        empty = dead.select("_p", *[(F.lit(0).cast("long") if aggs[n][0] == "count"
-                                     else F.lit(None).cast(result.schema[n].dataType)).alias(n) for n in names])
-        return result.unionByName(empty).select("_p.*", *names)
-    s_types = {f.name: f.dataType for f in summary.schema.fields}
-    wanted = live.select(*keys, "_b").distinct()
-    marks = (wanted.select(*keys, "_b", F.lit(0).alias("_side"),
-                           *[F.lit(None).cast(s_types[f"_s{i}"]).alias(f"_s{i}") for i in range(len(names))])
-             .unionByName(summary.select(*keys, "_b", F.lit(1).alias("_side"),
-                                         *[F.col(f"_s{i}") for i in range(len(names))])))
-    w_prev = (Window.partitionBy(*keys).orderBy("_b", "_side")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    carry = (marks
-             .select(*keys, "_b", "_side",
-                     *[_CARRY[aggs[n][0]](F.col(f"_s{i}")).over(w_prev).alias(f"_c{i}")
-                       for i, n in enumerate(names)])
-             .where(F.col("_side") == 0).drop("_side"))
-
-    # 3. combine the in-bucket and carried parts
-    joined = inner.join(carry, [*keys, "_b"], "left")
-    result = joined.select("_p", *[_combine(aggs[n][0], F.col(f"_in{i}"), F.col(f"_c{i}")).alias(n)
-                                   for i, n in enumerate(names)])
-    empty = dead.select("_p", *[(F.lit(0).cast("long") if aggs[n][0] == "count"
-                                 else F.lit(None).cast(result.schema[n].dataType)).alias(n) for n in names])
-    return result.unionByName(empty).select("_p.*", *names)
+    kinds = [kind for kind, _ in aggs.values()]
+
+    known = reduce(and_, [F.col(k).isNotNull() for k in keys], F.col(event_time).isNotNull())
+    ev = events.where(known).select(*keys, F.col(event_time).alias("_t"), F.lit(0).alias("_side"),
+                                    *[value.alias(f"_a{i}") for i, (_, value) in enumerate(aggs.values())])
+    asked = probes.select(*keys, F.col(probe_time).alias("_t"), F.lit(1).alias("_side"),
+                          F.struct(*[F.col(c) for c in probes.columns]).alias("_p"))
+    both = (ev.unionByName(asked, allowMissingColumns=True)
+            .withColumn("_b", _bucket(F.col("_t"), keys, width, F.col("_p"))))
+
+    so_far = (Window.partitionBy(*keys, "_b").orderBy("_t", "_side")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    inner = both.select(*keys, "_b", "_side", "_p", *[_PARTIAL[k](f"_a{i}").over(so_far).alias(f"_in{i}")
+                                                      for i, k in enumerate(kinds)]).where("_side = 1")
+    joined = inner.join(_carried(both, keys, kinds), [*keys, "_b"], "left")
+    return joined.select("_p.*", *[_combine(k, F.col(f"_in{i}"), F.col(f"_c{i}")).alias(name)
+                                   for i, (name, k) in enumerate(zip(aggs, kinds))])
 
 
 def asof_join(
@@ -175,11 +134,9 @@ def asof_join(
     created = F.col(created_time) if created_time else F.lit(None).cast("timestamp_ntz")
     row = F.struct(F.col(feature_time).alias("ft"), created.alias("ct"),
                    F.struct(*[F.col(c) for c in columns]).alias("v"))
-    if bucket is None:
-        bucket = ttl if ttl is not None and ttl > dt.timedelta(0) else dt.timedelta(days=1)
     hit_name = "_asof_hit"
     joined = asof_aggregate(spine, features, keys, spine_time, feature_time,
-                            {hit_name: ("max", row)}, bucket=bucket, lookback=ttl)
+                            {hit_name: ("max", row)}, bucket=bucket or BUCKET)
     hit = F.col(hit_name)
     valid = hit.isNotNull()
     if ttl is not None:
@@ -196,39 +153,24 @@ def running_aggregate(
     keys: Sequence[str],
     time_col: str,
     aggs: dict[str, tuple[str, Column]],
-    bucket: dt.timedelta = dt.timedelta(days=1),
+    bucket: dt.timedelta = BUCKET,
 ) -> DataFrame:
     """Aggregate, for every row, the same-key rows at or before its own time.
 
-    The self-probing case of :func:`asof_aggregate`: no union is needed, a
-    RANGE frame includes rows with an equal time, and every bucket that holds
-    a row also has a summary row to carry forward.  Rows with a null key or
+    The self-probing case of :func:`asof_aggregate`: no union is needed, as a
+    RANGE frame includes rows with an equal time.  Rows with a null key or
     time get null (count: 0) results.
     """
     keys = list(keys)
-    width = to_micros(bucket)
-    names = list(aggs)
-    cols = rows.columns
-    ok = F.col(time_col).isNotNull()
-    for k in keys:
-        ok = ok & F.col(k).isNotNull()
-    flagged = rows.withColumn("_ok", ok)
-    live = (flagged.where("_ok").drop("_ok")
-            .withColumn("_b", _bucket(F.col(time_col), width))
-            .select("*", *[aggs[n][1].alias(f"_a{i}") for i, n in enumerate(names)]))
-    w_in = (Window.partitionBy(*keys, "_b").orderBy(time_col)
-            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    inner = live.select(*cols, "_b", *[_RUNNING[aggs[n][0]](F.col(f"_a{i}")).over(w_in).alias(f"_in{i}")
-                                       for i, n in enumerate(names)])
-    summary = live.groupBy(*keys, "_b").agg(
-        *[_SUMMARY[aggs[n][0]](F.col(f"_a{i}")).alias(f"_s{i}") for i, n in enumerate(names)])
-    w_prev = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*keys, "_b", *[_CARRY[aggs[n][0]](F.col(f"_s{i}")).over(w_prev).alias(f"_c{i}")
-                                          for i, n in enumerate(names)])
-    joined = inner.join(carry, [*keys, "_b"], "left")
-    result = joined.select(*cols, *[_combine(aggs[n][0], F.col(f"_in{i}"), F.col(f"_c{i}")).alias(n)
-                                    for i, n in enumerate(names)])
-    dead = flagged.where(~F.col("_ok")).drop("_ok")
-    empty = dead.select(*cols, *[(F.lit(0).cast("long") if aggs[n][0] == "count"
-                                  else F.lit(None).cast(result.schema[n].dataType)).alias(n) for n in names])
-    return result.unionByName(empty)
+    kinds = [kind for kind, _ in aggs.values()]
+    at = _bucket(F.col(time_col), keys, to_micros(bucket), F.struct(*[F.col(c) for c in rows.columns]))
+    valued = rows.withColumn("_b", at).select("*", *[
+        F.when(F.col("_b") >= F.lit(_NEVER + _SPREAD), value).alias(f"_a{i}")
+        for i, (_, value) in enumerate(aggs.values())])
+    so_far = (Window.partitionBy(*keys, "_b").orderBy(time_col)
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    inner = valued.select(*rows.columns, "_b", *[_PARTIAL[k](f"_a{i}").over(so_far).alias(f"_in{i}")
+                                                 for i, k in enumerate(kinds)])
+    joined = inner.join(_carried(valued, keys, kinds), [*keys, "_b"], "left")
+    return joined.select(*rows.columns, *[_combine(k, F.col(f"_in{i}"), F.col(f"_c{i}")).alias(name)
+                                          for i, (name, k) in enumerate(zip(aggs, kinds))])

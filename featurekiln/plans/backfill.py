@@ -46,14 +46,12 @@ def _ceil_div(a: Column, b: int) -> Column:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores when its scan yields fewer partitions than cores.
+    """Deal ``df`` evenly over the session's shuffle partitions.
 
-    The fan-out multiplies rows inside the scan stage; a small input read as
-    one split would otherwise do that work in one task.  Large inputs already
-    have more splits than cores and are left as they are.
+    The fan-out multiplies rows inside its stage, so that stage should have many even tasks, whatever
+    the sizes of the files.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def grid_size(start: dt.datetime, end: dt.datetime, step: dt.timedelta) -> int:

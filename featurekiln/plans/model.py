@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurekiln.functions.scalar import whole_days
-from featurekiln.operators.ranking import prefix_weights, stratified_split
-from featurekiln.plans.retrieval import lifetime_totals, point_in_time_join
+from featurekiln.operators.ranking import stratified_split
+from featurekiln.plans.retrieval import LOOKUP_COLUMNS, lifetime_totals, point_in_time_join, side_by_side
 
 # Model inputs, in vector order.
 MODEL_FEATURES: tuple[str, ...] = (
@@ -27,6 +27,7 @@ MODEL_FEATURES: tuple[str, ...] = (
     "lifetime_value", "account_age_days", "segment_code",
 )
 STORED = MODEL_FEATURES[:6]
+NO_SEGMENT = "unknown"
 SEED = 42
 TREES = 100
 MAX_DEPTH = 5
@@ -35,35 +36,46 @@ MIN_ROWS_PER_LEAF = 10
 
 def point_in_time_inputs(rows: DataFrame, history: DataFrame, shoppers: DataFrame,
                          transactions: DataFrame, time_col: str = "event_timestamp") -> DataFrame:
-    """Stored features (1-day limit), lifetime spend, account age and segment at each row's time."""
-    spine = rows.withColumnRenamed(time_col, "event_timestamp") if time_col != "event_timestamp" else rows
-    joined = point_in_time_join(spine, history, features=STORED).drop("feature_timestamp")
-    totals = lifetime_totals(joined, transactions).drop("total_orders")
-    prof = shoppers.select("customer_id", "signup_date", "segment")
-    out = totals.join(prof, "customer_id", "left").select(
-        *[F.col(c) for c in totals.columns],
-        whole_days(F.col("signup_date"), F.col("event_timestamp")).alias("account_age_days"),
-        F.coalesce(F.col("segment"), F.lit("unknown")).alias("segment_value"))
-    return out.withColumnRenamed("event_timestamp", time_col) if time_col != "event_timestamp" else out
+    """Stored features (1-day limit), lifetime spend, account age and segment at each row's time.
+
+    ``request_id`` must be unique in ``rows``.
+    """
+    spine = rows.withColumnRenamed(time_col, "event_timestamp")
+    keys = spine.select(*LOOKUP_COLUMNS)
+    found = [point_in_time_join(keys, history, features=STORED).select("request_id", *STORED),
+             lifetime_totals(keys, transactions).select("request_id", "lifetime_value")]
+    prof = shoppers.select("customer_id", "signup_date", F.col("segment").alias("segment_value"))
+    out = side_by_side(spine, found).join(prof, "customer_id", "left")
+    return (out.withColumn("account_age_days", whole_days(F.col("signup_date"), F.col("event_timestamp")))
+            .withColumn("segment_value", F.coalesce("segment_value", F.lit(NO_SEGMENT)))
+            .drop("signup_date").withColumnRenamed("event_timestamp", time_col))
+
+
+def segments_of(rows: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """The distinct segments of the customers in ``rows``."""
+    known = shoppers.select("customer_id", F.col("segment").alias("segment_value"))
+    return (rows.select("customer_id").distinct().join(known, "customer_id", "left")
+            .select(F.coalesce("segment_value", F.lit(NO_SEGMENT)).alias("segment_value")).distinct())
 
 
-def segment_codes(values: DataFrame) -> DataFrame:
-    """Codes 0, 1, ... for the distinct segment values, in ascending code-point order."""
-    distinct = values.select("segment_value").distinct()
-    return prefix_weights(distinct, ["segment_value"], out="segment_code").withColumn(
-        "segment_code", F.col("segment_code").cast("long"))
+def segment_codes(segments: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Codes 0, 1, ... for distinct segments, in ascending code-point order.
+
+    Segments with a code in ``known`` keep it; the others get the next free codes.
+    """
+    first = 0
+    if known is not None:
+        segments = segments.join(known, "segment_value", "left_anti")
+        first = (known.agg(F.max("segment_code")).first()[0] + 1) if not known.isEmpty() else 0
+    # One task numbers them all: they are names of customer groups, a handful.
+    place = F.row_number().over(Window.orderBy("segment_value")) - 1
+    coded = segments.select("segment_value", (F.lit(first) + place).cast("long").alias("segment_code"))
+    return coded if known is None else known.unionByName(coded)
 
 
 def assemble(inputs: DataFrame, codes: DataFrame) -> DataFrame:
-    """Attach segment codes (unseen values get the next free codes) and the nine-value array."""
-    known = inputs.join(codes, "segment_value", "left")
-    top = codes.agg(F.max("segment_code")).first()[0]
-    next_code = 0 if top is None else top + 1
-    unseen = known.where(F.col("segment_code").isNull()).select("segment_value").distinct()
-    fresh = prefix_weights(unseen, ["segment_value"], out="_offset").select(
-        "segment_value", (F.lit(next_code) + F.col("_offset")).cast("long").alias("_new_code"))
-    coded = known.join(fresh, "segment_value", "left").withColumn(
-        "segment_code", F.coalesce(F.col("segment_code"), F.col("_new_code"))).drop("_new_code")
+    """Attach segment codes and the nine-value array; ``codes`` should hold every segment of ``inputs``."""
+    coded = inputs.join(codes, "segment_value", "left")
     values = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in MODEL_FEATURES]
     return coded.withColumn("features", F.array(*values))
 
@@ -75,10 +87,9 @@ def labelled_rows(spine: DataFrame) -> DataFrame:
 def feature_matrix(spine: DataFrame, history: DataFrame, shoppers: DataFrame,
                    transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(request_id, is_fraud, features) for labelled rows, and the segment encoding used."""
-    inputs = point_in_time_inputs(labelled_rows(spine).select("request_id", "customer_id", "event_timestamp",
-                                                              "is_fraud"), history, shoppers, transactions)
-    codes = segment_codes(inputs)
-    return assemble(inputs, codes), codes
+    rows = labelled_rows(spine).select(*LOOKUP_COLUMNS, "is_fraud")
+    codes = segment_codes(segments_of(rows, shoppers))
+    return assemble(point_in_time_inputs(rows, history, shoppers, transactions), codes), codes
 
 
 @dataclass
@@ -221,25 +232,30 @@ def run_fraud_model_training(spark, root: str, store: str | None = None) -> Data
                                      F.col("probability_1").alias("probability"))
 
 
-def run_fraud_model_evaluation(spark, root: str) -> DataFrame:
-    model, test, _, _ = fit_fraud_model(spark, root)
-    return classification_report(score(model, test).withColumn("prediction", F.col("prediction_1")))
+def saved_model(spark, root: str, path: str | None = None) -> FraudModel:
+    """The model saved at ``path``; without a path, one trained now."""
+    return load(spark, path or fit_fraud_model(spark, root)[3])
+
+
+def run_fraud_model_evaluation(spark, root: str, path: str | None = None) -> DataFrame:
+    """Report on the rows held out when the model was trained."""
+    saved = saved_model(spark, root, path)
+    test = spark.read.parquet(f"{saved.path}/test_rows")
+    return classification_report(score(saved.model, test).withColumn("prediction", F.col("prediction_1")))
 
 
-def run_feature_importance(spark, root: str) -> DataFrame:
-    model, _, _, _ = fit_fraud_model(spark, root)
-    return importances(model)
+def run_feature_importance(spark, root: str, path: str | None = None) -> DataFrame:
+    return importances(saved_model(spark, root, path).model)
 
 
-def run_fraud_model_scoring(spark, root: str, store: str | None = None) -> DataFrame:
+def run_fraud_model_scoring(spark, root: str, path: str | None = None) -> DataFrame:
     """Score fraud lookup requests with the saved model and its segment encoding."""
-    _, _, _, path = fit_fraud_model(spark, root, store)
-    saved = load(spark, path)
+    saved = saved_model(spark, root, path)
     t = _tables(spark, root)
     reqs = (t["lookup_requests"].where((F.col("service") == "fraud_detection") & F.col("customer_id").isNotNull())
             .select("request_id", "customer_id", "requested_at"))
     inputs = point_in_time_inputs(reqs, t["pushed_features"], t["shoppers"], t["transactions"],
                                   time_col="requested_at")
-    scored = score(saved.model, assemble(inputs, saved.codes))
-    return scored.select("request_id", F.col("probability_1").alias("probability"),
-                         F.col("prediction_1").alias("prediction"))
+    codes = segment_codes(segments_of(reqs, t["shoppers"]), saved.codes)
+    return score(saved.model, assemble(inputs, codes)).select(
+        "request_id", F.col("probability_1").alias("probability"), F.col("prediction_1").alias("prediction"))
