@@ -93,7 +93,8 @@ def prefix_weights(df: DataFrame, order: Sequence[str], groups: Sequence[str] =
     w_all = Window.partitionBy(*groups)
     offsets = totals.select("_pid", *groups, F.coalesce(F.sum("_pt").over(w_off), F.lit(0)).alias("_off"),
                             F.sum("_pt").over(w_all).alias("_gt"))
-    res = (ranged.join(offsets, ["_pid", *groups])
+    # Without groups there is one row per range; with them, only their number of values bounds the table.
+    res = (ranged.join(offsets if groups else F.broadcast(offsets), ["_pid", *groups])
            .withColumn(out, F.col("_off") + F.col("_local")))
     if total_out:
         res = res.withColumnRenamed("_gt", total_out)
