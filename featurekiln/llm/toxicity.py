@@ -1,10 +1,11 @@
-"""Toxicity scores from character n-grams scaled by naive Bayes log-count ratios.
+"""Toxicity scores from how often the words of a text begin in certain ways.
 
-Every distinct 4-byte sequence of a lower-cased text is a feature.  Its value is the log ratio of how
-often toxic and clean training texts hold it, so a logistic regression over these features starts
-from what naive Bayes knows and corrects it.  Features that tell the classes apart by less than
-``MIN_RATIO`` are left out: in a text of 20,000 words almost every short sequence occurs, and many
-weak features would drown the few that matter.
+The first ``GRAM`` bytes of a word, in lower case, are a feature, and the share of a text's words that begin
+so is its value.  Shares tell apart what mere presence can't: a long text holds almost every beginning once,
+but toxic ones use some of them several times as often.  In scripts without spaces every character begins a word.
+
+Each feature is scaled by how surely toxic and clean training texts differ in it, so a logistic regression
+over all of them listens to the telling ones first and isn't drowned by the many that differ by chance.
 
 The classifier is fitted on a bounded sample of labelled texts (``per_class`` of each class, weighted
 back to the true class sizes) and then scores every whole text in Arrow batches.
@@ -23,22 +24,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekiln.llm.samples import class_sample, fold_of
-from featurekiln.llm.textbuf import ngram_codes, text_runs
+from featurekiln.llm.textbuf import ngram_codes, text_runs, word_starts
 
 GRAM = 4
 BITS = 18
-MIN_RATIO = 1.0
 PER_CLASS = 4000
+LEAST_WORDS = 20  # shorter texts count as this long, as a single word says little about shares
 
 
-def distinct_grams(data: np.ndarray, offsets: np.ndarray, known: np.ndarray | None = None):
-    """``(row, code)`` of each distinct n-gram of each row, only of codes that ``known`` marks if given."""
-    codes = ngram_codes(data, GRAM, BITS)
-    at = np.arange(len(codes)) if known is None else np.flatnonzero(known[codes])
+def beginnings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(row, code)`` of the beginning of each word, and the number of words of each row."""
+    at = word_starts(data, offsets)
     rows = np.searchsorted(offsets, at, side="right") - 1
+    words = np.maximum(np.bincount(rows, minlength=len(offsets) - 1), LEAST_WORDS)
     whole = at + GRAM <= offsets[rows + 1]
-    pairs = np.unique(rows[whole] << BITS | codes[at[whole]])
-    return pairs >> BITS, pairs & ((1 << BITS) - 1)
+    return rows[whole], ngram_codes(data, GRAM, BITS)[at[whole]].astype(np.int64), words
 
 
 @dataclass(frozen=True)
@@ -49,38 +49,49 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Probability that each text (already in lower case) is toxic."""
         margins = np.full(len(texts), self.bias)
-        known = self.weights != 0
         for first, data, offsets in text_runs(texts):
-            rows, codes = distinct_grams(data, offsets, known)
-            margins[first:first + len(offsets) - 1] += np.bincount(
-                rows, weights=self.weights[codes], minlength=len(offsets) - 1)
+            rows, codes, words = beginnings(data, offsets)
+            margins[first:first + len(words)] += np.bincount(
+                rows, weights=self.weights[codes], minlength=len(words)) / words
         return 1 / (1 + np.exp(-np.clip(margins, -500, 500)))
 
 
+def certainty(codes: np.ndarray, value: np.ndarray, toxic: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The scale of each feature: one over its deviation, times a steep function of how surely the classes differ."""
+    means, squares, sizes = [], [], np.bincount(toxic, minlength=2)
+    for c in (0, 1):
+        own = toxic[rows] == c
+        means.append(np.bincount(codes[own], weights=value[own], minlength=1 << BITS) / sizes[c])
+        squares.append(np.bincount(codes[own], weights=value[own]**2, minlength=1 << BITS) - sizes[c] * means[c]**2)
+    deviation = np.sqrt(np.maximum(squares[0] + squares[1], 0) / sizes.sum()) + 1e-9
+    errors = np.abs(means[1] - means[0]) / (deviation * np.sqrt((1 / sizes).sum()))
+    return np.minimum(errors / 5, 3)**5 / deviation
+
+
 def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, steps: int = 150) -> ToxicityModel:
     """Fit the model on lower-cased texts, their 0/1 labels and row weights."""
     size = 1 << BITS
     if len(set(toxic.tolist())) < 2:
         return ToxicityModel(np.zeros(size, np.float32), 500.0 if len(toxic) and toxic[0] else -500.0)
-    found = [(rows + first, codes) for first, data, offsets in text_runs(texts)
-             for rows, codes in [distinct_grams(data, offsets)]]
-    rows, codes = (np.concatenate(x) for x in zip(*found))
-    held = [np.bincount(codes[toxic[rows] == c], minlength=size) + 1.0 for c in (0, 1)]
-    ratio = np.log(held[1] / ((toxic == 1).sum() + 2)) - np.log(held[0] / ((toxic == 0).sum() + 2))
-    ratio[np.abs(ratio) < MIN_RATIO] = 0
-    rows, codes = rows[ratio[codes] != 0], codes[ratio[codes] != 0]
-
-    value, share = ratio[codes], weight / weight.sum()
-    w, bias = np.full(size, 0.1), 0.0
+    found = []
+    for first, data, offsets in text_runs(texts):
+        rows, codes, words = beginnings(data, offsets)
+        pairs, count = np.unique(rows << BITS | codes, return_counts=True)
+        found.append(((pairs >> BITS) + first, pairs & (size - 1), count / words[pairs >> BITS]))
+    rows, codes, value = (np.concatenate(x) for x in zip(*found))
+    scale = certainty(codes, value, toxic, rows)
+
+    value, share = value * scale[codes], weight / weight.sum()
+    w, bias = np.zeros(size), 0.0
     mean, square = np.zeros(size), np.zeros(size)
     for step in range(1, steps + 1):
         margin = np.bincount(rows, weights=value * w[codes], minlength=len(toxic)) + bias
         error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic) * share
-        slope = np.bincount(codes, weights=value * error[rows], minlength=size) + 1e-5 * w
+        slope = np.bincount(codes, weights=value * error[rows], minlength=size) + 1e-4 * w
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        w -= 0.02 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
+        w -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
         bias -= 0.5 * error.sum()
-    return ToxicityModel((w * ratio).astype(np.float32), float(bias))
+    return ToxicityModel((w * scale).astype(np.float32), float(bias))
 
 
 def fit_from(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> ToxicityModel:

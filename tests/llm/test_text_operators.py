@@ -164,6 +164,16 @@ def test_toxicity_on_held_out_rows(spark, odd, empty):
     assert toxicity.fit_from(empty, spark.createDataFrame([], "doc_id long, toxic int")).scores(pa.array(["a"]))[0] < 0.01
 
 
+def test_toxicity_shown_by_frequent_beginnings():
+    draw = np.random.default_rng(2)
+    common = [f"{a}{b}{c}en" for a in "bdfgklmnrst" for b in "aeiou" for c in "lmnr"]
+    toxic = (np.arange(900) % 4 == 0).astype(int)
+    texts = [" ".join(np.where(draw.random(300) < (0.05 if t else 0.01), "achlich", draw.choice(common, 300)))
+             for t in toxic]
+    model = toxicity.fit(pa.array(texts[:600]), toxic[:600], np.ones(600))
+    assert ((model.scores(pa.array(texts[600:])) >= 0.5) == toxic[600:]).mean() > 0.95
+
+
 def test_languages_on_held_out_rows(spark, sf, odd, empty):
     rows = language.run_language_id(spark, sf).where("held_out").join(
         spark.read.parquet(f"{sf}/documents.parquet").select("doc_id", "lang"), "doc_id").collect()
