@@ -5,7 +5,9 @@ all words, summed, score the text.  Text like the rest of the corpus scores high
 or foreign text scores low.
 
 **Words.** The ``WORDS`` most frequent words of the whole corpus are tokens of their own.  Any other word is
-one of ``ENDINGS`` classes by its last two bytes, so the network also learns which endings fit where.
+one of ``ENDINGS`` classes by its last two bytes, so the network also learns which endings fit where.  The
+chance of such a word is that of its class times the word's share of the class in the whole corpus.  Counts of
+the ``COMMON`` most frequent words go to every task; those of all others are joined in Spark.
 
 **Training.** The network starts from the corpus's own word frequencies.  Each partition of the corpus trains
 a copy on every ``STRIDE``-th word of all its texts, and the copies are averaged, weighted by the words they
@@ -25,10 +27,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurekiln.llm.store import stored
 from featurekiln.llm.textbuf import text_runs, word_hashes
 
 WORDS = 192
 ENDINGS = 64
+COMMON = 1 << 15
 WIDTH = 32
 STRIDE = 4
 BATCH = 2048
@@ -85,25 +89,59 @@ class WindowNetwork:
             part -= rate * by / np.sqrt(seen + 1e-8)
 
 
+def _endings(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The class, from 0, of each word that ends at ``ends``."""
+    return (data[ends - 1].astype(np.int64) * 31 + data[np.maximum(ends - 2, 0)]) % ENDINGS
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The frequent words' hashes, sorted; a word's kind is its place here or the class of its ending."""
 
     hashes: np.ndarray
+    common: np.ndarray  # hashes, sorted, of words with a known count
+    counts: np.ndarray  # how often each of these occurs
+    totals: np.ndarray  # how often words of each class occur
 
     @classmethod
-    def of(cls, words: list[str]) -> Vocabulary:
-        found = [word_hashes(data, offsets)[0] for _, data, offsets in text_runs(pa.array(words, pa.string()))]
-        return cls(np.unique(np.concatenate([np.empty(0, np.uint64), *found]))[:WORDS])
-
-    def kinds(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The kind of each word, and the first word of each row."""
+    def of(cls, counts: DataFrame) -> Vocabulary:
+        """The vocabulary of a corpus with these :func:`word_counts`."""
+        top = counts.orderBy(F.desc("count"), "word").limit(COMMON).toArrow()
+        words, times = top["word"].to_numpy().view(np.uint64), top["count"].to_numpy()
+        totals = np.zeros(ENDINGS)
+        for row in counts.groupBy("ending").agg(F.sum("count").alias("count")).collect():
+            totals[row["ending"]] = row["count"]
+        totals -= np.bincount(top["ending"].to_numpy()[:WORDS], weights=times[:WORDS], minlength=ENDINGS)
+        order = np.argsort(words)
+        return cls(np.sort(words[:WORDS]), words[order], times[order], totals)
+
+    def frequency(self) -> np.ndarray:
+        """How often each kind occurs."""
+        own = self.counts[np.searchsorted(self.common, self.hashes)]
+        return np.concatenate([own, np.ones(WORDS - len(own)), self.totals])
+
+    def kinds(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The kind of each word, the first word of each row, and the words' hashes."""
         words, ends, rows = word_hashes(data, offsets)
-        ending = (data[ends - 1].astype(np.int64) * 31 + data[np.maximum(ends - 2, 0)]) % ENDINGS + WORDS
+        ending = _endings(data, ends) + WORDS
         if not len(self.hashes):
-            return ending, rows
+            return ending, rows, words
         place = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
-        return np.where(self.hashes[place] == words, place, ending), rows
+        return np.where(self.hashes[place] == words, place, ending), rows, words
+
+    def shares(self, kinds: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log of each word's share of its kind, and which words' counts aren't known here and taken as 1."""
+        logs, rare = np.zeros(len(words)), np.zeros(len(words), bool)
+        at = np.flatnonzero(kinds >= WORDS)
+        count = np.ones(len(at))
+        rare[at] = True
+        if len(self.common):
+            place = np.minimum(np.searchsorted(self.common, words[at]), len(self.common) - 1)
+            found = self.common[place] == words[at]
+            count[found] = self.counts[place[found]]
+            rare[at[found]] = False
+        logs[at] = np.log(count / np.maximum(self.totals[kinds[at] - WORDS], count))
+        return logs, rare
 
 
 def surroundings(kinds: np.ndarray, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -117,28 +155,33 @@ def surroundings(kinds: np.ndarray, rows: np.ndarray, at: np.ndarray) -> np.ndar
     return around
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    """How often each word occurs in the whole corpus."""
-    words = F.explode(F.split("text", r"[^\p{L}\p{N}]+"))
-    return texts.select(words.alias("word")).where("word <> ''").groupBy("word").count()
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``word`` (a hash), ``ending`` (its class) and ``count`` of every word of ``docs(text)``."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_runs(batch["text"]):
+                words, ends, _ = word_hashes(data, offsets)
+                own, first, count = np.unique(words, return_index=True, return_counts=True)
+                yield pa.record_batch({"word": own.view(np.int64), "count": count.astype(np.int64),
+                                       "ending": _endings(data, ends[first]).astype(np.int32)})
+
+    found = docs.select(F.lower("text").alias("text")).mapInArrow(counted, "word long, count long, ending int")
+    return found.groupBy("word").agg(F.sum("count").alias("count"), F.min("ending").alias("ending"))
 
 
-def train(docs: DataFrame) -> tuple[Vocabulary, WindowNetwork]:
-    """Learn vocabulary and network from all of ``docs(text)``."""
+def train(docs: DataFrame, counts: DataFrame | None = None) -> tuple[Vocabulary, WindowNetwork]:
+    """Learn vocabulary and network from all of ``docs(text)``, whose :func:`word_counts` may be given."""
     texts = docs.select(F.lower("text").alias("text")).where("text IS NOT NULL")
-    top = _word_counts(texts).orderBy(F.desc("count"), "word").limit(WORDS).collect()
-    vocabulary = Vocabulary.of([r["word"] for r in top])
-    known = {int(word_hashes(data, offsets)[0][0]): r["count"] for r in top
-             for _, data, offsets in text_runs(pa.array([r["word"]]))}
-    frequency = np.array([known.get(int(h), 1) for h in vocabulary.hashes] + [1.0] * (WORDS - len(vocabulary.hashes))
-                         + [sum(known.values()) / ENDINGS] * ENDINGS)
+    vocabulary = Vocabulary.of(stored(word_counts(docs), "word-counts") if counts is None else counts)
+    frequency = vocabulary.frequency()
 
     def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = WindowNetwork.fresh(frequency)
         memory, seen = [np.zeros_like(p) for p in network.parts()], 0
         for batch in batches:
             for _, data, offsets in text_runs(batch["text"]):
-                kinds, rows = vocabulary.kinds(data, offsets)
+                kinds, rows, _ = vocabulary.kinds(data, offsets)
                 at = np.arange(seen % STRIDE, len(kinds), STRIDE)
                 # Neighbouring words resemble each other, so each step takes words from all over the run.
                 at = np.random.default_rng(len(kinds)).permutation(at)
@@ -162,30 +205,47 @@ def train(docs: DataFrame) -> tuple[Vocabulary, WindowNetwork]:
 
 
 def log_likelihood(text: Column, vocabulary: Vocabulary, network: WindowNetwork) -> Column:
-    """A struct of ``words`` and ``log_probability``, the sum over all words of ``text``."""
+    """A struct of ``words``, ``log_probability``, the sum over all words of ``text``, and ``rare``.
+
+    ``rare`` has the hashes of the words beyond the ``COMMON`` ones.  Each is taken to occur once in the corpus;
+    the log of its true count is still to be added.
+    """
 
-    def scored(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        kinds, rows = vocabulary.kinds(data, offsets)
-        logs = np.empty(len(kinds))
+    def scored(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        kinds, rows, words = vocabulary.kinds(data, offsets)
+        logs, rare = vocabulary.shares(kinds, words)
         for start in range(0, len(kinds), SCORED):
             at = np.arange(start, min(start + SCORED, len(kinds)))
             _, chance, whole = network.forward(surroundings(kinds, rows, at))
-            logs[at] = np.log(np.maximum(chance[at - start, kinds[at]] / whole, 1e-30))
-        total = np.concatenate(([0.0], np.cumsum(logs)))
-        return np.diff(rows), total[rows[1:]] - total[rows[:-1]]
+            logs[at] += np.log(np.maximum(chance[at - start, kinds[at]] / whole, 1e-30))
+        total, before = np.concatenate(([0.0], np.cumsum(logs))), np.concatenate(([0], np.cumsum(rare)))
+        return np.diff(rows), total[rows[1:]] - total[rows[:-1]], np.diff(before[rows]), words[rare].view(np.int64)
 
-    @F.arrow_udf("words long, log_probability double")
+    @F.arrow_udf("words long, log_probability double, rare array<long>")
     def score(texts: pa.Array) -> pa.Array:
         found = [scored(data, offsets) for _, data, offsets in text_runs(texts)]
-        words, logs = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64), np.empty(0))
-        return pa.StructArray.from_arrays([pa.array(words), pa.array(logs)], ["words", "log_probability"])
+        words, logs, sizes, rare = ((np.concatenate(x) for x in zip(*found)) if found else
+                                    (np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64), np.empty(0, np.int64)))
+        lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(rare))
+        return pa.StructArray.from_arrays([pa.array(words), pa.array(logs), lists], ["words", "log_probability", "rare"])
 
     return score(F.lower(text))
 
 
+def text_likelihoods(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``words`` and ``log_probability`` of every row of ``docs(doc_id, text)``, which also train the model."""
+    counts = stored(word_counts(docs), "word-counts")
+    found = docs.select("doc_id", log_likelihood(F.col("text"), *train(docs, counts)).alias("found"))
+    # Written out, so that the row numbers stay the same wherever they are read.
+    rows = stored(found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "found.*"), "likelihoods")
+    repeated = counts.where("count > 1").select("word", F.ln("count").alias("more"))
+    more = (rows.select("row", F.explode("rare").alias("word")).join(repeated, "word")
+            .groupBy("row").agg(F.sum("more").alias("more")))
+    return rows.join(more, "row", "left").select(
+        "doc_id", "words", (F.col("log_probability") + F.coalesce("more", F.lit(0.0))).alias("log_probability"))
+
+
 def run_text_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """Log-probability of every document, in all and for each word, under a network trained on all of them."""
-    docs = spark.read.parquet(f"{root}/documents.parquet")
-    found = docs.select("doc_id", log_likelihood(F.col("text"), *train(docs)).alias("found"))
-    return found.select("doc_id", "found.words", "found.log_probability",
-                        F.expr("found.log_probability / nullif(found.words, 0)").alias("per_word"))
+    found = text_likelihoods(spark.read.parquet(f"{root}/documents.parquet"))
+    return found.withColumn("per_word", F.expr("log_probability / nullif(words, 0)"))

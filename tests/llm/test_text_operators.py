@@ -196,6 +196,20 @@ def test_likelihood_prefers_ordered_text(spark, odd, empty):
     likelihood.train(empty)
 
 
+@pytest.mark.parametrize("common", [1 << 15, 200])
+def test_likelihood_of_each_word_follows_its_count(spark, odd, empty, monkeypatch, common):
+    monkeypatch.setattr(likelihood, "COMMON", common)
+    frequent = " ".join(f"f{i}x" for i in range(likelihood.WORDS))
+    texts = [frequent] * 30 + ["f1x f2x usualing f3x f4x"] * 20 + ["f1x f2x strangeing f3x f4x"]
+    # Words as frequent as each other fill the places up to those whose counts are joined.
+    texts += [" ".join(f"filler{i}q" for i in range(20))] * 25
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.log_probability for r in likelihood.text_likelihoods(docs).collect()}
+    assert found[30] - found[50] == pytest.approx(np.log(20), abs=1e-4)
+    assert likelihood.text_likelihoods(odd.select("doc_id", "text")).count() == len(ODD)
+    assert likelihood.text_likelihoods(empty).count() == 0
+
+
 def test_licence_notices(spark, sf):
     docs = spark.read.parquet(f"{sf}/documents.parquet").select("doc_id", "text")
     extra = spark.createDataFrame([(-1, "Some words.\nReleased under the MIT License."), (-2, None), (-3, ""),
