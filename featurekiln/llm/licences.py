@@ -33,28 +33,35 @@ SAMPLE = 200
 OVERLAP = 0.6
 UNKNOWN = "unknown"
 
-# Usual short notices of each licence family; {} stands for a word that varies.
+# Usual short notices, titles and SPDX identifiers of each licence family.  An identifier is listed without the words
+# that all SPDX lines share, so that these alone don't make a line one of the family.
 NOTICES = {
     "apache": ["licensed under the apache license version 2.0", "released under the apache 2.0 license",
-               "spdx license identifier apache 2.0"],
+               "apache license", "identifier apache"],
     "mit": ["released under the mit license", "licensed under the mit license",
             "permission is hereby granted free of charge to any person obtaining a copy of this software",
-            "spdx license identifier mit"],
+            "mit license", "identifier mit"],
     "bsd": ["licensed under the bsd license", "released under the 3 clause bsd license",
-            "redistribution and use in source and binary forms with or without modification are permitted"],
+            "redistribution and use in source and binary forms with or without modification are permitted",
+            "bsd license", "bsd 2 clause", "bsd 3 clause", "identifier bsd", "identifier 0bsd"],
     "gpl": ["this work is licensed under the gnu general public license version 3",
             "released under the gnu general public license", "licensed under the gnu gpl version 2",
             "this program is free software you can redistribute it and or modify it",
-            "licensed under the gnu lesser general public license"],
+            "licensed under the gnu lesser general public license",
+            "gnu general public license", "gnu lesser general public license", "gnu affero general public license",
+            "identifier gpl", "identifier lgpl", "identifier agpl"],
     "mpl": ["this source code form is subject to the terms of the mozilla public license",
-            "licensed under the mozilla public license version 2.0"],
+            "licensed under the mozilla public license version 2.0", "mozilla public license", "identifier mpl"],
     "creative-commons": ["licensed under cc by nc 4.0", "licensed under cc by sa 4.0", "licensed under cc by 4.0",
-                         "this work is licensed under a creative commons attribution 4.0 international license"],
+                         "this work is licensed under a creative commons attribution 4.0 international license",
+                         "creative commons attribution", "creative commons legal code", "identifier cc by"],
     "public-domain": ["released into the public domain", "this work is in the public domain",
-                      "this is free and unencumbered software released into the public domain"],
-    "proprietary": ["all rights reserved", "copyright all rights reserved", "proprietary and confidential"],
+                      "this is free and unencumbered software released into the public domain",
+                      "cc0 1.0 universal", "the unlicense", "identifier cc0", "identifier unlicense"],
+    "proprietary": ["all rights reserved", "copyright all rights reserved", "proprietary and confidential",
+                    "proprietary license", "identifier licenseref proprietary"],
 }
-_AROUND = ["", "note", "copyright 2020 the authors", "see the file for details"]
+_AROUND = ["", "note", "spdx license", "copyright 2020 the authors", "see the file for details"]
 
 
 def words_of(paragraph: Column) -> Column:

@@ -216,3 +216,17 @@ def test_licence_notices(spark, sf):
                                    (-4, "We talked about a license for fishing.")], "doc_id long, text string")
     found = licences.find_licences(docs.unionByName(extra))
     assert [(r.line, r.family) for r in found.where("doc_id < 0").collect()] == [(1, "mit")]
+
+
+def test_licence_titles_and_identifiers(spark, sf):
+    lines = {"apache": ["Apache License, Version 2.0", "Apache-2.0"], "mit": ["MIT License", "MIT"],
+             "bsd": ["BSD 3-Clause License", "BSD-3-Clause"], "gpl": ["GNU GENERAL PUBLIC LICENSE", "GPL-3.0-or-later"],
+             "mpl": ["Mozilla Public License Version 2.0", "MPL-2.0"],
+             "creative-commons": ["Creative Commons Attribution 4.0 International", "CC-BY-SA-4.0"],
+             "public-domain": ["CC0 1.0 Universal", "CC0-1.0"], "proprietary": ["Proprietary License", "LicenseRef-Proprietary"]}
+    texts = [(f, t) for f, (title, tag) in lines.items() for t in (title, f"# SPDX-License-Identifier: {tag}")]
+    texts.append((None, "SPDX-License-Identifier: Zlib"))
+    extra = spark.createDataFrame([(-1 - i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    docs = spark.read.parquet(f"{sf}/documents.parquet").select("doc_id", "text")
+    found = {r.doc_id: r.family for r in licences.find_licences(docs.unionByName(extra)).where("doc_id < 0").collect()}
+    assert {t: found.get(-1 - i) for i, (_, t) in enumerate(texts)} == {t: f for f, t in texts}
