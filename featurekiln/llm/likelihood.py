@@ -10,7 +10,7 @@ chance of such a word is that of its class times the word's share of the class i
 the ``COMMON`` most frequent words go to every task; those of all others are joined in Spark.
 
 **Training.** The network starts from the corpus's own word frequencies.  Each partition of the corpus trains
-a copy on every ``STRIDE``-th word of all its texts, and the copies are averaged, weighted by the words they
+a copy on every word of all its texts, and the copies are averaged, weighted by the words they
 have seen, as rows of (parameter, value) that Spark sums.  Only the model itself, whose size is fixed,
 reaches the driver.
 
@@ -34,7 +34,6 @@ WORDS = 192
 ENDINGS = 64
 COMMON = 1 << 15
 WIDTH = 32
-STRIDE = 4
 BATCH = 2048
 SCORED = 1024  # words scored at once, so that their chances fit the processor's cache
 _KINDS = WORDS + ENDINGS
@@ -182,9 +181,8 @@ def train(docs: DataFrame, counts: DataFrame | None = None) -> tuple[Vocabulary,
         for batch in batches:
             for _, data, offsets in text_runs(batch["text"]):
                 kinds, rows, _ = vocabulary.kinds(data, offsets)
-                at = np.arange(seen % STRIDE, len(kinds), STRIDE)
                 # Neighbouring words resemble each other, so each step takes words from all over the run.
-                at = np.random.default_rng(len(kinds)).permutation(at)
+                at = np.random.default_rng(len(kinds)).permutation(len(kinds))
                 for start in range(0, len(at), BATCH):
                     some = at[start:start + BATCH]
                     network.learn(surroundings(kinds, rows, some), kinds[some], memory)

@@ -210,6 +210,12 @@ def test_likelihood_of_each_word_follows_its_count(spark, odd, empty, monkeypatc
     assert likelihood.text_likelihoods(empty).count() == 0
 
 
+def test_likelihood_learns_from_every_word(spark):
+    docs = spark.createDataFrame([(i, "north east south west " * 1000) for i in range(60)], "doc_id long, text string")
+    found = likelihood.text_likelihoods(docs.coalesce(1)).first()
+    assert found.log_probability / found.words > -0.5
+
+
 def test_licence_notices(spark, sf):
     docs = spark.read.parquet(f"{sf}/documents.parquet").select("doc_id", "text")
     extra = spark.createDataFrame([(-1, "Some words.\nReleased under the MIT License."), (-2, None), (-3, ""),
