@@ -64,6 +64,11 @@ def nan_to_null(c: Column) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
+def or_zero(c: Column) -> Column:
+    """A number with 0 in place of null, such as the sum of no amounts."""
+    return F.coalesce(c, F.lit(0.0))
+
+
 def money(c: Column) -> Column:
     """A double amount as an exact decimal for order-independent sums."""
     return c.cast(MONEY_TYPE)

@@ -22,6 +22,7 @@ from featurekiln.functions.scalar import (
     money,
     nan_to_null,
     ntz,
+    or_zero,
     round_half_even,
     whole_days,
 )
@@ -119,29 +120,29 @@ def combine_categories(partials: DataFrame, keys: list[str], category: str = "me
 
 
 def finish_window_features(as_of: Column) -> list[Column]:
-    """Turn the combined partial results into the ten window features."""
-    n30, s30 = F.col("_n30"), F.col("_s30").cast("double")
+    """Turn the combined partial results into the ten window features; without amounts, amounts are 0."""
+    n30, s30 = F.col("_n30"), or_zero(F.col("_s30").cast("double"))
     deviation = F.sqrt(F.greatest(F.col("_m2"), F.lit(0.0)) / (n30 - F.lit(1)).cast("double"))
-    s7 = F.coalesce(F.col("_s7").cast("double"), F.lit(0.0))
+    s7 = or_zero(F.col("_s7").cast("double"))
     return [
         F.col("_n30").alias("total_transactions_30d"),
         round_half_even(s30).alias("total_spend_30d"),
-        round_half_even(F.try_divide(s30, n30.cast("double"))).alias("avg_transaction_amount_30d"),
-        round_half_even(F.col("_max30")).alias("max_transaction_amount_30d"),
-        round_half_even(F.col("_min30")).alias("min_transaction_amount_30d"),
+        round_half_even(or_zero(F.try_divide(s30, n30.cast("double")))).alias("avg_transaction_amount_30d"),
+        round_half_even(or_zero(F.col("_max30"))).alias("max_transaction_amount_30d"),
+        round_half_even(or_zero(F.col("_min30"))).alias("min_transaction_amount_30d"),
         round_half_even(F.when(n30 < 2, F.lit(0.0)).otherwise(deviation)).alias("std_transaction_amount_30d"),
         F.col("_u30").alias("unique_merchants_30d"),
         F.coalesce(whole_days(F.col("_last30"), as_of), F.lit(NO_RECENT_ACTIVITY_DAYS).cast("long"))
         .alias("days_since_last_transaction"),
         round_half_even(F.col("_n7") / F.lit(7.0)).alias("transaction_frequency_7d"),
-        round_half_even(F.try_divide(s7, F.coalesce(clip_lower(s30, 0.01), F.lit(0.01))))
+        round_half_even(F.try_divide(s7, clip_lower(s30, 0.01)))
         .alias("spend_trend_7d_vs_30d"),
     ]
 
 
 def finish_profile_features(as_of: Column) -> list[Column]:
     """Profile features from lifetime partials and the joined shopper row."""
-    life = F.col("_life_sum").cast("double")
+    life = or_zero(F.col("_life_sum").cast("double"))
     return [
         whole_days(F.col("signup_date"), as_of).alias("account_age_days"),
         F.col("segment").alias("customer_segment"),
@@ -164,7 +165,7 @@ def customer_features(
     A customer is active with at least one row in the 30-day window
     ``[as_of - 30 days, as_of]`` (both ends inclusive).  Only rows at or before
     ``as_of`` are read, so a past instant never sees later data.  Money is
-    summed exactly; doubles are rounded half-to-even to 4 places.  With
+    summed exactly, no amounts to 0; doubles are rounded half-to-even to 4 places.  With
     ``include_inactive`` every customer with history is kept, with zero counts
     and a recency of 999 days.
     """
@@ -222,15 +223,15 @@ WITH tx AS (
   SELECT customer_id,
     count(*) FILTER (WHERE in30) AS rows30,
     count(amount) FILTER (WHERE in30) AS n30,
-    sum(amount::DECIMAL(38,6)) FILTER (WHERE in30)::DOUBLE AS s30,
-    max(amount) FILTER (WHERE in30) AS mx30,
-    min(amount) FILTER (WHERE in30) AS mn30,
+    coalesce(sum(amount::DECIMAL(38,6)) FILTER (WHERE in30)::DOUBLE, 0) AS s30,
+    coalesce(max(amount) FILTER (WHERE in30), 0) AS mx30,
+    coalesce(min(amount) FILTER (WHERE in30), 0) AS mn30,
     stddev_samp(amount) FILTER (WHERE in30) AS sd30,
     count(DISTINCT cat) FILTER (WHERE in30) AS u30,
     max(ts) FILTER (WHERE in30) AS last30,
     count(amount) FILTER (WHERE in7) AS n7,
     sum(amount::DECIMAL(38,6)) FILTER (WHERE in7)::DOUBLE AS s7,
-    sum(amount::DECIMAL(38,6))::DOUBLE AS life,
+    coalesce(sum(amount::DECIMAL(38,6))::DOUBLE, 0) AS life,
     count(amount) AS life_n
   FROM w GROUP BY customer_id
 ), cats AS (
@@ -243,7 +244,7 @@ SELECT a.customer_id,
   TIMESTAMP '2026-04-01 00:00:00' AS created_timestamp,
   n30 AS total_transactions_30d,
   round_even(s30 * 10000, 0) / 10000 AS total_spend_30d,
-  round_even((s30 / nullif(n30, 0)) * 10000, 0) / 10000 AS avg_transaction_amount_30d,
+  round_even(coalesce(s30 / nullif(n30, 0), 0) * 10000, 0) / 10000 AS avg_transaction_amount_30d,
   round_even(mx30 * 10000, 0) / 10000 AS max_transaction_amount_30d,
   round_even(mn30 * 10000, 0) / 10000 AS min_transaction_amount_30d,
   round_even((CASE WHEN n30 < 2 THEN 0.0 ELSE sd30 END) * 10000, 0) / 10000 AS std_transaction_amount_30d,
@@ -251,7 +252,7 @@ SELECT a.customer_id,
   floor(date_diff('microsecond', last30, TIMESTAMP '2026-04-01 00:00:00') / 86400000000)::BIGINT
     AS days_since_last_transaction,
   round_even((n7 / 7.0) * 10000, 0) / 10000 AS transaction_frequency_7d,
-  round_even((coalesce(s7, 0.0) / (CASE WHEN s30 IS NULL OR s30 < 0.01 THEN 0.01 ELSE s30 END)) * 10000, 0)
+  round_even((coalesce(s7, 0.0) / (CASE WHEN s30 < 0.01 THEN 0.01 ELSE s30 END)) * 10000, 0)
     / 10000 AS spend_trend_7d_vs_30d,
   floor(date_diff('microsecond', s.signup_date, TIMESTAMP '2026-04-01 00:00:00') / 86400000000)::BIGINT
     AS account_age_days,

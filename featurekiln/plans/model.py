@@ -94,9 +94,11 @@ def feature_matrix(spine: DataFrame, history: DataFrame, shoppers: DataFrame,
 
 @dataclass
 class FraudModel:
+    """A saved forest, its segment codes and the folder that holds both."""
+
     model: RandomForestClassificationModel
     codes: DataFrame
-    path: str | None = None
+    path: str
 
 
 def train(matrix: DataFrame, seed: int = SEED) -> tuple[RandomForestClassificationModel, DataFrame, DataFrame]:
@@ -105,7 +107,7 @@ def train(matrix: DataFrame, seed: int = SEED) -> tuple[RandomForestClassificati
     data = matrix.join(split.select("request_id", "split"), "request_id").withColumn(
         "vec", array_to_vector("features")).withColumn("label", F.col("is_fraud").cast("double"))
     rf = RandomForestClassifier(featuresCol="vec", labelCol="label", numTrees=TREES, maxDepth=MAX_DEPTH,
-                                seed=seed, featureSubsetStrategy="all", minInstancesPerNode=MIN_ROWS_PER_LEAF)
+                                seed=seed, featureSubsetStrategy="sqrt", minInstancesPerNode=MIN_ROWS_PER_LEAF)
     # Partitioned on the key and sorted, so the forest's per-partition bagging does not depend on how the
     # upstream plan happened to be partitioned.
     partitions = int(matrix.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -197,12 +199,11 @@ def _tables(spark, root):
             ("fraud_spine", "pushed_features", "shoppers", "transactions", "lookup_requests")}
 
 
-def fit_fraud_model(spark, root: str, store: str | None = None):
-    """Train on the labelled spine and save the model with its held-out rows.
+def fit_fraud_model(spark, root: str, store: str | None = None) -> FraudModel:
+    """Train on the labelled spine, and save the model with its held-out rows.
 
-    Returns (model, held-out rows, segment codes, path); the held-out rows and
-    codes are read back from the saved folder, so no cached data outlives the
-    call.
+    The model is read back from its folder: a freshly fitted forest holds on to the session that trained it,
+    which can't be sent to the tasks that score.
     """
     from featurekiln.session import scratch_path
 
@@ -216,8 +217,7 @@ def fit_fraud_model(spark, root: str, store: str | None = None):
         test.drop("vec").write.mode("overwrite").parquet(f"{path}/test_rows")
     finally:
         matrix.unpersist()
-    return (model, spark.read.parquet(f"{path}/test_rows").withColumn("vec", array_to_vector("features")),
-            spark.read.parquet(f"{path}/segment_codes"), path)
+    return load(spark, path)
 
 
 def run_feature_matrix(spark, root: str) -> DataFrame:
@@ -226,22 +226,27 @@ def run_feature_matrix(spark, root: str) -> DataFrame:
     return matrix.select("request_id", "is_fraud", "features")
 
 
-def run_fraud_model_training(spark, root: str, store: str | None = None) -> DataFrame:
-    model, test, _, _ = fit_fraud_model(spark, root, store)
-    return score(model, test).select("request_id", "is_fraud", F.col("prediction_1").alias("prediction"),
-                                     F.col("probability_1").alias("probability"))
-
-
 def saved_model(spark, root: str, path: str | None = None) -> FraudModel:
     """The model saved at ``path``; without a path, one trained now."""
-    return load(spark, path or fit_fraud_model(spark, root)[3])
+    return load(spark, path) if path else fit_fraud_model(spark, root)
+
+
+def held_out(saved: FraudModel) -> DataFrame:
+    """The scored rows that were held out when the model was trained."""
+    return score(saved.model, saved.codes.sparkSession.read.parquet(f"{saved.path}/test_rows"))
+
+
+def run_fraud_model_training(spark, root: str, store: str | None = None) -> DataFrame:
+    """Train and save the model; returns its scores of the held-out rows."""
+    return held_out(fit_fraud_model(spark, root, store)).select(
+        "request_id", "is_fraud", F.col("prediction_1").alias("prediction"),
+        F.col("probability_1").alias("probability"))
 
 
 def run_fraud_model_evaluation(spark, root: str, path: str | None = None) -> DataFrame:
     """Report on the rows held out when the model was trained."""
-    saved = saved_model(spark, root, path)
-    test = spark.read.parquet(f"{saved.path}/test_rows")
-    return classification_report(score(saved.model, test).withColumn("prediction", F.col("prediction_1")))
+    return classification_report(held_out(saved_model(spark, root, path))
+                                 .withColumn("prediction", F.col("prediction_1")))
 
 
 def run_feature_importance(spark, root: str, path: str | None = None) -> DataFrame:

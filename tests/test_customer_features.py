@@ -60,8 +60,11 @@ def test_window_bounds_and_single_row(spark):
             c2.days_since_last_transaction) == (0.0, 0.0, 0.0, 10)
     assert c2.customer_segment is None and c2.account_age_days is None
     c4 = out["C4"]
-    assert c4.total_transactions_30d == 0 and c4.total_spend_30d is None
-    assert c4.avg_transaction_amount_30d is None and c4.avg_order_value is None
+    assert c4.total_transactions_30d == 0
+    assert (c4.total_spend_30d, c4.avg_transaction_amount_30d, c4.max_transaction_amount_30d,
+            c4.min_transaction_amount_30d, c4.std_transaction_amount_30d, c4.spend_trend_7d_vs_30d,
+            c4.lifetime_value) == (0.0,) * 7
+    assert c4.total_orders == 0 and c4.avg_order_value is None
 
 
 def test_category_tie_goes_to_lowest(spark):

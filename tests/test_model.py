@@ -31,18 +31,20 @@ def test_model_learns_the_account_age_signal(spark, sf, tmp_path):
 
     from featurekiln.functions.scalar import whole_days
     from featurekiln.plans import model as M
+    from featurekiln.plans.customer import run_customer_features
     from featurekiln.sources import read_table
 
-    fitted, test, _, path = M.fit_fraud_model(spark, sf, str(tmp_path / "model"))
-    scored = M.score(fitted, test).withColumn("label", F.col("is_fraud").cast("double"))
+    # A written snapshot leaves the session with an object that can't be sent to tasks; scoring must not need it.
+    run_customer_features(spark, sf, store=str(tmp_path / "features"))
+    saved = M.fit_fraud_model(spark, sf, str(tmp_path / "model"))
+    scored = M.held_out(saved).withColumn("label", F.col("is_fraud").cast("double"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability_1", labelCol="label").evaluate(scored)
     assert auc >= 0.65
 
-    ranked = {r.feature: r for r in M.importances(fitted).collect()}
+    ranked = {r.feature: r for r in M.importances(saved.model).collect()}
     assert abs(sum(r.importance for r in ranked.values()) - 1.0) < 1e-9
     assert ranked["account_age_days"].rank <= 3
 
-    saved = M.load(spark, path)
     reqs = (read_table(spark, sf, "lookup_requests")
             .where((F.col("service") == "fraud_detection") & F.col("customer_id").isNotNull())
             .select("request_id", "customer_id", "requested_at"))
