@@ -28,7 +28,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurekiln.llm.meeting import CHUNK_ROWS, best, matrix, meet
@@ -132,6 +132,13 @@ class Tree:
                 np.concatenate([np.empty(0, int), *[np.full(len(own), n) for own, n in found]]))
 
 
+def in_steps(vector: Column, steps: int = 256) -> Column:
+    """Components in whole steps of ``1 / steps``, so products are whole numbers and the same on every machine."""
+    whole = F.transform(vector.cast("array<double>"), lambda x: x * steps)
+    return F.transform(whole, lambda x: F.when(F.isnan(x) | (F.abs(x) == float("inf")), x)
+                       .otherwise(F.floor(x).cast("double")))
+
+
 def usable(rows: DataFrame) -> DataFrame:
     """``id``, ``label`` and ``vector`` of the rows that take part."""
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -285,17 +292,3 @@ def hard_negatives(rows: DataFrame, anchors: DataFrame, positives: int = 5, nega
             .join(nearest.withColumnsRenamed({"vec_id": "positive_id", "score": "positive_score"}), ["query_id", "nth"])
             .select(F.col("query_id").alias("anchor_id"), "positive_id", "rank", "negative_id", "positive_score",
                     "negative_score"))
-
-
-def run_hard_negatives(spark: SparkSession, root: str, every: int = 50) -> DataFrame:
-    """Hard negatives for each embedding whose id is divisible by ``every``.
-
-    Components are taken in steps of 1/256, so products are whole numbers.  Every seventh row gets the next
-    label, as wrongly labelled rows are what the upper bound of the window is for.
-    """
-    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    rows = spark.read.parquet(f"{root}/embeddings.parquet").select(
-        F.col("vec_id").alias("id"), moved.alias("label"), F.transform(
-            "embedding", lambda x: F.when(F.isnan(x) | (F.abs(x) == float("inf")), x.cast("double"))
-            .otherwise(F.floor(x.cast("double") * 256).cast("double"))).alias("vector"))
-    return hard_negatives(rows, rows.where(F.col("id") % every == 0))

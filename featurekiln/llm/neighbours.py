@@ -6,9 +6,9 @@ buckets of each table in the order of their estimated chance of holding a neighb
 until these chances add up to ``reach``.  The vectors met in any table are ranked by their exact cosine.
 
 The number of buckets depends on the projections, not on the number of vectors, so the list of occupied
-buckets is small enough for the driver.  A bucket of more than ``ROWS`` vectors, such as that of one very
-common vector, is cut into chunks, and queries are taken in blocks of ``QUERIES``; no task holds more than
-one chunk and one block, and each hands on only its best few candidates per query.
+buckets is small enough for the driver.  Each vector is sent once for each table.  A bucket of more than
+``meeting.CHUNK_ROWS`` vectors, such as that of one very common vector, is cut into chunks, and its queries pass
+all of them; a task hands on only its best few candidates for each query.
 
 Vectors that are null, zero, of another length than most, or hold null or non-finite components take no
 part.  Ties go to the smaller id.  A query without candidates returns no row.
@@ -24,8 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-ROWS = 20_000
-QUERIES = 5_000
+from featurekiln.llm.meeting import CHUNK_ROWS, matrix, meet
 
 
 def _normal_cdf(x: np.ndarray) -> np.ndarray:
@@ -80,9 +79,10 @@ class Hashing:
         return [np.concatenate(x) for x in out]
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    flat = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    return flat.reshape(len(vectors), -1)
+def _places(part: np.ndarray, chunk: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Lists of ``sizes`` places, taken from the given parts and chunks in turn."""
+    both = pa.StructArray.from_arrays([pa.array(part, pa.int64()), pa.array(chunk, pa.int32())], ["part", "chunk"])
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), both)
 
 
 def best_of(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
@@ -127,7 +127,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, **hashing) -> Da
     hashes = Hashing(one[0] if one else 1, **hashing)
 
     def unit(column: pa.Array) -> np.ndarray:
-        x = _matrix(column)
+        x = matrix(pa.chunked_array([column]))
         x /= np.abs(x).max(axis=1, keepdims=True)
         return x / np.sqrt(np.einsum("ij,ij->i", x, x))[:, None]
 
@@ -135,38 +135,35 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, **hashing) -> Da
     def buckets(column: pa.Array) -> pa.Array:
         return pa.array(list(hashes.buckets(unit(column))), pa.list_(pa.int64()))
 
-    placed = vectors.select("id", "vector", F.explode(buckets("vector")).alias("bucket"))
-    counts = sorted((r[0], r[1]) for r in placed.groupBy("bucket").count().collect())
+    counts = sorted((r[0], r[1]) for r in vectors.select(F.explode(buckets("vector")).alias("bucket"))
+                    .groupBy("bucket").count().collect())
     occupied = np.array([c[0] for c in counts], np.int64)
-    chunks = np.array([-(-c[1] // ROWS) for c in counts], np.int64)
-    blocks = max(1, -(-queries.count() // QUERIES))
+    chunks = np.array([-(-c[1] // CHUNK_ROWS) for c in counts], np.int64)
 
-    @F.arrow_udf("array<struct<bucket:long,chunk:int>>")
+    @F.arrow_udf("array<struct<part:long,chunk:int>>")
+    def places(column: pa.Array, draw: pa.Array) -> pa.Array:
+        own = hashes.buckets(unit(column))
+        chunk = draw.to_numpy()[:, None] % chunks[np.searchsorted(occupied, own)]
+        return _places(own.ravel(), chunk.ravel(), np.full(len(own), own.shape[1]))
+
+    @F.arrow_udf("array<struct<part:long,chunk:int>>")
     def visits(column: pa.Array) -> pa.Array:
-        return pa.array([[{"bucket": int(occupied[b]), "chunk": c} for b in own for c in range(chunks[b])]
-                         for own in hashes.probes(unit(column), occupied)],
-                        pa.list_(pa.struct({"bucket": pa.int64(), "chunk": pa.int32()})))
-
-    large = {int(b): int(n) for b, n in zip(occupied, chunks) if n > 1}
-    chunk = F.lit(0)
-    for bucket, n in large.items():
-        chunk = F.when(F.col("bucket") == bucket, F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")).otherwise(chunk)
-    there = placed.select("id", "vector", "bucket", chunk.alias("chunk"),
-                          F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    asked = (queries.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"),
-                            F.explode(visits("vector")).alias("visit"))
-             .select("id", "vector", "visit.bucket", "visit.chunk", "block"))
-
-    def met(asking: pa.Table, held: pa.Table) -> pa.Table:
-        found = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
-        if len(asking) and len(held):
-            found = best_of(asking["id"].to_numpy(), _matrix(asking["vector"].combine_chunks()),
-                            held["id"].to_numpy(), _matrix(held["vector"].combine_chunks()), k)
+        probed = hashes.probes(unit(column), occupied)
+        seen = np.concatenate(probed)
+        times = chunks[seen]
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        return _places(np.repeat(occupied[seen], times), nth, np.array([chunks[p].sum() for p in probed]))
+
+    there = vectors.select("id", "vector", F.explode(places("vector", F.xxhash64("id"))).alias("at"))
+    asked = queries.select("id", "vector", F.explode(visits("vector")).alias("at"))
+
+    def met(held: pa.Table, asking: pa.Table) -> pa.Table:
+        found = best_of(asking["id"].to_numpy(), matrix(asking["vector"]), held["id"].to_numpy(),
+                        matrix(held["vector"]), k)
         return pa.table(dict(zip(("query_id", "vec_id", "score"), found)))
 
-    key = ["bucket", "chunk", "block"]
-    found = asked.groupBy(*key).cogroup(there.groupBy(*key)).applyInArrow(
-        met, "query_id long, vec_id long, score double").distinct()
+    found = meet(there.select("id", "vector", "at.*"), asked.select("id", "vector", "at.*"), met,
+                 "query_id long, vec_id long, score double").distinct()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
