@@ -140,12 +140,10 @@ def in_steps(vector: Column, steps: int = 256) -> Column:
 
 
 def usable(rows: DataFrame) -> DataFrame:
-    """``id``, ``label`` and ``vector`` of the rows that take part."""
+    """``id``, ``label`` and ``vector`` of the rows without nulls or components that aren't finite."""
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    good = rows.where("id IS NOT NULL AND label IS NOT NULL").where(finite).select(
+    return rows.where("id IS NOT NULL AND label IS NOT NULL").where(finite).select(
         F.col("id").cast("long"), F.col("label").cast("long"), F.col("vector").cast("array<double>"))
-    usual = good.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return good.where((F.size("vector") == (usual["n"] if usual else 0)) & (F.size("vector") > 0))
 
 
 def _grown(rows: DataFrame) -> tuple[Tree, pa.Table]:
@@ -224,6 +222,9 @@ def hard_negatives(rows: DataFrame, anchors: DataFrame, positives: int = 5, nega
     ``negative_id``, ``positive_score`` and ``negative_score``.
     """
     rows, anchors = usable(rows), usable(anchors)
+    usual = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    size = usual["n"] if usual else 0
+    rows, anchors = (x.where((F.size("vector") == size) & (F.size("vector") > 0)) for x in (rows, anchors))
     tree, sample = _grown(rows)
     placed, chunks = _planted(rows, tree)
     query = "id long, label long, vector array<double>"
