@@ -1,14 +1,15 @@
 """Historical customer feature snapshots on a date grid, in one job.
 
-Looping over dates would scan the log once per instant.  Instead:
+Looping over dates would scan the log once per instant, and copying each purchase to all the windows that hold it
+would multiply the log.  Instead time is cut into panes at every edge of a window.  The log is aggregated once
+per (customer, category, pane), and a window is put together from the results of its panes:
 
-* each transaction is fanned out to the grid instants whose 30-day window
-  holds it (at most ``30 days / step + 1`` copies), and the same two-level
-  aggregation as the single-instant job, grouped by ``(customer, instant)``,
-  yields every window feature of every snapshot;
-* lifetime totals and category counts are pre-aggregated per (customer,
-  first instant that sees the row) and carried forward with a running window
-  over these small per-customer tables, so history is never fanned out.
+* counts, sums and extremes add up as they are.  Deviations do so too, once each pane knows its squared distances
+  from a value that all panes of the customer share, their mean;
+* lifetime totals and category counts are carried forward from instant to instant.
+
+Pane results are dealt by customer and stay there for all later steps.  A customer has at most one of them per
+category and pane, however many purchases they made.
 
 The result equals :func:`customer_features` at every grid instant.
 """
@@ -16,6 +17,7 @@ The result equals :func:`customer_features` at every grid instant.
 from __future__ import annotations
 
 import datetime as dt
+from math import gcd
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,9 +27,7 @@ from featurekiln.plans.customer import (
     CUSTOMER_FEATURE_COLUMNS,
     LONG_WINDOW,
     SHORT_WINDOW,
-    category_partials,
     clean_transactions,
-    combine_categories,
     finish_profile_features,
     finish_window_features,
 )
@@ -37,21 +37,12 @@ DEFAULT_END = "2026-03-31 00:00:00"
 DEFAULT_STEP = dt.timedelta(days=3)
 
 
-def _floor_div(a: Column, b: int) -> Column:
+def floor_div(a: Column, b: int) -> Column:
     return ((a - F.pmod(a, F.lit(b))) / F.lit(b)).cast("long")
 
 
-def _ceil_div(a: Column, b: int) -> Column:
-    return -_floor_div(-a, b)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Deal ``df`` evenly over the session's shuffle partitions.
-
-    The fan-out multiplies rows inside its stage, so that stage should have many even tasks, whatever
-    the sizes of the files.
-    """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def ceil_div(a: Column, b: int) -> Column:
+    return -floor_div(-a, b)
 
 
 def grid_size(start: dt.datetime, end: dt.datetime, step: dt.timedelta) -> int:
@@ -59,81 +50,101 @@ def grid_size(start: dt.datetime, end: dt.datetime, step: dt.timedelta) -> int:
     return int((end - start) // step)
 
 
+def pane_results(transactions: DataFrame, start: dt.datetime, step: dt.timedelta, as_arrived: bool) -> DataFrame:
+    """The log aggregated per customer, category, pane and first instant that counts it (``_k0``).
+
+    All window edges lie on multiples of one width.  An edge belongs to the windows on both of its sides, so it is a
+    pane of its own: even panes are edges, odd ones the time between.
+    """
+    width = gcd(to_micros(step), to_micros(LONG_WINDOW), to_micros(SHORT_WINDOW))
+    since = micros_between(ntz(start), F.col("event_timestamp"))
+    known = ceil_div(since, to_micros(step))
+    if as_arrived:
+        arrived = ceil_div(micros_between(ntz(start), F.col("created_timestamp")), to_micros(step))
+        known = F.greatest(known, arrived)
+    pane = 2 * floor_div(since, width) + F.when(F.pmod(since, F.lit(width)) == 0, 0).otherwise(1)
+    amount = F.col("amount")
+    return (clean_transactions(transactions)
+            .withColumns({"_pane": pane, "_k0": F.greatest(known, F.lit(0))})
+            .groupBy("customer_id", "merchant_category", "_pane", "_k0").agg(
+                F.count(F.lit(1)).alias("_rows"), F.count(amount).alias("_n"), F.sum(money(amount)).alias("_s"),
+                F.max(amount).alias("_max"), F.min(amount).alias("_min"), F.var_pop(amount).alias("_v"),
+                F.max("event_timestamp").alias("_last")))
+
+
 def feature_backfill(transactions: DataFrame, shoppers: DataFrame, start=DEFAULT_START,
-                     end=DEFAULT_END, step: dt.timedelta = DEFAULT_STEP) -> DataFrame:
+                     end=DEFAULT_END, step: dt.timedelta = DEFAULT_STEP, only: DataFrame | None = None,
+                     as_arrived: bool = False) -> DataFrame:
     """Union of customer feature snapshots at ``start + k * step <= end``.
 
     Each snapshot uses only transactions at or before its instant, so adding
     later rows never changes an earlier snapshot.  ``created_timestamp`` equals
     the snapshot instant.
+
+    ``only`` restricts the result to some snapshots of some customers: it holds ``customer_id`` and ``instants``,
+    an array of grid positions ``k``.  With ``as_arrived`` a snapshot leaves out transactions created after
+    its instant, as a job that ran then would have; a missing creation time counts as in time.
     """
     start_dt = dt.datetime.fromisoformat(str(start))
     end_dt = dt.datetime.fromisoformat(str(end))
-    step_us = to_micros(step)
     last_k = grid_size(start_dt, end_dt, step)
     if last_k < 0:
         raise ValueError("empty grid")
-    start_c = ntz(start_dt)
-
-    def instant(k: Column) -> Column:
-        return start_c + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (k * F.lit(step_us)) / F.lit(1e6))
-
-    tx = clean_transactions(transactions)
-    tx = tx.where(F.col("event_timestamp") <= instant(F.lit(last_k)))
-    us = micros_between(start_c, F.col("event_timestamp"))
-    first_k = F.greatest(_ceil_div(us, step_us), F.lit(0))
-    tx = tx.withColumn("_k0", first_k)
-
-    # window features: fan out to every instant whose 30-day window holds the row
-    hi = F.least(_floor_div(us + F.lit(to_micros(LONG_WINDOW)), step_us), F.lit(last_k))
-    fanned = (spread(tx.withColumn("_k1", hi).where(F.col("_k0") <= F.col("_k1")))
-              .withColumn("_k", F.explode(F.sequence(F.col("_k0"), F.col("_k1"))))
-              .withColumn("_g", instant(F.col("_k"))))
-    in_short = F.col("event_timestamp") >= F.col("_g") - F.make_dt_interval(F.lit(SHORT_WINDOW.days))
-    partials = fanned.groupBy("customer_id", "_k", "_g", "merchant_category").agg(
-        *category_partials(F.lit(True), in_short, F.col("amount"), F.col("event_timestamp")))
-    # lifetime totals and the preferred category come from the carried history below
-    windows = combine_categories(partials, ["customer_id", "_k", "_g"]).drop("_life_sum", "_life_n", "_preferred")
-
-    # Lifetime partials and category counts per (customer, category, first
-    # instant that sees the row), from one scan.  Running counts per category
-    # are reduced to the best (-count, category) per (customer, instant); the
-    # minimum is associative, so the running minimum over instants is the
-    # preferred category at every instant.
-    per = tx.groupBy("customer_id", "merchant_category", "_k0").agg(
-        F.count(F.lit(1)).alias("_c"), F.sum(money(F.col("amount"))).alias("_ls"),
-        F.count("amount").alias("_ln"))
+    width = gcd(to_micros(step), to_micros(LONG_WINDOW), to_micros(SHORT_WINDOW))
+    stride, long, short = (2 * to_micros(x) // width for x in (step, LONG_WINDOW, SHORT_WINDOW))
+
+    panes = pane_results(transactions, start_dt, step, as_arrived).where(F.col("_k0") <= last_k)
+    if only is not None:
+        panes = panes.join(only, "customer_id")
+
+    # Window features: every pane goes to the instants whose 30-day window holds it.
+    n, s = F.col("_n"), F.col("_s").cast("double")
+    own = Window.partitionBy("customer_id")
+    centre = F.sum("_s").over(own).cast("double") / F.sum("_n").over(own)
+    held = F.when(F.col("_k0") <= F.col("_k1"), F.sequence("_k0", "_k1"))
+    centred = (panes.withColumn("_k1", F.least(floor_div(F.col("_pane") + long, stride), F.lit(last_k)))
+               .withColumn("_from", s / n - F.when(n > 0, centre))
+               .select("*", F.explode(held if only is None else F.array_intersect(held, "instants")).alias("_k")))
+    recent = F.col("_pane") >= F.col("_k") * stride - short
+    windows = (centred.groupBy("customer_id", "_k", "merchant_category").agg(
+        F.sum("_n").alias("_n30"), F.sum("_s").alias("_s30"), F.max("_max").alias("_max30"), F.min("_min").alias("_min30"),
+        F.sum(n * F.col("_from")).alias("_off"), F.sum(n * (F.col("_v") + F.col("_from") * F.col("_from"))).alias("_sq"),
+        F.max("_last").alias("_last30"), F.sum(F.when(recent, n).otherwise(0)).alias("_n7"),
+        F.sum(F.when(recent, F.col("_s"))).alias("_s7"))
+        .groupBy("customer_id", "_k").agg(
+            *[F.sum(c).alias(c) for c in ("_n30", "_s30", "_n7", "_s7", "_off", "_sq")],
+            *[F.max(c).alias(c) for c in ("_max30", "_last30")], F.min("_min30").alias("_min30"),
+            F.count("merchant_category").alias("_u30"))
+        .withColumn("_m2", F.col("_sq") - F.try_divide(F.col("_off") * F.col("_off"), F.col("_n30").cast("double"))))
+
+    # Lifetime totals and category counts per (customer, category, first instant that counts the row).  Running
+    # counts per category are reduced to the best (-count, category) per (customer, instant); the minimum is
+    # associative, so the running minimum over instants is the preferred category at every instant.
+    per = panes.groupBy("customer_id", "merchant_category", "_k0").agg(
+        F.sum("_rows").alias("_c"), F.sum("_s").alias("_ls"), F.sum("_n").alias("_ln"))
     w_cat = (Window.partitionBy("customer_id", "merchant_category").orderBy("_k0")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     per = per.withColumn("_pk", F.when(F.col("merchant_category").isNotNull(), F.struct(
         (-F.sum("_c").over(w_cat)).alias("neg"), F.col("merchant_category").alias("cat"))))
     history = per.groupBy("customer_id", "_k0").agg(F.sum("_ls").alias("_ls"), F.sum("_ln").alias("_ln"),
                                                     F.min("_pk").alias("_pk"))
-    pk_type = history.schema["_pk"].dataType
-    ls_type = history.schema["_ls"].dataType
-    # Active snapshots carry their window partials packed in one struct; the
-    # running window over (customer, instant) adds lifetime totals and the
-    # preferred category.  Per customer it holds at most two rows per grid
-    # instant, however hot the customer is.
-    active = windows.where(F.col("_rows30") > 0)
-    packed = F.struct(*[F.col(c) for c in active.columns if c not in ("customer_id", "_k")]).alias("_win")
-    win_type = active.select(packed).schema["_win"].dataType
-    marks = (active.select("customer_id", F.col("_k").alias("_kk"), F.lit(1).alias("_side"), packed,
-                           F.lit(None).cast(ls_type).alias("_ls"), F.lit(None).cast("long").alias("_ln"),
-                           F.lit(None).cast(pk_type).alias("_pk"))
-             .unionByName(history.select("customer_id", F.col("_k0").alias("_kk"), F.lit(0).alias("_side"),
-                                         F.lit(None).cast(win_type).alias("_win"), "_ls", "_ln", "_pk")))
+    # Snapshots carry their window results packed in one struct; the running window over (customer, instant)
+    # adds lifetime totals and the preferred category.  Per customer it holds at most two rows per grid instant.
+    packed = F.struct(*[F.col(c) for c in windows.columns if c not in ("customer_id", "_k", "_off", "_sq")]).alias("_win")
+    marks = (windows.select("customer_id", F.col("_k").alias("_kk"), F.lit(1).alias("_side"), packed)
+             .unionByName(history.select("customer_id", F.col("_k0").alias("_kk"), F.lit(0).alias("_side"), "_ls", "_ln",
+                                         "_pk"), allowMissingColumns=True))
     w_run = (Window.partitionBy("customer_id").orderBy("_kk", "_side")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = (marks.select("customer_id", "_side", "_win",
+    carried = (marks.select("customer_id", "_kk", "_side", "_win",
                             F.sum("_ls").over(w_run).alias("_life_sum"),
                             F.coalesce(F.sum("_ln").over(w_run), F.lit(0)).alias("_life_n"),
                             F.min("_pk").over(w_run)["cat"].alias("_preferred"))
                .where(F.col("_side") == 1)
-               .select("customer_id", "_win.*", "_life_sum", "_life_n", "_preferred"))
+               .select("customer_id", "_kk", "_win.*", "_life_sum", "_life_n", "_preferred"))
 
     joined = carried.join(shoppers.select("customer_id", "signup_date", "segment"), "customer_id", "left")
-    g = F.col("_g")
+    g = ntz(start_dt) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.col("_kk") * F.lit(to_micros(step)) / F.lit(1e6))
     return joined.select(
         "customer_id", g.alias("event_timestamp"), g.alias("created_timestamp"),
         *finish_window_features(g), *finish_profile_features(g),
