@@ -3,8 +3,8 @@
 The online store keeps one latest-value table per feature view; a push targets
 one view and leaves the others untouched.  Each micro-batch merges its rows
 into the view's table (newest event time, then creation time, wins; an older
-late row never replaces a newer one) and commits a new version tagged with the
-batch id.  The offline history receives each batch under its own
+late row never replaces a newer one), which rewrites only the buckets of its keys,
+and commits a new version tagged with the batch id.  The offline history receives each batch under its own
 ``batch_id`` partition, which a replay overwrites instead of duplicating.
 """
 
@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekiln.operators.latest import upsert_latest
 from featurekiln.sources.sinks import VersionedTable, overwrite_partitions
 from featurekiln.streaming.source import read_stream, run_until_caught_up, stream_path
 
@@ -30,8 +29,7 @@ def apply_to_online(batch: DataFrame, batch_id: int, table: VersionedTable, keys
     head, done = table.state(tag)
     if done:
         return
-    current = table.read(head["version"]) if head is not None else None
-    table.commit(upsert_latest(current, batch, list(keys)), tag=tag, head=head)
+    table.merge(batch, keys, tag=tag, head=head)
 
 
 def append_to_history(batch: DataFrame, batch_id: int, history_path: str) -> None:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from featurekiln.sources.tables import SCHEMAS, stored_schema
+from featurekiln.sources.tables import SCHEMAS, no_files, stored_schema
 
 
 def stream_path(root: str, name: str) -> str:
@@ -15,11 +15,6 @@ def stream_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
-def no_files(error: AnalysisException) -> bool:
-    """Whether a read failed only because nothing has been written there yet."""
-    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
-
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None,
                 partial: bool = False) -> DataFrame:
     """Stream the files at ``path`` with the declared schema of table ``name``.

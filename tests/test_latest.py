@@ -77,3 +77,43 @@ def test_push_leaves_other_views_unchanged(spark, tmp_path):
     assert profile.head()["version"] == 0
     assert [tuple(r) for r in profile.read().collect()] == [("A", 9.0)]
     assert _values(online_table(spark, root).read()) == {"A": 1.0}
+
+
+def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    import os
+
+    def buckets():
+        return {(v, b) for v in os.listdir(tmp_path) if v[0] == "v" for b in os.listdir(tmp_path / v) if b[0] == "_" and "=" in b}
+
+    table = VersionedTable(spark, str(tmp_path))
+    at = D(2026, 3, 1)
+    table.merge(_rows(spark, [(f"C{i}", at, at, float(i)) for i in range(100)]), ["customer_id"], buckets=8)
+    first = buckets()
+    assert len(first) == 8
+    one = _rows(spark, [("C7", D(2026, 3, 2), at, -7.0), ("C7", D(2026, 2, 2), at, 0.0), (None, at, at, 1.0)])
+    table.merge(one, ["customer_id"])
+    assert len(buckets() - first) == 1
+    assert _values(table.read()) == {f"C{i}": float(i) for i in range(100)} | {"C7": -7.0}
+    assert _values(table.read(0))["C7"] == 7.0
+    table.merge(one.withColumn("value", one.value - 1).withColumn("created_timestamp", one.event_timestamp), ["customer_id"])
+    table.merge(one.limit(0), ["customer_id"])
+    # What only older versions need is gone: one bucket replaced twice, seven never.
+    assert len(buckets()) == 8 and table.head()["version"] == 3
+    table.merge(one, ["customer_id"], combine=lambda current, gone: current.join(gone, "customer_id", "left_anti"))
+    assert "C7" not in _values(table.read()) and len(_values(table.read())) == 99
+
+
+def test_merge_into_a_whole_version(spark, tmp_path):
+    table, at = VersionedTable(spark, str(tmp_path)), D(2026, 3, 1)
+    table.commit(_rows(spark, [("A", at, at, 1.0), ("B", at, at, 2.0)]))
+    table.merge(_rows(spark, [("B", at, D(2026, 3, 2), 3.0)]), ["customer_id"])
+    assert _values(table.read()) == {"A": 1.0, "B": 3.0}
+
+
+def test_unreadable_commit_log_is_no_empty_table(spark, tmp_path):
+    import pytest
+
+    (tmp_path / "_commits").mkdir()
+    (tmp_path / "_commits" / "part-0.parquet").write_text("no parquet")
+    with pytest.raises(Exception):
+        VersionedTable(spark, str(tmp_path)).commit(_rows(spark, []))
