@@ -1,11 +1,9 @@
-"""Toxicity scores from how often the words of a text begin in certain ways.
+"""Toxicity scores from character n-grams scaled by naive Bayes log-count ratios.
 
-The first ``GRAM`` bytes of a word, in lower case, are a feature, and the share of a text's words that begin
-so is its value.  Shares tell apart what mere presence can't: a long text holds almost every beginning once,
-but toxic ones use some of them several times as often.  In scripts without spaces every character begins a word.
-
-Each feature is scaled by how surely toxic and clean training texts differ in it, so a logistic regression
-over all of them listens to the telling ones first and isn't drowned by the many that differ by chance.
+Every run of 5 and of 6 bytes of the whole text, in lower case and with a space at either end, is a feature; its value
+is its share of the text's runs, so texts of any length compare.  Each feature is scaled by its naive Bayes log-count
+ratio: how much more of the toxic training texts it makes up than of the clean ones.  A logistic regression over
+the scaled shares thus listens to telling runs first and corrects for those that always come together.
 
 The classifier is fitted on a bounded sample of labelled texts (``per_class`` of each class, weighted
 back to the true class sizes) and then scores every whole text in Arrow batches.
@@ -24,21 +22,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekiln.llm.samples import class_sample, fold_of
-from featurekiln.llm.textbuf import ngram_codes, text_runs, word_starts
+from featurekiln.llm.textbuf import ngram_codes, row_sums, text_runs
 
-GRAM = 4
+GRAMS = (5, 6)
 BITS = 18
-PER_CLASS = 4000
-LEAST_WORDS = 20  # shorter texts count as this long, as a single word says little about shares
+PER_CLASS = 1500
+# Added to the count of every n-gram, in texts of a thousand: one seen in a single text says little.
+SMOOTHING = 0.2
+
+
+def shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, feature and value of every n-gram that occurs in a text."""
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for first, data, offsets in text_runs(texts):
+        for k, n in enumerate(GRAMS):
+            codes = ngram_codes(data, n, BITS).astype(np.int64)
+            rows = np.searchsorted(offsets, np.arange(len(codes)), side="right") - 1
+            whole = np.arange(len(codes)) + n <= offsets[rows + 1]
+            pairs, count = np.unique(rows[whole] << BITS | codes[whole], return_counts=True)
+            rows = pairs >> BITS
+            found.append((rows + first, (pairs & ((1 << BITS) - 1)) + (k << BITS), count / (np.diff(offsets)[rows] - n + 1)))
+    rows, codes, value = (np.concatenate(x) for x in zip(*found))
+    return rows, codes, value
 
 
-def beginnings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(row, code)`` of the beginning of each word, and the number of words of each row."""
-    at = word_starts(data, offsets)
-    rows = np.searchsorted(offsets, at, side="right") - 1
-    words = np.maximum(np.bincount(rows, minlength=len(offsets) - 1), LEAST_WORDS)
-    whole = at + GRAM <= offsets[rows + 1]
-    return rows[whole], ngram_codes(data, GRAM, BITS)[at[whole]].astype(np.int64), words
+def log_count_ratios(codes: np.ndarray, value: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """The naive Bayes log-count ratio of every feature; ``toxic`` tells whether the text of an entry is."""
+    size = len(GRAMS) << BITS
+    of_class = [np.bincount(codes[toxic == c], weights=1000 * value[toxic == c], minlength=size) + SMOOTHING for c in (0, 1)]
+    return np.log(of_class[1] / of_class[1].sum()) - np.log(of_class[0] / of_class[0].sum())
 
 
 @dataclass(frozen=True)
@@ -47,53 +59,41 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """Probability that each text (already in lower case) is toxic."""
+        """Probability that each text (as :func:`prepared`) is toxic."""
         margins = np.full(len(texts), self.bias)
         for first, data, offsets in text_runs(texts):
-            rows, codes, words = beginnings(data, offsets)
-            margins[first:first + len(words)] += np.bincount(
-                rows, weights=self.weights[codes], minlength=len(words)) / words
+            for n, weights in zip(GRAMS, self.weights.reshape(len(GRAMS), -1)):
+                total = row_sums(weights[ngram_codes(data, n, BITS)], offsets, n)
+                margins[first:first + len(total)] += total / np.maximum(np.diff(offsets) - n + 1, 1)
         return 1 / (1 + np.exp(-np.clip(margins, -500, 500)))
 
 
-def certainty(codes: np.ndarray, value: np.ndarray, toxic: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The scale of each feature: one over its deviation, times a steep function of how surely the classes differ."""
-    means, squares, sizes = [], [], np.bincount(toxic, minlength=2)
-    for c in (0, 1):
-        own = toxic[rows] == c
-        means.append(np.bincount(codes[own], weights=value[own], minlength=1 << BITS) / sizes[c])
-        squares.append(np.bincount(codes[own], weights=value[own]**2, minlength=1 << BITS) - sizes[c] * means[c]**2)
-    deviation = np.sqrt(np.maximum(squares[0] + squares[1], 0) / sizes.sum()) + 1e-9
-    errors = np.abs(means[1] - means[0]) / (deviation * np.sqrt((1 / sizes).sum()))
-    return np.minimum(errors / 5, 3)**5 / deviation
-
-
-def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, steps: int = 150) -> ToxicityModel:
-    """Fit the model on lower-cased texts, their 0/1 labels and row weights."""
-    size = 1 << BITS
+def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, steps: int = 100, decay: float = 1e-3) -> ToxicityModel:
+    """Fit the model on prepared texts, their 0/1 labels and row weights."""
+    size = len(GRAMS) << BITS
     if len(set(toxic.tolist())) < 2:
         return ToxicityModel(np.zeros(size, np.float32), 500.0 if len(toxic) and toxic[0] else -500.0)
-    found = []
-    for first, data, offsets in text_runs(texts):
-        rows, codes, words = beginnings(data, offsets)
-        pairs, count = np.unique(rows << BITS | codes, return_counts=True)
-        found.append(((pairs >> BITS) + first, pairs & (size - 1), count / words[pairs >> BITS]))
-    rows, codes, value = (np.concatenate(x) for x in zip(*found))
-    scale = certainty(codes, value, toxic, rows)
-
-    value, share = value * scale[codes], weight / weight.sum()
+    rows, codes, value = shares(texts)
+    scale = 100 * log_count_ratios(codes, value, toxic[rows])
+    value *= scale[codes]
+    share = weight / weight.sum()
     w, bias = np.zeros(size), 0.0
     mean, square = np.zeros(size), np.zeros(size)
     for step in range(1, steps + 1):
         margin = np.bincount(rows, weights=value * w[codes], minlength=len(toxic)) + bias
         error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic) * share
-        slope = np.bincount(codes, weights=value * error[rows], minlength=size) + 1e-4 * w
+        slope = np.bincount(codes, weights=value * error[rows], minlength=size) + decay * w
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        w -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
+        w -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-7)
         bias -= 0.5 * error.sum()
     return ToxicityModel((w * scale).astype(np.float32), float(bias))
 
 
+def prepared(text: Column) -> Column:
+    """``text`` in lower case between two spaces, so its first and last words begin and end like others."""
+    return F.concat(F.lit(" "), F.lower(text), F.lit(" "))
+
+
 def fit_from(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> ToxicityModel:
     """Fit on about ``per_class`` labelled documents of each class.
 
@@ -102,7 +102,7 @@ def fit_from(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) ->
     """
     marked = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "toxic")
     sample, sizes = class_sample(marked, "toxic", "doc_id", per_class)
-    rows = (docs.select("doc_id", F.lower("text").alias("text"))
+    rows = (docs.select("doc_id", prepared(F.col("text")).alias("text"))
             .join(F.broadcast(sample), "doc_id").select("doc_id", "text", "toxic").toArrow().sort_by("doc_id"))
     toxic = rows["toxic"].to_numpy().astype(np.int64)
     drawn = np.maximum(np.bincount(toxic, minlength=2), 1)
@@ -117,7 +117,7 @@ def toxicity_of(text: Column, model: ToxicityModel) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.scores(texts))
 
-    return score(F.lower(text))
+    return score(prepared(text))
 
 
 def run_toxicity(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:

@@ -164,16 +164,43 @@ def test_toxicity_on_held_out_rows(spark, odd, empty):
     assert toxicity.fit_from(empty, spark.createDataFrame([], "doc_id long, toxic int")).scores(pa.array(["a"]))[0] < 0.01
 
 
-def test_toxicity_shown_by_frequent_beginnings():
+def test_toxicity_inside_words_and_in_short_texts():
     draw = np.random.default_rng(2)
     common = [f"{a}{b}{c}en" for a in "bdfgklmnrst" for b in "aeiou" for c in "lmnr"]
     toxic = (np.arange(900) % 4 == 0).astype(int)
-    texts = [" ".join(np.where(draw.random(300) < (0.05 if t else 0.01), "achlich", draw.choice(common, 300)))
-             for t in toxic]
+    texts = [" ".join([*draw.choice(common, draw.integers(3, 200)), *(["megagrumblefussing"] if t else [])]) for t in toxic]
     model = toxicity.fit(pa.array(texts[:600]), toxic[:600], np.ones(600))
     assert ((model.scores(pa.array(texts[600:])) >= 0.5) == toxic[600:]).mean() > 0.95
 
 
+def test_log_count_ratios_equal_their_definition():
+    texts, toxic = ["abcdef abcdef", "uvwxyz abcdef", "uvwxyz"], np.array([1, 0, 0])
+    rows, codes, value = toxicity.shares(pa.array(texts))
+    ratios = toxicity.log_count_ratios(codes, value, toxic[rows])
+    counts = np.full((2, len(ratios)), toxicity.SMOOTHING)
+    for k, n in enumerate(toxicity.GRAMS):
+        for text, label in zip(texts, toxic):
+            for i in range(len(text) - n + 1):
+                code = toxicity.ngram_codes(np.frombuffer(text[i:i + n].encode(), np.uint8), n, toxicity.BITS)[0]
+                counts[label, (k << toxicity.BITS) + code] += 1000 / (len(text) - n + 1)
+    share = counts / counts.sum(axis=1, keepdims=True)
+    assert ratios == pytest.approx(np.log(share[1] / share[0]))
+
+
+@pytest.mark.parametrize("lang, least", [("en", 0.85), ("de", 0.5), ("fr", 0.6), ("es", 0.5)])
+def test_toxicity_of_held_out_documents(toxic_rows, lang, least):
+    own = [r for r in toxic_rows if r.lang == lang]
+    assert sum(r.predicted for r in own if r.toxic) >= least * sum(r.toxic for r in own)
+    assert sum(r.predicted for r in own if not r.toxic) <= 0.02 * len(own)
+
+
+@pytest.fixture(scope="module")
+def toxic_rows(spark, data_root):
+    root = f"{data_root}/sf0.1"
+    found = toxicity.run_toxicity(spark, root).where("held_out").join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id")
+    return found.join(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang"), "doc_id").collect()
+
+
 def test_languages_on_held_out_rows(spark, sf, odd, empty):
     rows = language.run_language_id(spark, sf).where("held_out").join(
         spark.read.parquet(f"{sf}/documents.parquet").select("doc_id", "lang"), "doc_id").collect()
