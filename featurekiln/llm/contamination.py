@@ -6,8 +6,10 @@ Tiling then marks the longest match whose words are still free on both sides, ag
 free match of ``TILE`` words is left.  An item counts as leaked if tiles cover at least ``COVERAGE`` of its
 words, in whatever order they stand in the text.
 
-The index of benchmark items is sent to the tasks in blocks of at most ``BLOCK_CHARS`` characters, so its
-size is bounded however large the benchmark is; the texts themselves are never shuffled.
+The index of benchmark items is sent to the tasks.  A benchmark of more than ``BLOCK_CHARS`` characters is taken
+block by block, each in a job of its own, so neither the driver nor a task ever holds more than one block.  The
+texts themselves are never shuffled.  Seeds are paired in runs of bounded size, also where a text or an item says
+the same thing over and over.
 
 Null and empty texts hold no leak.  Items that are null or shorter than ``TILE`` words are no evidence and
 never match.  Items with equal text are each reported.
@@ -16,6 +18,7 @@ never match.  Items with equal text are each reported.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -23,11 +26,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurekiln.llm.store import stored
 from featurekiln.llm.textbuf import text_runs, word_hashes
 
 TILE = 5
 COVERAGE = 0.5
 BLOCK_CHARS = 1 << 24
+PAIRS = 1 << 19
 LEAKS = "array<struct<item_id:long,coverage:double,tiles:int>>"
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -43,12 +48,15 @@ def rolling(words: np.ndarray, tile: int) -> np.ndarray:
     return (total ^ (total >> np.uint64(29))) * _BASE
 
 
-def tile(matches: list[tuple[int, int, int]], shortest: int) -> tuple[int, int]:
-    """Words covered and tiles used by greedy tiling of ``(text position, item position, length)`` matches."""
+def tile(matches: list[tuple[int, int, int]], shortest: int, size: int) -> tuple[int, int]:
+    """Words covered and tiles used by greedy tiling of ``(text position, item position, length)`` matches.
+
+    ``size`` is the length of the item.
+    """
     heap = [(-length, i, j) for i, j, length in matches]
     heapify(heap)
     text_used, item_used, tiles = set(), set(), 0
-    while heap:
+    while heap and len(item_used) <= size - shortest:
         length, i, j = heappop(heap)
         free = [i + n not in text_used and j + n not in item_used for n in range(-length)]
         if all(free):
@@ -101,66 +109,92 @@ class BenchmarkIndex:
             words, _, rows = word_hashes(data, offsets)
             seeds = rolling(words, self.shortest)
             at = np.flatnonzero(self.hint[seeds >> np.uint64(42)])
+            at = at[at + self.shortest <= rows[np.searchsorted(rows, at, side="right")]]
             low = np.searchsorted(self.hashes, seeds[at], side="left")
             count = np.searchsorted(self.hashes, seeds[at], side="right") - low
-            which = np.repeat(np.arange(len(at)), count)
-            entry = low[which] + np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count)
-            at = at[which]
-            row = np.searchsorted(rows, at, side="right") - 1
-            whole = at + self.shortest <= rows[row + 1]
-            for (text, item), matches in self._matches(row[whole], at[whole], entry[whole]).items():
-                covered, tiles = tile(matches, self.shortest)
+            at, low, count = at[count > 0], low[count > 0], count[count > 0]
+            for (text, item), matches in self._matches(rows, at, low, count).items():
+                covered, tiles = tile(matches, self.shortest, int(self.lengths[item]))
                 if covered >= self.coverage * self.lengths[item]:
                     found[first + text].append({"item_id": self.ids[item], "tiles": tiles,
                                                 "coverage": covered / float(self.lengths[item])})
         return [sorted(x, key=lambda leak: leak["item_id"]) for x in found]
 
-    def _matches(self, row: np.ndarray, at: np.ndarray, entry: np.ndarray) -> dict:
-        """Seeds on one diagonal of a text and an item, joined into matches as long as they go."""
-        item, place = self.items[entry], self.places[entry]
-        order = np.lexsort((at, at - place, item, row))
-        row, item, place, at = row[order], item[order], place[order], at[order]
-        new = np.ones(len(at), bool)
-        new[1:] = ((np.diff(row) != 0) | (np.diff(item) != 0) | (np.diff(at) != 1) | (np.diff(place) != 1))
-        begin = np.flatnonzero(new)
-        length = np.diff(np.append(begin, len(at))) + self.shortest - 1
+    def _matches(self, rows: np.ndarray, at: np.ndarray, low: np.ndarray, count: np.ndarray) -> dict:
+        """Matches of each text and item: seeds on one diagonal, joined as long as they go.
+
+        The seed at ``at`` equals the ``count`` index entries from ``low`` on.
+        """
+        parts = [np.empty((5, 0), np.int64)]
+        run = np.cumsum(count) // PAIRS
+        for own in np.split(np.arange(len(at)), np.flatnonzero(np.diff(run)) + 1):
+            times = count[own]
+            entry = np.repeat(low[own] - np.cumsum(times) + times, times) + np.arange(times.sum())
+            begin = np.repeat(at[own], times)
+            row = np.searchsorted(rows, begin, side="right") - 1
+            parts.append(_joined(np.stack([row, self.items[entry], begin - self.places[entry], begin, np.ones_like(begin)])))
         matches = defaultdict(list)
-        for r, k, i, j, n in zip(*(x[begin].tolist() for x in (row, item, at, place)), length.tolist()):
-            matches[r, k].append((i, j, n))
+        for row, item, shift, begin, seeds in _joined(np.concatenate(parts, axis=1)).T.tolist():
+            matches[row, item].append((begin, begin - shift, seeds + self.shortest - 1))
         return matches
 
 
-def benchmark_leaks(text: Column, benchmark: DataFrame, shortest: int = TILE, coverage: float = COVERAGE,
-                    block_chars: int = BLOCK_CHARS) -> Column:
-    """The items of ``benchmark(item_id, text)`` that ``text`` leaks, as an array column of :data:`LEAKS`."""
+def _joined(pieces: np.ndarray) -> np.ndarray:
+    """Joins pieces ``(text, item, diagonal, begin, seeds)`` that follow each other on a diagonal."""
+    pieces = pieces[:, np.lexsort(pieces[3::-1])]
+    row, item, shift, begin, seeds = pieces
+    new = np.ones(len(row), bool)
+    new[1:] = (np.diff(pieces[:3], axis=1) != 0).any(axis=0) | (begin[1:] != begin[:-1] + seeds[:-1])
+    first = np.flatnonzero(new)
+    total = np.add.reduceat(seeds, first) if len(first) else seeds
+    return np.concatenate([pieces[:4, first], total[None]])
+
+
+def _finder(index: BenchmarkIndex) -> Callable[[Column], Column]:
+    kind = pa.list_(pa.struct({"item_id": pa.int64(), "coverage": pa.float64(), "tiles": pa.int32()}))
+
+    @F.arrow_udf(LEAKS)
+    def find(texts: pa.Array) -> pa.Array:
+        return pa.array(index.leaks(texts), kind)
+
+    find = find.asNondeterministic()
+    return lambda text: find(F.lower(text))
+
+
+def _blocks(benchmark: DataFrame, shortest: int, coverage: float, block_chars: int) -> Iterator[Callable[[Column], Column]]:
+    """For each block of ``benchmark(item_id, text)``, what makes the leaks of a text column (:data:`LEAKS`)."""
     items = benchmark.where("text IS NOT NULL AND item_id IS NOT NULL").select(
         F.col("item_id").cast("long"), F.lower("text").alias("text"))
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-chars // block_chars)
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow().sort_by("item_id")
+        yield _finder(BenchmarkIndex(rows["item_id"].to_pylist(), rows["text"].combine_chunks(), shortest, coverage))
 
-    def leaks_of(block: int) -> Column:
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow().sort_by("item_id")
-        index = BenchmarkIndex(rows["item_id"].to_pylist(), rows["text"].combine_chunks(), shortest, coverage)
-
-        @F.arrow_udf(LEAKS)
-        def find(texts: pa.Array) -> pa.Array:
-            kind = pa.list_(pa.struct({"item_id": pa.int64(), "coverage": pa.float64(), "tiles": pa.int32()}))
-            return pa.array(index.leaks(texts), kind)
-
-        return find.asNondeterministic()(F.lower(text))
 
-    return F.concat(*map(leaks_of, range(blocks))) if blocks else F.array().cast(LEAKS)
+def find_leaks(docs: DataFrame, benchmark: DataFrame, shortest: int = TILE, coverage: float = COVERAGE,
+               block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """``doc_id``, ``item_id``, ``coverage`` and ``tiles`` of every item of ``benchmark`` that a text leaks."""
+    found = None
+    for leaks_of in _blocks(benchmark, shortest, coverage, block_chars):
+        part = stored(docs.select("doc_id", F.explode(leaks_of(F.col("text"))).alias("leak")).select("doc_id", "leak.*"), "leaks")
+        found = part if found is None else found.unionByName(part)
+    if found is None:
+        return docs.select("doc_id", F.explode(F.array().cast(LEAKS)).alias("leak")).select("doc_id", "leak.*")
+    return found
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def without_leaks(docs: DataFrame, benchmark: DataFrame, shortest: int = TILE, coverage: float = COVERAGE,
+                  block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``docs`` without rows whose text leaks an item of ``benchmark``."""
-    found = docs.select(F.struct("*").alias("row"), benchmark_leaks(F.col("text"), benchmark).alias("leaks"))
-    return found.where(F.size("leaks") == 0).select("row.*")
+    left, more = docs, False
+    for leaks_of in _blocks(benchmark, shortest, coverage, block_chars):
+        left = stored(left, "unleaked") if more else left
+        found = left.select(F.struct("*").alias("row"), leaks_of(F.col("text")).alias("leaks"))
+        left, more = found.where(F.size("leaks") == 0).select("row.*"), True
+    return left
 
 
 def run_decontamination(spark: SparkSession, root: str) -> DataFrame:
     """Every document that leaks a benchmark item, with the item and how much of it is covered."""
-    docs = spark.read.parquet(f"{root}/documents.parquet")
-    benchmark = spark.read.parquet(f"{root}/benchmark.parquet")
-    found = docs.select("doc_id", F.explode(benchmark_leaks(F.col("text"), benchmark)).alias("leak"))
-    return found.select("doc_id", "leak.item_id", "leak.coverage", "leak.tiles")
+    return find_leaks(spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/benchmark.parquet"))

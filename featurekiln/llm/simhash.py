@@ -35,6 +35,7 @@ from featurekiln.llm.store import stored
 SHINGLE = 4
 MAX_BITS = 4
 GROUP = 1000
+COMMON = 1000
 _HASHES = 1 << 15
 _COMPARED = 1 << 21
 
@@ -179,20 +180,33 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     """``doc_id``, ``fp`` and ``component_id`` of every row of ``docs(doc_id, text)``."""
     prints = stored(docs.select(F.col("doc_id").cast("long"), simhash(F.col("text"), shingle).alias("fp")),
                     "fingerprints")
-    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("node"))
+    distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("node"), F.count("*").alias("n")), "distinct")
     roots = connected_components(fingerprint_links(distinct.where("node IS NOT NULL"), max_bits))
     component = (distinct.join(roots, "node", "left")
-                 .select("fp", F.coalesce("root", "node").alias("component_id")))
-    return prints.join(component, "fp").select("doc_id", "fp", "component_id")
+                 .select("fp", F.coalesce("root", "node").alias("component_id"), "n"))
+    # At most COMMON fingerprints can each hold more than that share of all rows.  They are sent to every task, so the
+    # many rows of one of them never meet in one.
+    common = F.col("n") * COMMON > prints.count()
+    often, seldom = (stored(component.where(c).drop("n"), "components") for c in (common, ~common))
+    return (prints.join(F.broadcast(often), "fp")
+            .unionByName(prints.join(F.broadcast(often.select("fp")), "fp", "left_anti").join(seldom, "fp"))
+            .select("doc_id", "fp", "component_id"))
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with only the document of the smallest ``doc_id`` of each near-duplicate group.
+    """One row of each near-duplicate group of ``docs``: of the smallest ``doc_id``, then by a hash of the text.
 
-    Rows without an id are kept.
+    Groups are made of rows, not of ids, so a repeated id neither takes another text with it nor keeps a copy.  A
+    row without an id stays only if no row of its group has one.
     """
-    extra = near_duplicates(docs, shingle, max_bits).where("doc_id <> component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("at"), simhash(F.col("text"), shingle).alias("fp"),
+                              F.struct("*").alias("row")), "fingerprinted")
+    order = F.struct(F.col("row.doc_id").isNull(), F.col("row.doc_id"), F.xxhash64("row.text"), F.col("at").alias("at"))
+    distinct = stored(rows.groupBy("fp").agg(F.min(order).alias("first")), "distinct")
+    roots = connected_components(fingerprint_links(distinct.select("fp", F.col("fp").alias("node")), max_bits))
+    first = (distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
+             .groupBy(F.coalesce("root", "fp")).agg(F.min("first").alias("first")).select("first.at"))
+    return rows.join(first, "at", "left_semi").select("row.*")
 
 
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -60,23 +60,12 @@ def row_sums(values: np.ndarray, offsets: np.ndarray, n: int) -> np.ndarray:
     return total[ends] - total[starts]
 
 
-def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where each word begins; in East and South-East Asian scripts, every character begins one."""
-    inside = _WORD[data]
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
-    first = offsets[:-1][offsets[:-1] < len(data)]
-    begins[first] |= inside[first]
-    after = np.concatenate((data[1:], data[:1]))
-    begins |= (data >= 0xE3) | ((data == 0xE0) & (after >= 0xB8) & (after <= 0xBB))
-    return np.flatnonzero(begins)
-
-
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A 64-bit hash of each word, where it ends, and the first word of each row (one more for the end).
 
     Words are runs of letters and digits; of other scripts, Latin-1 signs, general and CJK punctuation
-    separate words and everything else belongs to them.
+    separate words and everything else belongs to them.  In scripts written without spaces (Chinese, Japanese,
+    Thai, Lao) every character is a word.
     """
     inside = _WORD[data]
     after = np.concatenate((data[1:], [0]))
@@ -87,6 +76,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     begins[offsets[:-1][offsets[:-1] < len(data)]] |= inside[offsets[:-1][offsets[:-1] < len(data)]]
+    alone = ((data >= 0xE3) & (data <= 0xE9)) | ((data == 0xE0) & (after >= 0xB8) & (after <= 0xBB)) | (data == 0xF0)
+    begins |= alone & inside
     starts = np.flatnonzero(begins)
     finish = inside.copy()
     finish[:-1] &= ~inside[1:] | begins[1:]

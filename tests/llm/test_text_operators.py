@@ -113,14 +113,63 @@ def test_leaks_are_found_in_any_order(spark, odd, empty):
     items = spark.createDataFrame([(7, " ".join(passage)), (8, "too short"), (9, None)], "item_id long, text string")
     moved = " ".join(passage[12:]) + " and then, " + " ".join(passage[:12]).upper()
     docs = spark.createDataFrame([(1, moved), (2, "lead in " + " ".join(passage[:8])), (3, None)], "doc_id long, text string")
-    found = docs.select("doc_id", F.explode(contamination.benchmark_leaks(F.col("text"), items)).alias("leak")).collect()
-    assert [(r.doc_id, r.leak.item_id, r.leak.coverage, r.leak.tiles) for r in found] == [(1, 7, 1.0, 2)]
+    assert [tuple(r) for r in contamination.find_leaks(docs, items).collect()] == [(1, 7, 1.0, 2)]
     assert {r.doc_id for r in contamination.without_leaks(docs, items).collect()} == {2, 3}
     assert contamination.without_leaks(odd, items).count() == len(ODD)
     assert contamination.without_leaks(odd, items.limit(0)).count() == len(ODD)
     assert contamination.without_leaks(empty, items).count() == 0
 
 
+def tiled(text: list[str], item: list[str], shortest: int) -> int:
+    """Words of ``item`` covered by marking the longest free common run again and again."""
+    used, covered = [False] * len(text), [False] * len(item)
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(text)):
+            for j in range(len(item)):
+                n = 0
+                while (i + n < len(text) and j + n < len(item) and text[i + n] == item[j + n]
+                       and not used[i + n] and not covered[j + n]):
+                    n += 1
+                best = max(best, (n, -i, -j))
+        n, i, j = best[0], -best[1], -best[2]
+        if n < shortest:
+            return sum(covered)
+        used[i:i + n] = covered[j:j + n] = [True] * n
+
+
+@pytest.mark.parametrize("pairs", [1 << 19, 3])
+def test_tiling_equals_brute_force(monkeypatch, pairs):
+    monkeypatch.setattr(contamination, "PAIRS", pairs)
+    draw = np.random.default_rng(9)
+    items = [draw.choice(list("abc"), draw.integers(5, 25)).tolist() for _ in range(12)]
+    texts = [draw.choice(list("abc"), 40).tolist() for _ in range(12)]
+    index = contamination.BenchmarkIndex([*range(12)], pa.array([" ".join(x) for x in items]), 5, 0.01)
+    for text, leaks in zip(texts, index.leaks(pa.array([" ".join(x) for x in texts]))):
+        found = {leak["item_id"]: round(leak["coverage"] * len(items[leak["item_id"]])) for leak in leaks}
+        assert found == {k: n for k, item in enumerate(items) if (n := tiled(text, item, 5))}
+
+
+def test_leaks_in_repetitive_and_unspaced_texts(spark):
+    chinese = "这个测试句子没有任何空格但是仍然应该被找到"
+    items = spark.createDataFrame([(1, "so " * 600), (2, chinese), (3, "other words stand in this one here")],
+                                  "item_id long, text string")
+    docs = spark.createDataFrame([(1, "so " * 200_000), (2, "前面的话。" + chinese + "。后面"), (3, "nothing")], "doc_id long, text string")
+    want = {(1, 1), (2, 2)}
+    for block in (1 << 24, 40):
+        assert {(r.doc_id, r.item_id) for r in contamination.find_leaks(docs, items, block_chars=block).collect()} == want
+        assert [r.doc_id for r in contamination.without_leaks(docs, items, block_chars=block).collect()] == [3]
+
+
+def test_groups_are_made_of_rows(spark):
+    words = [" ".join(f"{c}{i}" for i in range(40)) for c in "abcd"]
+    rows = [(1, words[0], "x"), (2, words[0], "x"), (2, words[1], "x"), (3, words[2], "x"), (3, words[2], "x"),
+            (None, words[2], "x"), (None, words[3], "x"), (None, words[3], "x")]
+    kept = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, fp string"))
+    assert sorted(map(str, kept.collect())) == sorted(
+        str(r) for r in spark.createDataFrame([rows[0], rows[2], rows[3], rows[6]], kept.schema).collect())
+
+
 def test_nearest_neighbours_against_brute_force(spark):
     draw = np.random.default_rng(5)
     vectors = draw.normal(size=(600, 16))
