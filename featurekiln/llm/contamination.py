@@ -110,6 +110,7 @@ class BenchmarkIndex:
             seeds = rolling(words, self.shortest)
             at = np.flatnonzero(self.hint[seeds >> np.uint64(42)])
             at = at[at + self.shortest <= rows[np.searchsorted(rows, at, side="right")]]
+            at = at[self._telling(seeds, at)]
             low = np.searchsorted(self.hashes, seeds[at], side="left")
             count = np.searchsorted(self.hashes, seeds[at], side="right") - low
             at, low, count = at[count > 0], low[count > 0], count[count > 0]
@@ -120,6 +121,18 @@ class BenchmarkIndex:
                                                 "coverage": covered / float(self.lengths[item])})
         return [sorted(x, key=lambda leak: leak["item_id"]) for x in found]
 
+    def _telling(self, seeds: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Leaves out the middle of long repetitions of one word.
+
+        All tiles of an item together are no longer than the item, so they find the same room near the ends.
+        """
+        room = 2 * int(self.lengths.max(initial=0))
+        new = np.append(True, (np.diff(at) != 1) | (seeds[at[1:]] != seeds[at[:-1]]))[:len(at)]
+        begin = np.flatnonzero(new)
+        size = np.diff(np.append(begin, len(at)))
+        nth = np.arange(len(at)) - np.repeat(begin, size)
+        return (nth < room) | (np.repeat(size, size) - nth <= room)
+
     def _matches(self, rows: np.ndarray, at: np.ndarray, low: np.ndarray, count: np.ndarray) -> dict:
         """Matches of each text and item: seeds on one diagonal, joined as long as they go.
 

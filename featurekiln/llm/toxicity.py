@@ -14,6 +14,7 @@ gets that class's score (1.0 or 0.0); without any labelled text every score is 0
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,9 +32,8 @@ PER_CLASS = 1500
 SMOOTHING = 0.2
 
 
-def shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, feature and value of every n-gram that occurs in a text."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+def shares(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Text, feature and value of every n-gram that occurs in a text, in parts of bounded size."""
     for first, data, offsets in text_runs(texts):
         for k, n in enumerate(GRAMS):
             codes = ngram_codes(data, n, BITS).astype(np.int64)
@@ -41,16 +41,18 @@ def shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             whole = np.arange(len(codes)) + n <= offsets[rows + 1]
             pairs, count = np.unique(rows[whole] << BITS | codes[whole], return_counts=True)
             rows = pairs >> BITS
-            found.append((rows + first, (pairs & ((1 << BITS) - 1)) + (k << BITS), count / (np.diff(offsets)[rows] - n + 1)))
-    rows, codes, value = (np.concatenate(x) for x in zip(*found))
-    return rows, codes, value
+            yield ((rows + first).astype(np.int32), ((pairs & ((1 << BITS) - 1)) + (k << BITS)).astype(np.int32),
+                   (count / (np.diff(offsets)[rows] - n + 1)).astype(np.float32))
 
 
-def log_count_ratios(codes: np.ndarray, value: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """The naive Bayes log-count ratio of every feature; ``toxic`` tells whether the text of an entry is."""
-    size = len(GRAMS) << BITS
-    of_class = [np.bincount(codes[toxic == c], weights=1000 * value[toxic == c], minlength=size) + SMOOTHING for c in (0, 1)]
-    return np.log(of_class[1] / of_class[1].sum()) - np.log(of_class[0] / of_class[0].sum())
+def log_count_ratios(parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], toxic: np.ndarray) -> np.ndarray:
+    """The naive Bayes log-count ratio of every feature in the :func:`shares` of texts with 0/1 labels."""
+    total = np.full((2, len(GRAMS) << BITS), SMOOTHING)
+    for rows, codes, value in parts:
+        for c in (0, 1):
+            own = toxic[rows] == c
+            total[c] += np.bincount(codes[own], weights=1000 * value[own], minlength=total.shape[1])
+    return np.log(total[1] / total[1].sum()) - np.log(total[0] / total[0].sum())
 
 
 @dataclass(frozen=True)
@@ -73,16 +75,22 @@ def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, steps: int = 100
     size = len(GRAMS) << BITS
     if len(set(toxic.tolist())) < 2:
         return ToxicityModel(np.zeros(size, np.float32), 500.0 if len(toxic) and toxic[0] else -500.0)
-    rows, codes, value = shares(texts)
-    scale = 100 * log_count_ratios(codes, value, toxic[rows])
-    value *= scale[codes]
+    parts = [*shares(texts)]
+    scale = 100 * log_count_ratios(parts, toxic)
+    for _, codes, value in parts:
+        value *= scale[codes]
     share = weight / weight.sum()
     w, bias = np.zeros(size), 0.0
     mean, square = np.zeros(size), np.zeros(size)
     for step in range(1, steps + 1):
-        margin = np.bincount(rows, weights=value * w[codes], minlength=len(toxic)) + bias
+        margin, slope = np.full(len(toxic), bias), decay * w
+        for rows, codes, value in parts:
+            first = rows[0] if len(rows) else 0
+            sums = np.bincount(rows - first, weights=value * w[codes])
+            margin[first:first + len(sums)] += sums
         error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic) * share
-        slope = np.bincount(codes, weights=value * error[rows], minlength=size) + decay * w
+        for rows, codes, value in parts:
+            slope += np.bincount(codes, weights=value * error[rows], minlength=size)
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         w -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-7)
         bias -= 0.5 * error.sum()

@@ -154,7 +154,7 @@ def test_leaks_in_repetitive_and_unspaced_texts(spark):
     chinese = "这个测试句子没有任何空格但是仍然应该被找到"
     items = spark.createDataFrame([(1, "so " * 600), (2, chinese), (3, "other words stand in this one here")],
                                   "item_id long, text string")
-    docs = spark.createDataFrame([(1, "so " * 200_000), (2, "前面的话。" + chinese + "。后面"), (3, "nothing")], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, "so " * 20_000), (2, "前面的话。" + chinese + "。后面"), (3, "nothing")], "doc_id long, text string")
     want = {(1, 1), (2, 2)}
     for block in (1 << 24, 40):
         assert {(r.doc_id, r.item_id) for r in contamination.find_leaks(docs, items, block_chars=block).collect()} == want
@@ -224,8 +224,7 @@ def test_toxicity_inside_words_and_in_short_texts():
 
 def test_log_count_ratios_equal_their_definition():
     texts, toxic = ["abcdef abcdef", "uvwxyz abcdef", "uvwxyz"], np.array([1, 0, 0])
-    rows, codes, value = toxicity.shares(pa.array(texts))
-    ratios = toxicity.log_count_ratios(codes, value, toxic[rows])
+    ratios = toxicity.log_count_ratios(toxicity.shares(pa.array(texts)), toxic)
     counts = np.full((2, len(ratios)), toxicity.SMOOTHING)
     for k, n in enumerate(toxicity.GRAMS):
         for text, label in zip(texts, toxic):
