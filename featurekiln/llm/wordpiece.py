@@ -5,7 +5,8 @@ marks word ends with a suffix.  Words are independent of each other there, so ea
 once.  Distinct words are inserted into a trie of their symbols.  Going down the trie depth first, every
 node gets the last token of its prefix: the one suffix of the prefix that is a token and that merging would
 leave apart from the last token before it.  The encoding of a prefix is the encoding up to that token plus
-the token, so words that share a prefix share its encoding.
+the token, so words that share a prefix share its encoding.  Which tokens a prefix can end with depends only on
+its longest end that begins a token, so that end is carried down the trie too.
 
 Texts are handled in runs of bounded size, and once more than ``KNOWN_WORDS`` words are known, those that the
 current run does not use are dropped, so memory stays bounded for any text.  Special tokens written in a text get their own
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 
 VOCABULARY = "word_bpe_49k.json"
 KNOWN_WORDS = 200_000
+KNOWN_PAIRS = 1_000_000
 TRIE_WORDS = 50_000
 RUN_BYTES = 2_000_000
 
@@ -45,6 +47,15 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
 
+class Ending:
+    """The end of a prefix: the tokens it can end with, longest first, and the endings that one more symbol leads to."""
+
+    __slots__ = ("text", "tokens", "after")
+
+    def __init__(self, text: str, tokens: list[tuple[int, int, dict, bytes]]):
+        self.text, self.tokens, self.after = text, tokens, {}
+
+
 class WordEncoder:
     """Encodes and decodes with one vocabulary file."""
 
@@ -54,19 +65,27 @@ class WordEncoder:
         model = spec["model"]
         self.suffix = model["end_of_word_suffix"]
         self.ids: dict[str, int] = model["vocab"]
-        self.longest = max(len(t.removesuffix(self.suffix)) for t in self.ids)
+        bodies = {t: t.removesuffix(self.suffix) for t in self.ids}
+        self.beginnings = {t[:i] for t, body in bodies.items() for i in range(1, len(body))} | self.ids.keys()
         self.merges = {}
         for rank, (a, b) in enumerate(model["merges"]):
             self.merges[self.ids[a], self.ids[b]] = (rank, self.ids[a + b])
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.special = {text: np.int32(i).tobytes() for text, i in special.items()}
+        # No chunk of text holds a space, so a leading one tells special tokens from equal text.
+        self.special = {f" {text}": np.int32(i).tobytes() for text, i in special.items()}
         self.special_text = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         names = {i: t for t, i in (self.ids | special).items()}
         self.names = pa.array([names.get(i) for i in range(max(names) + 1)])
         self.symbols = dict(enumerate(byte_symbols()))
-        self.apart: dict[tuple[int, int], bool] = {}
         self.words: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
+        self.chunks: dict[str, bytes] = dict(self.special)
+        self._forget_pairs()
+
+    def _forget_pairs(self) -> None:
+        """Start without known endings and without known pairs of tokens."""
+        self.apart: dict[int, dict[int | None, bool]] = {}
+        self.endings = {"": Ending("", [])}
+        self.pairs = 0
 
     def merged(self, symbols: list[int]) -> list[int]:
         """Apply merges to ``symbols``, always the first of the lowest rank, until none is left."""
@@ -86,12 +105,26 @@ class WordEncoder:
 
     def stays_apart(self, left: int | None, right: int) -> bool:
         """Whether merging keeps ``left`` and ``right`` as they are when one follows the other."""
-        known = self.apart.get((left, right))
-        if known is None:
-            before = [] if left is None else self.symbols_of(left)
-            known = self.merged(before + self.symbols_of(right)) == [t for t in (left, right) if t is not None]
-            self.apart[left, right] = known
-        return known
+        before = [] if left is None else self.symbols_of(left)
+        apart = self.merged(before + self.symbols_of(right)) == [t for t in (left, right) if t is not None]
+        self.apart[right][left] = apart
+        self.pairs += 1
+        return apart
+
+    def follow(self, ending: Ending, symbol: str) -> Ending:
+        """The ending that ``symbol`` leads to from ``ending``."""
+        text = ending.text + symbol
+        while text not in self.beginnings:
+            text = text[1:]
+        found = self.endings.get(text)
+        if found is None:
+            length = len(text) - len(symbol) + 1
+            tokens = [(length - i, self.ids[text[i:]]) for i in range(length) if text[i:] in self.ids]
+            found = self.endings[text] = Ending(text, [
+                (n, token, self.apart.setdefault(token, {}), token.to_bytes(4, "little")) for n, token in tokens])
+        ending.after[symbol] = found
+        self.pairs += 1
+        return found
 
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """The ids, as 32-bit numbers, of each word (given in byte symbols)."""
@@ -102,65 +135,67 @@ class WordEncoder:
                 node = node.setdefault(symbol, {})
             node[word[-1] + self.suffix] = word
         out = {}
-        ids, apart, stays_apart, longest = self.ids, self.apart, self.stays_apart, self.longest
+        follow, stays_apart = self.follow, self.stays_apart
         # By depth of the way down: the last token of the prefix, and the prefix's encoding.
         last: list = [None] * (max(map(len, words), default=0) + 1)
         codes = [b""] * len(last)
-        stack = [(trie, "", 0)]
+        start = self.endings[""]
+        stack = [(below, start.after.get(symbol) or follow(start, symbol), 1) for symbol, below in trie.items()]
         while stack:
-            node, prefix, depth = stack.pop()
-            if depth:
-                token, start = self._last_token(prefix, depth, last, ids, apart, stays_apart, longest)
-                last[depth], codes[depth] = token, codes[start] + token.to_bytes(4, "little")
-            for symbol, below in node.items():
-                if isinstance(below, str):
-                    token, start = self._last_token(prefix + symbol, depth + 1, last, ids, apart, stays_apart, longest)
-                    out[below] = codes[start] + token.to_bytes(4, "little")
-                else:
-                    stack.append((below, prefix + symbol, depth + 1))
+            below, ending, depth = stack.pop()
+            for length, token, apart, code in ending.tokens:
+                before = last[depth - length]
+                fits = apart.get(before)
+                if fits or fits is None and stays_apart(before, token):
+                    break
+            else:
+                raise ValueError(f"no token ends {ending.text!r}")
+            code = codes[depth - length] + code
+            if isinstance(below, str):
+                out[below] = code
+                continue
+            last[depth], codes[depth] = token, code
+            after = ending.after
+            for symbol, node in below.items():
+                stack.append((node, after.get(symbol) or follow(ending, symbol), depth + 1))
         return out
 
-    @staticmethod
-    def _last_token(prefix, depth, last, ids, apart, stays_apart, longest) -> tuple[int, int]:
-        for start in range(max(0, depth - longest), depth):
-            token = ids.get(prefix[start:])
-            if token is not None:
-                before = last[start]
-                known = apart.get((before, token))
-                if known or known is None and stays_apart(before, token):
-                    return token, start
-        raise ValueError(f"no token ends {prefix!r}")
-
-    def words_of(self, text: str) -> list[str]:
-        """The words of a text without special tokens, in byte symbols."""
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        found = _WORD.findall(text)
-        return found if text.isascii() and text.isprintable() else [
-            w.encode().decode("latin-1").translate(self.symbols) for w in found]
+    def words_of(self, chunk: str) -> list[str]:
+        """The words of a chunk of lower-case text, in byte symbols."""
+        if chunk.isascii():
+            if chunk.isalpha():
+                return [chunk]
+            if chunk.isprintable():
+                return _WORD.findall(chunk)
+        return [w.encode().decode("latin-1").translate(self.symbols) for w in _WORD.findall(chunk)]
+
+    def chunks_of(self, text: str) -> list[str]:
+        """The parts of a text between white space, in lower case, and its special tokens after a space each."""
+        if self.special_text and "<" in text and self.special_text.search(text):
+            parts = self.special_text.split(text)
+            return [c for part in parts for c in ([f" {part}"] if f" {part}" in self.special else self.chunks_of(part))]
+        text = text.lower() if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        return _CHUNK.findall(text) if _CONTROLS.search(text) else text.split()
 
     def _learn(self, chunks: set[str]) -> None:
         """Make the encodings of new chunks (texts without white space) known."""
-        parts = {}
-        for chunk in chunks:
-            if self.special_text and "<" in chunk and self.special_text.search(chunk):
-                parts[chunk] = [w for part in self.special_text.split(chunk) if part
-                                for w in ([part] if part in self.special else self.words_of(part))]
-                continue
-            parts[chunk] = self.words_of(chunk)
-        new = list({w for words in parts.values() for w in words} - self.words.keys() - self.special.keys())
-        new.sort()
+        parts = {chunk: self.words_of(chunk) for chunk in chunks}
+        new = sorted({w for words in parts.values() for w in words} - self.words.keys())
         for at in range(0, len(new), TRIE_WORDS):
             self.words |= self.encode_words(new[at:at + TRIE_WORDS])
-        known = self.words | self.special if self.special_text else self.words
+        known = self.words
         for chunk, words in parts.items():
             self.chunks[chunk] = known[words[0]] if len(words) == 1 else b"".join([known[w] for w in words])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as a list array."""
-        parts = [_CHUNK.findall(t) if _CONTROLS.search(t) else t.split() for t in texts.fill_null("").to_pylist()]
+        parts = [self.chunks_of(text) for text in texts.fill_null("").to_pylist()]
         met = set().union(*parts)
         if len(self.chunks) > KNOWN_WORDS:  # what these texts use again is worth keeping
-            self.chunks, self.words = {c: self.chunks[c] for c in met & self.chunks.keys()}, {}
+            self.chunks = {c: self.chunks[c] for c in met & self.chunks.keys()} | self.special
+            self.words = {}
+        if self.pairs > KNOWN_PAIRS:
+            self._forget_pairs()
         self._learn(met - self.chunks.keys())
         codes = [b"".join(map(self.chunks.__getitem__, chunks)) for chunks in parts]
         offsets = np.cumsum([0, *map(len, codes)]) // 4
