@@ -9,6 +9,9 @@ one of ``ENDINGS`` classes by its last two bytes, so the network also learns whi
 chance of such a word is that of its class times the word's share of the class in the whole corpus.  Counts of
 the ``COMMON`` most frequent words go to every task; those of all others are joined in Spark.
 
+**Network.** Words and classes form ``GROUPS`` groups.  The network first predicts the group, then the member of
+the group, so a prediction weighs up the groups and one group's members, not everything.
+
 **Training.** The network starts from the corpus's own word frequencies.  Each partition of the corpus trains
 a copy on every word of all its texts, and the copies are averaged, weighted by the words they
 have seen, as rows of (parameter, value) that Spark sums.  Only the model itself, whose size is fixed,
@@ -30,60 +33,93 @@ from pyspark.sql import functions as F
 from featurekiln.llm.store import stored
 from featurekiln.llm.textbuf import text_runs, word_hashes
 
-WORDS = 192
+WORDS = 448
 ENDINGS = 64
+GROUPS = 16
 COMMON = 1 << 15
 WIDTH = 32
-BATCH = 2048
-SCORED = 1024  # words scored at once, so that their chances fit the processor's cache
+BATCH = 4096
 _KINDS = WORDS + ENDINGS
+_MEMBERS = _KINDS // GROUPS
 _SIDES = (-2, -1, 1, 2)
 
 
+def _to_chances(scores: np.ndarray) -> np.ndarray:
+    """The softmax of each row, in place."""
+    scores -= scores.max(axis=1, keepdims=True)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(axis=1, keepdims=True)
+    return scores
+
+
 @dataclass
 class WindowNetwork:
-    """``tanh`` of summed context vectors, one table for each place in the window, then a softmax."""
+    """``tanh`` of summed context vectors, one table for each place in the window, then a softmax in two levels."""
 
     context: np.ndarray  # (places, kinds + 1, width); the last kind stands beyond the text's ends
-    output: np.ndarray  # (width, kinds)
-    bias: np.ndarray  # (kinds,)
+    group: np.ndarray  # (width, groups)
+    group_bias: np.ndarray  # (groups,)
+    member: np.ndarray  # (groups, width, members)
+    member_bias: np.ndarray  # (groups, members)
 
     @classmethod
     def fresh(cls, frequency: np.ndarray) -> WindowNetwork:
         """Small random weights (always the same) over the log frequencies of the kinds."""
         draw = np.random.default_rng(11)
-        return cls(draw.normal(0, 0.3, (len(_SIDES), _KINDS + 1, WIDTH)).astype(np.float32),
-                   draw.normal(0, 0.05, (WIDTH, _KINDS)).astype(np.float32),
-                   np.log((frequency + 1) / (frequency + 1).sum()).astype(np.float32))
+        counts = (frequency + 1).reshape(GROUPS, _MEMBERS)
+        whole = counts.sum(axis=1)
+        parts = (draw.normal(0, 0.3, (len(_SIDES), _KINDS + 1, WIDTH)), draw.normal(0, 0.05, (WIDTH, GROUPS)),
+                 np.log(whole / whole.sum()), draw.normal(0, 0.05, (GROUPS, WIDTH, _MEMBERS)),
+                 np.log(counts / whole[:, None]))
+        return cls(*(p.astype(np.float32) for p in parts))
 
     def parts(self) -> tuple[np.ndarray, ...]:
-        return self.context, self.output, self.bias
+        return self.context, self.group, self.group_bias, self.member, self.member_bias
+
+    def forward(self, around: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[slice]]:
+        """Hidden values, chances of the groups and of the members of the word's own group, for each row.
 
-    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hidden values, exponentials proportional to the chances of all kinds, and their sums, for each row."""
+        ``word`` must be sorted; the last result has the rows of each group.
+        """
         hidden = self.context[0][around[:, 0]]
         for place in range(1, len(_SIDES)):
             hidden += self.context[place][around[:, place]]
         np.tanh(hidden, out=hidden)
-        chance = hidden @ self.output
-        chance += self.bias
-        chance -= chance.max(axis=1, keepdims=True)
-        np.exp(chance, out=chance)
-        return hidden, chance, chance.sum(axis=1)
+        groups = _to_chances(hidden @ self.group + self.group_bias)
+        cuts = np.searchsorted(word, np.arange(GROUPS + 1) * _MEMBERS).tolist()
+        rows = [slice(*c) for c in zip(cuts, cuts[1:])]
+        members = self.member_bias[word // _MEMBERS]
+        for group, own in enumerate(rows):
+            members[own] += hidden[own] @ self.member[group]
+        return hidden, groups, _to_chances(members), rows
+
+    def log_chances(self, around: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The log-probability of each word (sorted) in its surroundings."""
+        _, groups, members, _ = self.forward(around, word)
+        row = np.arange(len(word))
+        group, member = np.divmod(word, _MEMBERS)
+        return np.log(np.maximum(groups[row, group].astype(float) * members[row, member], 1e-30))
 
     def learn(self, around: np.ndarray, word: np.ndarray, memory: list[np.ndarray], rate: float = 0.05) -> None:
-        """One AdaGrad step on the mean cross-entropy of a batch."""
-        hidden, error, total = self.forward(around)
-        error /= total[:, None]
-        error[np.arange(len(word)), word] -= 1
-        error /= len(word)
-        back = (error @ self.output.T) * (1 - hidden**2)
-        slope = np.empty_like(self.context)
+        """One AdaGrad step on the mean cross-entropy of a batch, whose words are sorted."""
+        hidden, groups, members, rows = self.forward(around, word)
+        for error, right in zip((groups, members), np.divmod(word, _MEMBERS)):
+            error[np.arange(len(word)), right] -= 1
+            error /= len(word)
+        back = groups @ self.group.T
+        member, member_bias = np.empty_like(self.member), np.empty_like(self.member_bias)
+        for group, own in enumerate(rows):
+            back[own] += members[own] @ self.member[group].T
+            member[group] = hidden[own].T @ members[own]
+            member_bias[group] = members[own].sum(axis=0)
+        back *= 1 - hidden**2
+        context = np.empty_like(self.context)
         cells = np.arange(WIDTH)
         for place in range(len(_SIDES)):
             at = (around[:, place, None] * WIDTH + cells).ravel()
-            slope[place] = np.bincount(at, weights=back.ravel(), minlength=slope[place].size).reshape(-1, WIDTH)
-        for part, by, seen in zip(self.parts(), (slope, hidden.T @ error, error.sum(axis=0)), memory):
+            context[place] = np.bincount(at, weights=back.ravel(), minlength=context[place].size).reshape(-1, WIDTH)
+        slopes = (context, hidden.T @ groups, groups.sum(axis=0), member, member_bias)
+        for part, by, seen in zip(self.parts(), slopes, memory):
             seen += by**2
             part -= rate * by / np.sqrt(seen + 1e-8)
 
@@ -185,6 +221,7 @@ def train(docs: DataFrame, counts: DataFrame | None = None) -> tuple[Vocabulary,
                 at = np.random.default_rng(len(kinds)).permutation(len(kinds))
                 for start in range(0, len(at), BATCH):
                     some = at[start:start + BATCH]
+                    some = some[np.argsort(kinds[some])]
                     network.learn(surroundings(kinds, rows, some), kinds[some], memory)
                 seen += len(at)
         if seen:
@@ -212,10 +249,9 @@ def log_likelihood(text: Column, vocabulary: Vocabulary, network: WindowNetwork)
     def scored(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         kinds, rows, words = vocabulary.kinds(data, offsets)
         logs, rare = vocabulary.shares(kinds, words)
-        for start in range(0, len(kinds), SCORED):
-            at = np.arange(start, min(start + SCORED, len(kinds)))
-            _, chance, whole = network.forward(surroundings(kinds, rows, at))
-            logs[at] += np.log(np.maximum(chance[at - start, kinds[at]] / whole, 1e-30))
+        for start in range(0, len(kinds), BATCH):
+            at = start + np.argsort(kinds[start:start + BATCH])
+            logs[at] += network.log_chances(surroundings(kinds, rows, at), kinds[at])
         total, before = np.concatenate(([0.0], np.cumsum(logs))), np.concatenate(([0], np.cumsum(rare)))
         return np.diff(rows), total[rows[1:]] - total[rows[:-1]], np.diff(before[rows]), words[rare].view(np.int64)
 
