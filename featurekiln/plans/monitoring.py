@@ -496,10 +496,14 @@ def run_customer_feature_drift(spark, root: str, baseline_as_of="2026-03-01 00:0
     spend fall under the floor and hide any drift.
     """
     from featurekiln.plans.customer import customer_features
+    from featurekiln.session import scratch_path
     from featurekiln.sources import read_table
+    from featurekiln.sources.sinks import write_table
 
     tx, shoppers = read_table(spark, root, "transactions"), read_table(spark, root, "shoppers")
     cols = ["total_spend_30d", "avg_transaction_amount_30d", "total_transactions_30d",
             "transaction_frequency_7d", "lifetime_value", "account_age_days"]
-    return drift_report(customer_features(tx, shoppers, baseline_as_of),
-                        customer_features(tx, shoppers, current_as_of), cols, method="proportion")
+    # The report reads its input twice, for the ranges and for the counts, so each snapshot is written first.
+    snapshots = [write_table(customer_features(tx, shoppers, as_of).select(*cols), scratch_path(spark, "drift_snapshot"))
+                 for as_of in (baseline_as_of, current_as_of)]
+    return drift_report(*snapshots, cols, method="proportion")

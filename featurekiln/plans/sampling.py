@@ -11,32 +11,21 @@ from featurekiln.operators.ranking import prefix_weights, seeded_sample, stratif
 SPINE_COLUMNS = ("transaction_id", "customer_id", "event_timestamp")
 
 
-def _first_distinct(n: int, columns: list[str]):
-    def keep(batches):
-        import pandas as pd
-
-        best = None
-        for pdf in batches:
-            merged = pdf if best is None else pd.concat([best, pdf], ignore_index=True)
-            best = merged.drop_duplicates().sort_values(columns, kind="mergesort").head(n)
-        if best is not None:
-            yield best
-    return keep
-
-
 def spine_head(transactions: DataFrame, n: int = 5000) -> DataFrame:
     """Training spine from the log: distinct (id, customer, time), first ``n`` in that order.
 
-    The global first ``n`` distinct triples are among each partition's own
-    first ``n`` distinct triples, so every task keeps only those (at most
-    ``n`` rows) before the small remainder is deduplicated and ordered.  No
-    full shuffle of the log is needed for a distinct.
+    A first look at the lowest ``4 n`` rows, which needs no shuffle, usually holds ``n`` distinct triples.  Their
+    greatest id then limits the scan, so that hardly any row is left to deduplicate.  Where copies fill these
+    rows, the whole log is deduplicated.
     """
     rows = (transactions
             .where(F.col("customer_id").isNotNull() & F.col("event_timestamp").isNotNull())
             .select(*SPINE_COLUMNS))
-    candidates = rows.mapInPandas(_first_distinct(n, list(SPINE_COLUMNS)), rows.schema)
-    return candidates.distinct().orderBy(*SPINE_COLUMNS).limit(n)
+    lowest = rows.orderBy(*SPINE_COLUMNS).limit(4 * n).distinct().orderBy(*SPINE_COLUMNS).limit(n)
+    found, last = lowest.agg(F.count(F.lit(1)), F.max("transaction_id")).first()
+    if found == n and last is not None:
+        rows = rows.where(F.col("transaction_id").isNull() | (F.col("transaction_id") <= last))
+    return rows.distinct().orderBy(*SPINE_COLUMNS).limit(n)
 
 
 def sample_spine(spine: DataFrame, n: int = 2000, seed: int = 42, key: str = "request_id") -> DataFrame:

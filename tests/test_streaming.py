@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -60,11 +61,31 @@ def test_streaming_features_equal_batch(spark, sf, tmp_path):
     _split_by_created(tx, str(tmp_path / "src"), pieces=3)
     table = VersionedTable(spark, str(tmp_path / "features"))
     stream = read_stream(spark, str(tmp_path / "src" / "part*"), "transactions", max_files_per_trigger=1)
-    features.streaming_customer_features(stream, shoppers, str(tmp_path / "landed"), table, str(tmp_path / "ck"),
-                                         dt.datetime(2026, 4, 1))
-    want = customer_features(tx, shoppers, "2026-04-01 00:00:00").select(*features.WINDOW_COLUMNS)
-    got = table.read()
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    features.streaming_customer_features(stream, table, str(tmp_path / "ck"), dt.datetime(2026, 4, 1))
+    panes = table.read()
+    assert panes.groupBy("customer_id", "merchant_category", "_pane").count().where("count > 1").count() == 0
+    for as_of in ("2026-04-01 00:00:00", "2026-04-03 00:00:00"):  # the same panes serve later instants
+        want = customer_features(tx, shoppers, as_of).select(*features.WINDOW_COLUMNS)
+        got = features.current_features(panes, as_of)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_small_batch_rewrites_only_its_customers_bucket(spark, sf, tmp_path):
+    tx = read_table(spark, sf, "transactions").where("event_timestamp > '2026-03-20'")
+    _split_by_created(tx, str(tmp_path / "src"), pieces=1)
+    table = VersionedTable(spark, str(tmp_path / "features"))
+    source = str(tmp_path / "src" / "part*")
+    features.streaming_customer_features(read_stream(spark, source, "transactions"), table, str(tmp_path / "ck"))
+    before = table.head()["buckets"]
+    tx.where("customer_id IS NOT NULL").limit(1).write.parquet(str(tmp_path / "src" / "part9"))
+    features.streaming_customer_features(read_stream(spark, source, "transactions"), table, str(tmp_path / "ck"))
+    after = table.head()["buckets"]
+    assert sum(a != b for a, b in zip(before, after)) == 1
+
+
+def test_features_need_a_pane_edge():
+    with pytest.raises(ValueError, match="edge"):
+        features.pane_at(dt.datetime(2026, 4, 1, 5))
 
 
 def test_hourly_metrics_with_bounded_dedup_state(spark, sf, tmp_path):
