@@ -17,8 +17,8 @@ log = logging.getLogger(__name__)
 
 # Merchant categories accepted in raw transactions.
 ALLOWED_CATEGORIES = ("electronics", "clothing", "food", "home", "sports", "books")
-# Customer key format: C followed by ten digits.
-CUSTOMER_ID_PATTERN = "^C[0-9]{10}$"
+# Customer key format: C followed by ten digits.  Unlike "$", "\z" does not match before a final line break.
+CUSTOMER_ID_PATTERN = r"^C[0-9]{10}\z"
 
 
 def raw_transaction_rules(categories=ALLOWED_CATEGORIES, pattern: str = CUSTOMER_ID_PATTERN) -> list[Rule]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from featurekiln.operators.validation import Rule, run_suite
-from featurekiln.plans.quality import feature_quality_gate, validated_feature_run
+from featurekiln.plans.quality import CUSTOMER_ID_PATTERN, feature_quality_gate, validated_feature_run
 
 
 def test_rules_skip_nulls_and_count_duplicates(spark):
@@ -24,6 +24,13 @@ def test_rules_skip_nulls_and_count_duplicates(spark):
     assert out["e"].unexpected_rows == 1 and not out["e"].success
 
 
+def test_customer_ids_match_as_a_whole(spark):
+    ids = ["C0123456789", "C0123456789\n", " C0123456789", "c0123456789", "C012345678", None]
+    df = spark.createDataFrame([(i,) for i in ids], "id string")
+    row = run_suite(df, [Rule("r", "regex", "id", pattern=CUSTOMER_ID_PATTERN)]).first()
+    assert (row.checked_rows, row.unexpected_rows) == (5, 4)
+
+
 def _tables(spark, rating):
     t = dt.datetime(2026, 4, 1)
     customer = spark.createDataFrame([("C1", t, 2, 10.0)], "customer_id string, event_timestamp timestamp_ntz, "
