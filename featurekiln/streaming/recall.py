@@ -16,12 +16,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from featurekiln.functions.scalar import micros_between, ntz, to_micros
 from featurekiln.plans.definitions import REQUEST_FIELDS
 from featurekiln.sources.sinks import overwrite_partitions
 from featurekiln.sources.tables import require_columns
@@ -30,6 +30,18 @@ from featurekiln.streaming.source import read_stream, run_until_caught_up, strea
 
 TIMES = ("event_timestamp", "created_timestamp")
 KEEP = dt.timedelta(days=2)
+EPOCH = "1970-01-01"
+ASKED = (0, 0, "")  # stands for a request among a customer's feature rows
+
+
+def _micros(time: str) -> Column:
+    """Microseconds since the epoch; a missing time counts as the epoch, before all others."""
+    return F.coalesce(micros_between(ntz(EPOCH), F.col(time)), F.lit(0)).alias(time)
+
+
+def _time(micros: str) -> Column:
+    seconds = F.col(micros).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")
+    return (ntz(EPOCH) + F.make_dt_interval(secs=seconds)).alias(micros)
 
 
 def remembered_rows(features: DataFrame, asked: DataFrame, keep: dt.timedelta = KEEP) -> DataFrame:
@@ -37,30 +49,29 @@ def remembered_rows(features: DataFrame, asked: DataFrame, keep: dt.timedelta =
 
     ``features`` is a stream with ``customer_id``, the two time columns and a string ``row`` that holds the rest.
     """
-    span = keep // dt.timedelta(microseconds=1)
+    span = to_micros(keep)
 
     def remember(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         known = {*zip(*state.get)} if state.exists else set()
-        rows, wanted, added = set(known), False, False
+        rows, wanted = set(known), False
         for frame in frames:
-            new = frame[frame["row"].notna()]
-            wanted |= len(new) < len(frame)
-            if len(new):
-                added = True
-                rows.update(zip(*(new[c].to_numpy("datetime64[us]").astype(np.int64).tolist() for c in TIMES), new["row"]))
+            new = {*zip(*(frame[c].tolist() for c in (*TIMES, "row")))}
+            wanted |= ASKED in new
+            rows |= new - {ASKED}
+            if rows:
                 oldest = max(rows)[0] - span
                 rows = {r for r in rows if r[0] >= oldest}
-        if added:
+        if rows != known:
             state.update(tuple(map(list, zip(*sorted(rows)))))
         if wanted and known:
-            event, created, row = zip(*known)
-            yield pd.DataFrame({"customer_id": key[0], "event_timestamp": np.array(event, "datetime64[us]"),
-                                "created_timestamp": np.array(created, "datetime64[us]"), "row": row})
+            yield pd.DataFrame([(key[0], *r) for r in known], columns=["customer_id", *TIMES, "row"])
 
-    both = features.unionByName(asked.select("customer_id"), allowMissingColumns=True).where("customer_id IS NOT NULL")
-    return both.groupBy("customer_id").applyInPandasWithState(
-        remember, "customer_id string, event_timestamp timestamp_ntz, created_timestamp timestamp_ntz, row string",
+    asked = asked.select("customer_id", *(F.lit(v).alias(c) for v, c in zip(ASKED, (*TIMES, "row"))))
+    both = features.select("customer_id", *map(_micros, TIMES), "row").unionByName(asked).where("customer_id IS NOT NULL")
+    found = both.groupBy("customer_id").applyInPandasWithState(
+        remember, "customer_id string, event_timestamp long, created_timestamp long, row string",
         "event array<long>, created array<long>, row array<string>", "append", GroupStateTimeout.NoTimeout)
+    return found.select("customer_id", *map(_time, TIMES), "row")
 
 
 def enrich_from_streams(requests: DataFrame, features: DataFrame, load_shoppers: Callable[[], DataFrame], output: str,
