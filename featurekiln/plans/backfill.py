@@ -9,7 +9,8 @@ per (customer, category, pane), and a window is put together from the results of
 * lifetime totals and category counts are carried forward from instant to instant.
 
 Pane results are dealt by customer and stay there for all later steps.  A customer has at most one of them per
-category and pane, however many purchases they made.
+category and pane, however many purchases they made.  A long log is dealt to more tasks, not to larger ones: each
+snapshot row is many times as wide as what is shuffled for it, so the size of shuffled data says little about memory.
 
 The result equals :func:`customer_features` at every grid instant.
 """
@@ -35,6 +36,8 @@ from featurekiln.plans.customer import (
 DEFAULT_START = "2026-01-03 00:00:00"
 DEFAULT_END = "2026-03-31 00:00:00"
 DEFAULT_STEP = dt.timedelta(days=3)
+# Purchases times the windows that hold each of them, for one task.
+TASK_ROWS = 3_000_000
 
 
 def floor_div(a: Column, b: int) -> Column:
@@ -50,9 +53,19 @@ def grid_size(start: dt.datetime, end: dt.datetime, step: dt.timedelta) -> int:
     return int((end - start) // step)
 
 
-def pane_results(transactions: DataFrame, start: dt.datetime, step: dt.timedelta, as_arrived: bool) -> DataFrame:
+def task_count(transactions: DataFrame, step: dt.timedelta, last_k: int) -> int:
+    """How many tasks share a backfill, so that none gets more than about ``TASK_ROWS``."""
+    windows = min(LONG_WINDOW // step, last_k) + 1
+    return max(transactions.sparkSession.sparkContext.defaultParallelism, -(-transactions.count() * windows // TASK_ROWS))
+
+
+def pane_results(transactions: DataFrame, start: dt.datetime, step: dt.timedelta, as_arrived: bool,
+                 tasks: int) -> DataFrame:
     """The log aggregated per customer, category, pane and first instant that counts it (``_k0``).
 
+    Most customers buy a category once in a pane, so the log is dealt before it is aggregated: a first aggregation
+    where it is read would hold nearly every row of a file in memory.
+
     All window edges lie on multiples of one width.  An edge belongs to the windows on both of its sides, so it is a
     pane of its own: even panes are edges, odd ones the time between.
     """
@@ -65,7 +78,9 @@ def pane_results(transactions: DataFrame, start: dt.datetime, step: dt.timedelta
     pane = 2 * floor_div(since, width) + F.when(F.pmod(since, F.lit(width)) == 0, 0).otherwise(1)
     amount = F.col("amount")
     return (clean_transactions(transactions)
-            .withColumns({"_pane": pane, "_k0": F.greatest(known, F.lit(0))})
+            .select("customer_id", "merchant_category", "amount", "event_timestamp", pane.alias("_pane"),
+                    F.greatest(known, F.lit(0)).alias("_k0"))
+            .repartition(tasks, "customer_id", "merchant_category", "_pane")
             .groupBy("customer_id", "merchant_category", "_pane", "_k0").agg(
                 F.count(F.lit(1)).alias("_rows"), F.count(amount).alias("_n"), F.sum(money(amount)).alias("_s"),
                 F.max(amount).alias("_max"), F.min(amount).alias("_min"), F.var_pop(amount).alias("_v"),
@@ -93,7 +108,9 @@ def feature_backfill(transactions: DataFrame, shoppers: DataFrame, start=DEFAULT
     width = gcd(to_micros(step), to_micros(LONG_WINDOW), to_micros(SHORT_WINDOW))
     stride, long, short = (2 * to_micros(x) // width for x in (step, LONG_WINDOW, SHORT_WINDOW))
 
-    panes = pane_results(transactions, start_dt, step, as_arrived).where(F.col("_k0") <= last_k)
+    tasks = task_count(transactions, step, last_k)
+    panes = (pane_results(transactions, start_dt, step, as_arrived, tasks).where(F.col("_k0") <= last_k)
+             .repartition(tasks, "customer_id"))
     if only is not None:
         panes = panes.join(only, "customer_id")
 

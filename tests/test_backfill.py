@@ -6,9 +6,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from featurekiln.plans import backfill
 from featurekiln.plans.backfill import feature_backfill
 from featurekiln.plans.customer import customer_features
-from featurekiln.sources import read_table
+from featurekiln.sources import SCHEMAS, read_table
 
 
 def test_every_snapshot_equals_the_feature_job(spark, sf):
@@ -28,3 +29,13 @@ def test_later_rows_never_change_earlier_snapshots(spark, sf):
     a = feature_backfill(early, shoppers, "2026-02-01 00:00:00", "2026-03-01 00:00:00", dt.timedelta(days=14))
     b = feature_backfill(tx, shoppers, "2026-02-01 00:00:00", "2026-03-01 00:00:00", dt.timedelta(days=14))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_a_longer_log_is_dealt_to_more_tasks(spark, monkeypatch):
+    at = dt.datetime(2026, 2, 1)
+    tx = spark.createDataFrame([(f"T{i}", f"C{i}", "P", 1.0, at, at, "books") for i in range(800)], SCHEMAS["transactions"])
+    shoppers = spark.createDataFrame([("C1", at, "standard")], SCHEMAS["shoppers"])
+    monkeypatch.setattr(backfill, "TASK_ROWS", 20, raising=False)
+    snaps = feature_backfill(tx, shoppers, "2026-02-02 00:00:00", "2026-02-02 00:00:00")
+    shares = [r[1] for r in snaps.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 800 and len(shares) >= 35 and max(shares) <= 60
