@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,3 +60,20 @@ def test_empty_catalog(spark, data_root, tmp_path):
         rows = read_table(spark, f"{data_root}/sf0.001", name)
         (rows.limit(0) if name == "products" else rows).write.parquet(f"{tmp_path}/{name}.parquet")
     assert R.run_product_recommendations(spark, str(tmp_path)).count() == 0
+
+
+def test_lists_are_exact_without_scoring_every_pair(spark, monkeypatch):
+    class Model:
+        pass
+
+    rng = np.random.default_rng(5)
+    buyers, products = rng.normal(size=(300, 8)).astype("f4"), rng.normal(size=(4000, 8)).astype("f4")
+    products[:40] *= 3
+    model = Model()
+    model.userFactors, model.itemFactors = (
+        spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id int, features array<float>")
+        for x in (buyers, products))
+    monkeypatch.setattr(R, "SEARCH_ROWS", 1500, raising=False)
+    got = {r.buyer_number: [x.product_id_number for x in r.list] for r in R.best_products(model, 10).collect()}
+    want = np.argsort(-(buyers.astype("f8") @ products.T.astype("f8")), axis=1)[:, :10]
+    assert got == {i: row.tolist() for i, row in enumerate(want)}
