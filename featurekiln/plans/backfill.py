@@ -37,7 +37,7 @@ DEFAULT_START = "2026-01-03 00:00:00"
 DEFAULT_END = "2026-03-31 00:00:00"
 DEFAULT_STEP = dt.timedelta(days=3)
 # Purchases times the windows that hold each of them, for one task.
-TASK_ROWS = 3_000_000
+TASK_ROWS = 1_500_000
 
 
 def floor_div(a: Column, b: int) -> Column:
@@ -60,11 +60,11 @@ def task_count(transactions: DataFrame, step: dt.timedelta, last_k: int) -> int:
 
 
 def pane_results(transactions: DataFrame, start: dt.datetime, step: dt.timedelta, as_arrived: bool,
-                 tasks: int) -> DataFrame:
+                 tasks: int | None = None) -> DataFrame:
     """The log aggregated per customer, category, pane and first instant that counts it (``_k0``).
 
-    Most customers buy a category once in a pane, so the log is dealt before it is aggregated: a first aggregation
-    where it is read would hold nearly every row of a file in memory.
+    Most customers buy a category once in a pane, so a long log is dealt to ``tasks`` before it is aggregated: a first
+    aggregation where it is read would hold nearly every row of a file in memory.  Short ones need no ``tasks``.
 
     All window edges lie on multiples of one width.  An edge belongs to the windows on both of its sides, so it is a
     pane of its own: even panes are edges, odd ones the time between.
@@ -77,14 +77,15 @@ def pane_results(transactions: DataFrame, start: dt.datetime, step: dt.timedelta
         known = F.greatest(known, arrived)
     pane = 2 * floor_div(since, width) + F.when(F.pmod(since, F.lit(width)) == 0, 0).otherwise(1)
     amount = F.col("amount")
-    return (clean_transactions(transactions)
-            .select("customer_id", "merchant_category", "amount", "event_timestamp", pane.alias("_pane"),
-                    F.greatest(known, F.lit(0)).alias("_k0"))
-            .repartition(tasks, "customer_id", "merchant_category", "_pane")
-            .groupBy("customer_id", "merchant_category", "_pane", "_k0").agg(
-                F.count(F.lit(1)).alias("_rows"), F.count(amount).alias("_n"), F.sum(money(amount)).alias("_s"),
-                F.max(amount).alias("_max"), F.min(amount).alias("_min"), F.var_pop(amount).alias("_v"),
-                F.max("event_timestamp").alias("_last")))
+    rows = clean_transactions(transactions).select(
+        "customer_id", "merchant_category", "amount", "event_timestamp", pane.alias("_pane"),
+        F.greatest(known, F.lit(0)).alias("_k0"))
+    if tasks is not None:
+        rows = rows.repartition(tasks, "customer_id", "merchant_category", "_pane")
+    return rows.groupBy("customer_id", "merchant_category", "_pane", "_k0").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count(amount).alias("_n"), F.sum(money(amount)).alias("_s"),
+        F.max(amount).alias("_max"), F.min(amount).alias("_min"), F.var_pop(amount).alias("_v"),
+        F.max("event_timestamp").alias("_last"))
 
 
 def feature_backfill(transactions: DataFrame, shoppers: DataFrame, start=DEFAULT_START,

@@ -39,3 +39,8 @@ def test_a_longer_log_is_dealt_to_more_tasks(spark, monkeypatch):
     snaps = feature_backfill(tx, shoppers, "2026-02-02 00:00:00", "2026-02-02 00:00:00")
     shares = [r[1] for r in snaps.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(shares) == 800 and len(shares) >= 35 and max(shares) <= 60
+
+
+def test_a_task_gets_a_bounded_part_of_a_long_log(spark):
+    log = spark.range(2_600_000)
+    assert backfill.task_count(log, backfill.DEFAULT_STEP, 29) >= 19
