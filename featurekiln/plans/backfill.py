@@ -186,7 +186,8 @@ def run_feature_backfill(spark, root: str, start=DEFAULT_START, end=DEFAULT_END,
     history_path = store or scratch_path(spark, "customer_history")
     start_dt, end_dt = dt.datetime.fromisoformat(str(start)), dt.datetime.fromisoformat(str(end))
     grid = [(start_dt + k * step).date() for k in range(grid_size(start_dt, end_dt, step) + 1)]
-    written = write_snapshot(snaps, history_path, dates=grid)
+    # Dealt by instant, or each of the many tasks would write a small file for every date.
+    written = write_snapshot(snaps.hint("rebalance", "event_timestamp"), history_path, dates=grid)
     table = VersionedTable(spark, online or scratch_path(spark, "online_profile"))
     table.commit(latest_per_key(spark.read.parquet(history_path).drop("snapshot_date"), ["customer_id"]),
                  tag=f"backfill={start}/{end}")

@@ -44,3 +44,12 @@ def test_a_longer_log_is_dealt_to_more_tasks(spark, monkeypatch):
 def test_a_task_gets_a_bounded_part_of_a_long_log(spark):
     log = spark.range(2_600_000)
     assert backfill.task_count(log, backfill.DEFAULT_STEP, 29) >= 19
+
+
+def test_many_tasks_write_few_files(spark, sf, tmp_path, monkeypatch):
+    monkeypatch.setattr(backfill, "TASK_ROWS", 2_000)
+    store = tmp_path / "history"
+    backfill.run_feature_backfill(spark, sf, "2026-03-01 00:00:00", "2026-03-07 00:00:00", store=str(store),
+                                  online=str(tmp_path / "online"))
+    files = [len(list(date.glob("*.parquet"))) for date in store.glob("snapshot_date=*")]
+    assert len(files) == 3 and max(files) <= 2
