@@ -36,8 +36,10 @@ from featurekiln.plans.customer import (
 DEFAULT_START = "2026-01-03 00:00:00"
 DEFAULT_END = "2026-03-31 00:00:00"
 DEFAULT_STEP = dt.timedelta(days=3)
-# Purchases times the windows that hold each of them, for one task.
+# Purchases times the copies held of each of them, for one task.
 TASK_ROWS = 1_500_000
+# Besides one copy for each window, pane results and lifetime history hold a purchase about as often as this.
+OTHER_COPIES = 4
 
 
 def floor_div(a: Column, b: int) -> Column:
@@ -56,7 +58,8 @@ def grid_size(start: dt.datetime, end: dt.datetime, step: dt.timedelta) -> int:
 def task_count(transactions: DataFrame, step: dt.timedelta, last_k: int) -> int:
     """How many tasks share a backfill, so that none gets more than about ``TASK_ROWS``."""
     windows = min(LONG_WINDOW // step, last_k) + 1
-    return max(transactions.sparkSession.sparkContext.defaultParallelism, -(-transactions.count() * windows // TASK_ROWS))
+    rows = transactions.count() * (windows + OTHER_COPIES)
+    return max(transactions.sparkSession.sparkContext.defaultParallelism, -(-rows // TASK_ROWS))
 
 
 def pane_results(transactions: DataFrame, start: dt.datetime, step: dt.timedelta, as_arrived: bool,

@@ -53,3 +53,8 @@ def test_many_tasks_write_few_files(spark, sf, tmp_path, monkeypatch):
                                   online=str(tmp_path / "online"))
     files = [len(list(date.glob("*.parquet"))) for date in store.glob("snapshot_date=*")]
     assert len(files) == 3 and max(files) <= 2
+
+
+def test_snapshots_with_few_windows_count_the_history_too(spark):
+    log = spark.range(2_600_000)
+    assert backfill.task_count(log, dt.timedelta(days=7), 10) >= 15
