@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from featurekiln.plans import backfill
 from featurekiln.plans.backfill import feature_backfill
 from featurekiln.plans.customer import customer_features
+from featurekiln.plans.retrieval import profile_snapshots
 from featurekiln.sources import SCHEMAS, read_table
 
 
@@ -58,3 +59,11 @@ def test_many_tasks_write_few_files(spark, sf, tmp_path, monkeypatch):
 def test_snapshots_with_few_windows_count_the_history_too(spark):
     log = spark.range(2_600_000)
     assert backfill.task_count(log, dt.timedelta(days=7), 10) >= 15
+
+
+def test_weekly_profiles_are_dealt_to_enough_tasks(spark, monkeypatch):
+    at = dt.datetime(2026, 2, 1)
+    tx = spark.createDataFrame([(f"T{i}", f"C{i}", "P", 1.0, at, at, "books") for i in range(800)], SCHEMAS["transactions"])
+    shoppers = spark.createDataFrame([("C1", at, "standard")], SCHEMAS["shoppers"])
+    monkeypatch.setattr(backfill, "TASK_ROWS", 90)
+    assert profile_snapshots(tx, shoppers).select(F.spark_partition_id()).distinct().count() >= 60
